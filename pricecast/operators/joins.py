@@ -1,4 +1,4 @@
-"""Join helpers that keep a broadcast behind a measured size."""
+"""Join helpers that keep a broadcast behind a measured size and split hot keys."""
 
 from __future__ import annotations
 
@@ -6,16 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a helper broadcasts after counting it. Beyond
-# it the join is left to the planner (sort-merge, with adaptive execution
-# free to switch to a broadcast or split skewed partitions at run time).
+# it a join is shuffled, with hot keys salted.
 DEFAULT_BROADCAST_ROWS = 200_000
+# A key holding more than this share of the fact rows is hot and gets salted.
+HOT_KEY_SHARE = 0.01
+DEFAULT_SALT_BUCKETS = 32
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df``.
 
-    The count runs a job over ``df``; use it only on sides that are
+    The count stops after ``max_rows + 1`` rows; use it on sides that are
     aggregated or filtered down to a small domain, where that job is cheap.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    salt_by: tuple[str, ...] = (),
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Join many facts to a dimension with at most one row per ``key``.
+
+    A small dimension (counted) is broadcast. A large one is shuffled on
+    ``(key, salt)``: keys holding more than 1% of the fact rows are hot;
+    their facts spread over ``salt_buckets`` salts taken from a hash of
+    ``salt_by`` (deterministic, so a retried task sees the same salts), and
+    only their dimension rows are copied once per salt. At most 100 keys can
+    be hot, so the hot list that reaches the driver is bounded.
+    """
+    n_dim = dim.limit(max_broadcast_rows + 1).count()
+    if n_dim <= max_broadcast_rows:
+        return facts.join(F.broadcast(dim), key, how)
+    total = facts.count()
+    threshold = max(1, int(total * HOT_KEY_SHARE))
+    hot_rows = (
+        facts.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .count()
+        .where(F.col("count") > threshold)
+        .select(key)
+        .collect()
+    )
+    hot = [r[0] for r in hot_rows]
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(*hot)
+    salt_src = [F.col(c) for c in (salt_by or facts.columns)]
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets))).otherwise(F.lit(0))
+    )
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(salts))
+    return salted_facts.join(salted_dim, [key, "_salt"], how).drop("_salt")
