@@ -27,7 +27,7 @@ def cyclical_columns(date: Column) -> dict[str, Column]:
         "Day": F.dayofmonth(date).cast("int"),
     }
     for name, count, period in CYCLICAL_TERMS:
-        angle = F.lit(2 * math.pi / period) * count(date)
+        angle = F.lit(2 * math.pi) * count(date) / F.lit(float(period))
         out[f"{name}Sin"] = F.sin(angle)
         out[f"{name}Cos"] = F.cos(angle)
     return out

@@ -54,11 +54,27 @@ def error_summary(actual: Column, forecast: Column, prefix: str = "") -> list[Co
     ]
 
 
-def naive_backtest(features: DataFrame, lag: int = 4) -> DataFrame:
-    """Hold-out error of the same-as-``lag``-rows-ago price forecast, per region."""
-    test = with_holdout(features).where(F.col("split") == "test")
+def own_price_lag(lag: int = 4) -> Column:
+    """The row's own price ``lag`` rows earlier in its (Region, Type) series.
+
+    Equal to ``AveragePrice_<Type>_lag_<lag>`` of the feature table, computed
+    straight from the panel without the rest of the features.
+    """
+    return F.lag(TARGET, lag).over(Window.partitionBy(REGION, TYPE).orderBy(DATE))
+
+
+def naive_backtest(panel: DataFrame, lag: int = 4) -> DataFrame:
+    """Hold-out error of the same-as-``lag``-rows-ago price forecast, per region.
+
+    Takes any frame keyed by (Date, Region, Type) with the price: the clean
+    panel or the feature table. One exchange on Region serves the series
+    window and the hold-out windows.
+    """
+    framed = panel.select(DATE, REGION, TYPE, TARGET).repartition(REGION)
+    scored = with_holdout(framed.withColumn("_naive", own_price_lag(lag)))
+    test = scored.where(F.col("split") == "test")
     return test.groupBy(REGION).agg(
-        F.count(F.lit(1)).alias("test_rows"), *error_summary(F.col(TARGET), naive_forecast(lag))
+        F.count(F.lit(1)).alias("test_rows"), *error_summary(F.col(TARGET), F.col("_naive"))
     )
 
 

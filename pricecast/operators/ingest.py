@@ -75,28 +75,38 @@ def good_reports(reports: DataFrame) -> DataFrame:
     return tag_reports(reports).where(F.col("reason").isNull())
 
 
-def _winner(prefix_cols: list[str]) -> Column:
-    """Largest (loaded_at, report_id) row of a group, carrying the measures."""
-    return F.max(
-        F.struct(
-            F.col("loaded_at"),
-            F.col("report_id"),
-            *[F.col(raw).alias(clean) for raw, clean in zip(RAW_MEASURES, MEASURES)],
-            *[F.col(c) for c in prefix_cols],
-        )
+def candidate_rows(good: DataFrame) -> DataFrame:
+    """Good tagged rows as panel candidates: keys, report id, load time, clean measures."""
+    return good.select(
+        *PANEL_KEYS,
+        "report_id",
+        "loaded_at",
+        *[F.col(raw).alias(clean) for raw, clean in zip(RAW_MEASURES, MEASURES)],
     )
 
 
-def resolve_panel(good: DataFrame) -> DataFrame:
-    """One row per key from tagged good rows: latest load wins, NaN becomes null."""
-    won = good.groupBy(*PANEL_KEYS).agg(_winner([]).alias("w"))
+def resolve_candidates(candidates: DataFrame, keep_report_id: bool = False) -> DataFrame:
+    """One row per key: the latest ``loaded_at`` wins, ties to the larger report id.
+
+    NaN measures become null. Idempotent: resolving a resolved panel together
+    with new candidates gives the same result as resolving all raw rows.
+    """
+    won = candidates.groupBy(*PANEL_KEYS).agg(
+        F.max(F.struct("loaded_at", "report_id", *[F.col(f"`{m}`") for m in MEASURES])).alias("w")
+    )
     return won.select(
         *PANEL_KEYS,
-        *[nan_to_null(F.col(f"w.{m}")).alias(m) for m in MEASURES],
+        *[nan_to_null(F.col(f"w.`{m}`")).alias(m) for m in MEASURES],
         F.col("w.loaded_at").alias("loaded_at"),
+        *([F.col("w.report_id").alias("report_id")] if keep_report_id else []),
     )
 
 
+def resolve_panel(good: DataFrame, keep_report_id: bool = False) -> DataFrame:
+    """One row per key from tagged good rows."""
+    return resolve_candidates(candidate_rows(good), keep_report_id)
+
+
 def clean_panel(reports: DataFrame) -> DataFrame:
     """The clean weekly panel keyed by (Date, Region, Type)."""
     return resolve_panel(good_reports(reports))

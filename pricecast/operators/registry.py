@@ -18,6 +18,7 @@ from pricecast.schema import REGION
 NO_REGION_TAG = "no_region_tag"
 NO_SIGNATURE = "no_signature"
 LOAD_ERROR = "load_error"
+TREE_BACKEND = "boosted_trees"
 
 # Signature type -> Spark type of the field records are checked against.
 SPARK_TYPE_OF_SIGNATURE = {
@@ -35,7 +36,9 @@ SPARK_TYPE_OF_SIGNATURE = {
     "struct": "variant",
 }
 
-_MODEL_FIELDS = ("model_name", "version", "region", "run_id", "registered_at", "uri", "signature", "intercept", "coefficients")
+_MODEL_FIELDS = (
+    "model_name", "version", "region", "run_id", "registered_at", "backend", "uri", "signature", "intercept", "coefficients",
+)
 
 
 def registry_versions(registry: DataFrame) -> DataFrame:
@@ -66,10 +69,17 @@ def skip_reason() -> Column:
     return (
         F.when(F.col("region").isNull() | (F.col("region") == ""), F.lit(NO_REGION_TAG))
         .when(F.col("signature").isNull() | (F.size("signature") == 0), F.lit(NO_SIGNATURE))
-        .when(F.col("intercept").isNull() | F.col("coefficients").isNull(), F.lit(LOAD_ERROR))
+        .when(~loadable(), F.lit(LOAD_ERROR))
     )
 
 
+def loadable() -> Column:
+    """A linear model needs its intercept and coefficients; a tree model its stored uri."""
+    linear = F.col("intercept").isNotNull() & F.col("coefficients").isNotNull()
+    trees = (F.col("backend") == F.lit(TREE_BACKEND)) & F.col("uri").isNotNull()
+    return linear | F.coalesce(trees, F.lit(False))
+
+
 def unusable_models(registry: DataFrame) -> DataFrame:
     latest = latest_versions(registry).withColumn("skip_reason", skip_reason())
     return latest.where(F.col("skip_reason").isNotNull()).select("model_name", "version", "skip_reason")

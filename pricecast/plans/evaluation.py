@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.operators import evaluate
 from pricecast.plans.features import build_feature_table
+from pricecast.plans.panel import load_panel
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of the same-as-four-weeks-ago forecast, per region."""
-    return evaluate.naive_backtest(build_feature_table(spark, data_dir))
+    return evaluate.naive_backtest(load_panel(spark, data_dir))
 
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
