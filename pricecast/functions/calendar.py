@@ -21,6 +21,15 @@ CYCLICAL_TERMS = (
 )
 
 
+CYCLICAL_NAMES = ("Year", "Day", *[f"{n}{f}" for n, _, _ in CYCLICAL_TERMS for f in ("Sin", "Cos")])
+BASIC_NAMES = ("Year", "Month", "Day", "DayofWeek", "WeekofYear", "Quarter")
+
+
+def calendar_names(mode: str = "cyclical") -> tuple[str, ...]:
+    """Column names of a calendar mode, without building any expression."""
+    return {"cyclical": CYCLICAL_NAMES, "basic": BASIC_NAMES}.get(mode, ())
+
+
 def cyclical_columns(date: Column) -> dict[str, Column]:
     out: dict[str, Column] = {
         "Year": F.year(date).cast("int"),

@@ -115,6 +115,18 @@ def fit_evaluate_refit(
     return run
 
 
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by the group keys into a fixed number of partitions.
+
+    Fitting is compute-heavy but byte-light, so adaptive execution would
+    merge the small shuffle into very few tasks and fit the groups one after
+    another; an explicit partition count keeps one task per slot.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def fit_regions(
     rows: DataFrame,
     feature_cols: list[str],
@@ -126,7 +138,7 @@ def fit_regions(
     slim = rows.select(
         DATE, REGION, TYPE, "split", TARGET, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols], *param_cols
     )
-    return slim.groupBy(REGION).applyInPandas(
+    return spread_groups(slim, REGION).groupBy(REGION).applyInPandas(
         fit_evaluate_refit(feature_cols, excluded, make_model), FIT_RESULT_SCHEMA
     )
 

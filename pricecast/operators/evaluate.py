@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricecast.functions.metrics import mape, mse, scored_count
+from pricecast.operators.features import series_window
 from pricecast.schema import DATE, LEVELS, PRICE, REGION, TARGET, TYPE, level_column
 
 TEST_FRACTION_DENOMINATOR = 5  # the hold-out is the last fifth of a region's rows
@@ -32,7 +33,7 @@ def with_holdout(features: DataFrame) -> DataFrame:
     The last ceil(n / 5) rows of a region are 'test'; the cut may fall
     inside a date and no gap separates the parts.
     """
-    ordered = Window.partitionBy(REGION).orderBy(DATE, TYPE)
+    ordered = Window.partitionBy(REGION).orderBy(F.col(DATE).asc_nulls_last(), F.col(TYPE).asc_nulls_last())
     whole = Window.partitionBy(REGION)
     n = F.count(F.lit(1)).over(whole)
     test_n = F.ceil(n / F.lit(TEST_FRACTION_DENOMINATOR))
@@ -60,7 +61,7 @@ def own_price_lag(lag: int = 4) -> Column:
     Equal to ``AveragePrice_<Type>_lag_<lag>`` of the feature table, computed
     straight from the panel without the rest of the features.
     """
-    return F.lag(TARGET, lag).over(Window.partitionBy(REGION, TYPE).orderBy(DATE))
+    return F.lag(TARGET, lag).over(series_window())
 
 
 def naive_backtest(panel: DataFrame, lag: int = 4) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.functions.calendar import calendar_columns, weeks_between
+from pricecast.functions.calendar import calendar_names as calendar_mode_names
 from pricecast.operators.joins import broadcast_if_small
 from pricecast.operators.stage1 import stage1
 from pricecast.schema import COMBINED, DATE, LEVELS, MEASURES, REGION, TARGET, TYPE, level_column
@@ -33,7 +34,8 @@ LONG_FEATURES = ("TimeIndex",)
 
 
 def series_window():
-    return Window.partitionBy(REGION, TYPE).orderBy(DATE)
+    """Rows of one (Region, Type) series in date order (a missing date sorts last)."""
+    return Window.partitionBy(REGION, TYPE).orderBy(F.col(DATE).asc_nulls_last())
 
 
 def lag_specs(config: FeatureConfig = DEFAULT_CONFIG) -> list[tuple[str, str, int]]:
@@ -67,7 +69,7 @@ def rolling_names(config: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
 
 
 def calendar_names(config: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
-    return list(calendar_columns(F.col(DATE), config.calendar).keys())
+    return list(calendar_mode_names(config.calendar))
 
 
 def indicator_names(levels=LEVELS) -> list[str]:
