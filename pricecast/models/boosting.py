@@ -39,8 +39,9 @@ class BoostedTrees:
         return -t / (h + self.reg_lambda)
 
     def _score(self, g, h):
-        t = np.sign(g) * np.maximum(np.abs(g) - self.reg_alpha, 0.0)
-        return t * t / (h + self.reg_lambda)
+        if self.reg_alpha:
+            g = np.sign(g) * np.maximum(np.abs(g) - self.reg_alpha, 0.0)
+        return g * g / (h + self.reg_lambda)
 
     def fit(self, X: np.ndarray, y: np.ndarray) -> "BoostedTrees":
         X = np.asarray(X, dtype=float)
@@ -120,7 +121,8 @@ class BoostedTrees:
         gl, hl = cg[:, :-1], ch[:, :-1]
         parent = self._score(G, H)
         best_gain, best = self.gamma, None
-        for miss_left in (False, True):
+        directions = (False, True) if np.any(hm > 0) else (False,)
+        for miss_left in directions:
             GL = gl + gm if miss_left else gl
             HL = hl + hm if miss_left else hl
             GR, HR = G - GL, H - HL

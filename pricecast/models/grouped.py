@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.models.boosting import BoostedTrees
+from pricecast.operators.joins import task_slots
 from pricecast.operators.params import DEFAULT_PARAMS, PARAM_ORDER
 from pricecast.schema import DATE, REGION, TARGET, TYPE
 
@@ -116,15 +117,14 @@ def fit_evaluate_refit(
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by the group keys into a fixed number of partitions.
+    """Hash-partition by the group keys into one partition per task slot.
 
-    Fitting is compute-heavy but byte-light, so adaptive execution would
-    merge the small shuffle into very few tasks and fit the groups one after
-    another; an explicit partition count keeps one task per slot.
+    Fitting is compute-heavy but byte-light: adaptive execution would merge
+    a small shuffle into very few tasks and fit the groups one after another,
+    so the count is explicit. Rows already partitioned this way (the feature
+    table is, on Region) are not shuffled again.
     """
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, *keys)
+    return df.repartition(task_slots(df.sparkSession), *keys)
 
 
 def fit_regions(

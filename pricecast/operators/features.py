@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.functions.calendar import calendar_columns, weeks_between
 from pricecast.functions.calendar import calendar_names as calendar_mode_names
-from pricecast.operators.joins import broadcast_if_small
+from pricecast.operators.joins import broadcast_if_small, by_region
 from pricecast.operators.stage1 import stage1
 from pricecast.schema import COMBINED, DATE, LEVELS, MEASURES, REGION, TARGET, TYPE, level_column
 
@@ -180,7 +180,7 @@ def build_features(
     ``carry`` names extra panel columns passed through unchanged. Warm-up
     rows keep null features; no row is dropped and no value filled.
     """
-    stage = stage1(panel.repartition(REGION), carry)
+    stage = stage1(by_region(panel), carry)
     w = series_window()
     lagged = stage.select(
         DATE,
@@ -203,7 +203,8 @@ def build_features(
     extra.update(indicator_columns(levels))
     enriched = enriched.withColumns(extra)
     if aux_specs(config):
-        enriched = attach_aux(enriched, aux_lender(stage1(panel.repartition(REGION)), config), config)
+        lenders = panel.where(F.col(REGION).isin(*config.aux_regions))
+        enriched = attach_aux(enriched, aux_lender(stage1(lenders.repartition(REGION)), config), config)
     keep_origin = ["origin_date"] if with_origin else []
     return enriched.select(DATE, REGION, TYPE, *carry, TARGET, *feature_names(config, levels), *keep_origin)
 

@@ -13,6 +13,22 @@ HOT_KEY_SHARE = 0.01
 DEFAULT_SALT_BUCKETS = 32
 
 
+def task_slots(spark) -> int:
+    """Partitions for compute-heavy stages: the shuffle setting or the cluster's cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
+    """Hash-partition on the region into a fixed number of partitions.
+
+    Every feature window, per-region join and per-region fit is keyed by
+    Region first, so this one exchange serves them all. The count is
+    explicit so adaptive execution keeps the parallelism of the window and
+    fitting stages, which cost far more than their bytes suggest.
+    """
+    return df.repartition(task_slots(df.sparkSession), key)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df``.
 

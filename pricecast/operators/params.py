@@ -72,15 +72,10 @@ def _usable(name: str, kind: Column, as_long: Column, as_double: Column) -> Colu
     return F.when(ok, num)
 
 
-def resolve_params(regions: DataFrame, typed: DataFrame) -> DataFrame:
-    """Eight typed parameters per region, defaults where missing or unusable.
-
-    ``regions`` has one row per Region; ``typed`` is the output of
-    :func:`typed_params`. ``ignored_keys`` lists other keys of the winning
-    entry in ascending order.
-    """
+def params_by_region(typed: DataFrame) -> DataFrame:
+    """One row per region with an entry: each known parameter's typed value, other keys."""
     known = list(PARAM_ORDER)
-    per_region = typed.groupBy(F.col("region").alias(REGION)).agg(
+    return typed.groupBy(F.col("region").alias(REGION)).agg(
         *[
             F.max(F.when(F.col("key") == k, F.struct("kind", "value_long", "value_double"))).alias(f"_{k}")
             for k in known
@@ -88,7 +83,12 @@ def resolve_params(regions: DataFrame, typed: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(~F.col("key").isin(*known), F.col("key")))).alias("_ignored"),
         F.lit(True).alias("_has_entry"),
     )
-    joined = regions.select(REGION).join(per_region, REGION, "left")
+
+
+def resolved_columns() -> list[Column]:
+    """The eight parameters, ``used_defaults`` and ``ignored_keys`` of a row joined
+    (left) to :func:`params_by_region`; a region without an entry gets defaults."""
+    known = list(PARAM_ORDER)
     cols, defaulted = [], []
     for k in known:
         v = _usable(k, F.col(f"_{k}.kind"), F.col(f"_{k}.value_long"), F.col(f"_{k}.value_double"))
@@ -99,12 +99,22 @@ def resolve_params(regions: DataFrame, typed: DataFrame) -> DataFrame:
     for d in defaulted:
         any_default = any_default | d
     used_defaults = F.col("_has_entry").isNull() | any_default
-    return joined.select(
-        REGION,
+    return [
         *cols,
         used_defaults.alias("used_defaults"),
         F.coalesce(F.col("_ignored"), F.array().cast("array<string>")).alias("ignored_keys"),
-    )
+    ]
+
+
+def resolve_params(regions: DataFrame, typed: DataFrame) -> DataFrame:
+    """Eight typed parameters per region, defaults where missing or unusable.
+
+    ``regions`` has one row per Region; ``typed`` is the output of
+    :func:`typed_params`. ``ignored_keys`` lists other keys of the winning
+    entry in ascending order.
+    """
+    joined = regions.select(REGION).join(params_by_region(typed), REGION, "left")
+    return joined.select(REGION, *resolved_columns())
 
 
 def param_log_rows(

@@ -256,7 +256,8 @@ def score_feature_table(features: DataFrame, models: DataFrame, feature_cols: li
     The prediction is null when any weighted feature is null or absent.
     """
     m = models.select(REGION, "model_name", F.col("version").alias("model_version"), "intercept", "coefficients")
-    joined = lookup_join(features, m, REGION, "inner")
+    # Feature rows are partitioned on Region already; only the model side moves.
+    joined = features.join(m, REGION, "inner")
     fmap = feature_map(feature_cols)
     pred = F.aggregate(
         "coefficients", F.col("intercept"), lambda acc, c: acc + c["weight"] * F.try_element_at(fmap, c["name"])

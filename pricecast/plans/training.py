@@ -15,7 +15,6 @@ from pricecast.functions.metrics import array_mape, array_mse
 from pricecast.models import grouped
 from pricecast.operators import evaluate, params as param_ops, registry as reg
 from pricecast.operators.features import aux_specs, build_features, feature_names
-from pricecast.operators.joins import lookup_join
 from pricecast.operators.params import PARAM_ORDER
 from pricecast.plans.panel import load_panel
 from pricecast.schema import REGION
@@ -49,7 +48,11 @@ def training_rows(
     """Feature rows with hold-out split and their region's parameters."""
     panel = load_panel(spark, data_dir)
     rows = evaluate.with_holdout(build_features(panel, config, with_origin=True))
-    rows = lookup_join(rows, resolved_params(spark, data_dir, panel), REGION, "left")
+    typed = param_ops.typed_params(param_ops.latest_param_entries(read_param_entries(spark, data_dir)))
+    # Both sides are keyed by Region and the rows are already partitioned on it,
+    # so this join moves only the small parameter side.
+    joined = rows.join(param_ops.params_by_region(typed), REGION, "left")
+    rows = joined.select(*rows.columns, *param_ops.resolved_columns())
     if targets is not None:
         rows = rows.where(F.col(REGION).isin(*targets))
     return rows
