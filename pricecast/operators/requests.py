@@ -77,16 +77,32 @@ def variant_value(v: Column) -> Column:
     return F.when(kind == "BOOLEAN", flag).otherwise(variant_number(v))
 
 
-def field_problem(record: Column, name: Column, sig_type: Column) -> Column:
-    """Why a record's field fails its signature type, or null when it fits.
+def _decoded(v: Column) -> Column:
+    """JSON kind, null flag and numeric reading of one value, each decoded once."""
+    return F.struct(
+        v.alias("v"),
+        F.schema_of_variant(v).alias("kind"),
+        F.coalesce(F.is_variant_null(v), F.lit(False)).alias("is_null"),
+    )
+
+
+def _with_number(cell: Column) -> Column:
+    kind = cell["kind"]
+    num = F.when(_is_numeric(kind), F.try_variant_get(cell["v"], "$", "double")).when(
+        kind == "STRING", lenient_double(F.try_variant_get(cell["v"], "$", "string"))
+    )
+    flag = F.when(F.try_variant_get(cell["v"], "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return cell.withField("num", num).withField("flag", F.when(kind == "BOOLEAN", flag))
+
+
+def problem_of(cell: Column) -> Column:
+    """Why a decoded field fails its signature type, or null when it fits.
 
     Integer and long take a number or numeric text with a whole value in the
     32- or 64-bit range; float and double take a number or numeric text;
     boolean takes only true or false; other types take any present value.
     """
-    v = F.try_element_at(record, name)
-    t = F.lower(sig_type)
-    num = variant_number(v)
+    t, num = cell["type"], cell["num"]
     whole = (num % F.lit(1.0)) == 0
     in_int = (num >= F.lit(float(INT32[0]))) & (num <= F.lit(float(INT32[1])))
     in_long = (num >= F.lit(INT64_LOW)) & (num < F.lit(INT64_HIGH_EXCLUSIVE))
@@ -97,32 +113,52 @@ def field_problem(record: Column, name: Column, sig_type: Column) -> Column:
         .when((t == "long") & ~in_long, F.lit("out_of_range"))
     )
     return (
-        F.when(~F.map_contains_key(record, name), F.lit("missing"))
-        .when(F.is_variant_null(v), F.lit("null"))
+        F.when(~cell["present"], F.lit("missing"))
+        .when(cell["is_null"], F.lit("null"))
         .when(t.isin("integer", "long"), integral)
         .when(t.isin("float", "double"), F.when(num.isNull(), F.lit("not_a_number")))
-        .when(t == "boolean", F.when(_kind(v) != "BOOLEAN", F.lit("not_a_boolean")))
+        .when(t == "boolean", F.when(cell["kind"] != "BOOLEAN", F.lit("not_a_boolean")))
     )
 
 
 def record_problems(record: Column, signature: Column) -> Column:
-    """Array of (field, problem) for every failing signature field of a record."""
+    """Array of (field, problem) for every failing signature field of a record.
+
+    Each field is looked up once; its kind and number are decoded once and
+    then read as struct fields.
+    """
+    cells = F.transform(
+        signature,
+        lambda s: _decoded(F.try_element_at(record, s["name"]))
+        .withField("name", s["name"])
+        .withField("type", F.lower(s["type"]))
+        .withField("present", F.map_contains_key(record, s["name"])),
+    )
     checks = F.transform(
-        signature, lambda s: F.struct(s["name"].alias("field"), field_problem(record, s["name"], s["type"]).alias("problem"))
+        F.transform(cells, _with_number),
+        lambda c: F.struct(c["name"].alias("field"), problem_of(c).alias("problem")),
     )
     return F.filter(checks, lambda c: c["problem"].isNotNull())
 
 
-def predict_record(record: Column, signature: Column, intercept: Column, coefficients: Column) -> Column:
-    """intercept + sum of weight * value, each value read by its signature type."""
-    types = F.map_from_entries(signature)
+def typed_coefficients(signature: Column, coefficients: Column) -> Column:
+    """Coefficients with the signature type of their field; built once per model."""
+    return F.transform(
+        coefficients,
+        lambda c: c.withField(
+            "type", F.lower(F.try_element_at(F.filter(signature, lambda s: s["name"] == c["name"]), F.lit(1))["type"])
+        ),
+    )
 
-    def value(name: Column) -> Column:
-        v = F.try_element_at(record, name)
-        t = F.lower(F.try_element_at(types, name))
-        return F.when(t == "boolean", variant_value(v)).otherwise(variant_number(v))
 
-    return F.aggregate(coefficients, intercept, lambda acc, c: acc + c["weight"] * value(c["name"]))
+def predict_record(record: Column, intercept: Column, typed_coefs: Column) -> Column:
+    """intercept + sum of weight * value, each value read by its signature type."""
+    cells = F.transform(
+        typed_coefs,
+        lambda c: _decoded(F.try_element_at(record, c["name"])).withField("weight", c["weight"]).withField("type", c["type"]),
+    )
+    valued = F.transform(F.transform(cells, _with_number), lambda c: F.when(c["type"] == "boolean", c["flag"]).otherwise(c["num"]) * c["weight"])
+    return F.aggregate(valued, intercept, lambda acc, x: acc + x)
 
 
 def with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -137,7 +173,7 @@ def with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
         F.col("version").alias("model_version"),
         "signature",
         "intercept",
-        "coefficients",
+        typed_coefficients(F.col("signature"), F.col("coefficients")).alias("coefficients"),
     )
     return lookup_join(unique_requests(requests), m, "region", "left", salt_by=("request_id",))
 
@@ -188,7 +224,7 @@ def accepted_predictions(checked: DataFrame) -> DataFrame:
     acc = checked.where(F.col("status") == "accepted")
     preds = F.transform(
         "records_parsed",
-        lambda r: predict_record(r, F.col("signature"), F.col("intercept"), F.col("coefficients")),
+        lambda r: predict_record(r, F.col("intercept"), F.col("coefficients")),
     )
     return acc.select("request_id", "region", "model_name", "model_version", preds.alias("prediction"))
 
