@@ -1,0 +1,18 @@
+from pyspark.sql import functions as F
+
+from pricecast.operators import joins
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    # A hot key holding most fact rows, against a two-column key dimension.
+    facts = spark.range(20000).select(
+        F.when(F.col("id") < 12000, F.lit(0)).otherwise(F.col("id") % 7).alias("a"),
+        (F.col("id") % 3).alias("b"),
+        F.col("id"),
+    )
+    dim = spark.range(7).select(F.col("id").alias("a"), F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("b"))
+    dim = dim.select("a", F.col("b").cast("long"), (F.col("a") * 10 + F.col("b")).alias("v"))
+    salted = sorted(joins.lookup_join(facts, dim, ["a", "b"], "left", salt_by=("id",), max_broadcast_rows=5).collect())
+    broadcast = sorted(joins.lookup_join(facts, dim, ["a", "b"], "left", salt_by=("id",)).collect())
+    assert salted == broadcast and len(salted) == 20000
+    assert all(r.v == r.a * 10 + r.b for r in salted)
