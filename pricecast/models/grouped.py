@@ -197,3 +197,36 @@ class RidgeLine:
 
     def to_json(self) -> str:
         return json.dumps({"intercept": self.intercept, "slope": self.slope})
+
+
+SCORE_SCHEMA = "Date date, Region string, Type string, prediction double"
+
+
+def score_with_trees(features: DataFrame, models: DataFrame, feature_cols: list[str]) -> DataFrame:
+    """Score feature rows with each region's stored boosted-tree model.
+
+    ``models`` has one row per region with ``feature_names`` (the model's
+    input order) and ``payload`` (the trees as JSON). The two sides are
+    cogrouped by region, so a model is decoded once per region, not once
+    per row; regions without a model give no rows.
+    """
+    slim = features.select(DATE, REGION, TYPE, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols])
+    model_side = models.select(REGION, "feature_names", "payload")
+
+    def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or model.empty or model["payload"].iloc[0] is None:
+            text = pd.Series([], dtype=object)
+            return pd.DataFrame({DATE: text, REGION: text, TYPE: text, "prediction": pd.Series([], dtype=float)})
+        trees = BoostedTrees.from_json(model["payload"].iloc[0])
+        names = list(model["feature_names"].iloc[0])
+        X = feature_matrix(rows, names)
+        return pd.DataFrame(
+            {DATE: rows[DATE], REGION: rows[REGION], TYPE: rows[TYPE], "prediction": trees.predict(X)}
+        )
+
+    return (
+        spread_groups(slim, REGION)
+        .groupBy(REGION)
+        .cogroup(model_side.groupBy(REGION))
+        .applyInPandas(score, SCORE_SCHEMA)
+    )

@@ -237,6 +237,7 @@ def run_training(
         F.lit(None).cast("double").alias("intercept"),
         F.lit(None).cast(REGISTRY_SCHEMA["coefficients"].dataType).alias("coefficients"),
         F.col("model").alias("payload"),
+        "feature_names",
     )
     overwrite_partitions(saved, f"{out}/models", "run_id")
     stored = spark.read.parquet(f"{out}/models").join(own_runs, "run_id", "left_semi")
@@ -254,3 +255,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
     except Exception:
         return False
 
+
+
+def stored_tree_models(spark: SparkSession, out: str, registry: DataFrame) -> DataFrame:
+    """The serving tree models of a registry with their stored payloads."""
+    from pricecast.operators import registry as reg
+
+    serving = reg.serving_models(registry).where(F.col("backend") == reg.TREE_BACKEND)
+    saved = spark.read.parquet(f"{out}/models").select(
+        "model_name", "version", "run_id", "payload", "feature_names"
+    )
+    return serving.join(saved, ["model_name", "version", "run_id"], "inner")
+
+
+def score_feature_rows_with_trees(
+    spark: SparkSession, features: DataFrame, registry_path: str, out: str, config: FeatureConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Feature rows scored by the tree models this library trained and registered."""
+    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
+    models = stored_tree_models(spark, out, registry)
+    scored = grouped.score_with_trees(features, models, feature_names(config))
+    return scored.join(models.select(REGION, "model_name", F.col("version").alias("model_version")), REGION)

@@ -47,3 +47,26 @@ def test_training_job_registers_each_run_once(spark, sf001, scratch):
     assert len(metrics) == 8 and all(m.value is None or m.value >= 0 for m in metrics)
     trace = spark.read.parquet(f"{scratch}/out/forecast_trace").select("series").distinct().collect()
     assert {r.series for r in trace} == {"True", "Predicted"}
+
+
+def test_trained_tree_models_serve_feature_rows(spark, sf001, scratch):
+    from pricecast.models.boosting import BoostedTrees
+
+    rows = training_rows(spark, sf001).where(F.col("Region").isin("Barbarbel", "National"))
+    rows = rows.withColumn("n_estimators", F.lit(10)).withColumn("max_depth", F.lit(2))
+    registry, out = f"{scratch}/registry", f"{scratch}/out"
+    jobs.run_training(spark, rows, registry, out, "exp", "serve", registered_at="2021-01-01 00:00:00")
+    feats = build_features(clean_panel(read_weekly_reports(spark, sf001)))
+    scored = jobs.score_feature_rows_with_trees(spark, feats, registry, out).collect()
+    assert {r.Region for r in scored} == {"Barbarbel", "National"}
+    assert all(r.prediction is not None and r.model_version == 1 for r in scored)
+    # The stored payload predicts the same values on the driver for one row.
+    saved = spark.read.parquet(f"{out}/models").where("region = 'National'").collect()[0]
+    model = BoostedTrees.from_json(saved.payload)
+    one = feats.where("Region = 'National'").orderBy("Date", "Type").limit(1).toPandas()
+    import numpy as np
+
+    x = one[list(saved.feature_names)].astype("float64").to_numpy(dtype=float, na_value=np.nan)
+    want = model.predict(x)[0]
+    got = [r.prediction for r in scored if r.Region == "National" and r.Date == one["Date"].iloc[0] and r.Type == one["Type"].iloc[0]][0]
+    assert abs(got - want) < 1e-9
