@@ -65,3 +65,28 @@ def calendar_columns(date: Column, mode: str = "cyclical") -> dict[str, Column]:
 def weeks_between(later: Column, earlier: Column) -> Column:
     """Whole weeks from ``earlier`` to ``later``, floor-divided."""
     return F.floor(F.datediff(later, earlier) / F.lit(7)).cast("long")
+
+
+# SQL names of the counting functions behind the cyclical terms.
+_SQL_COUNTS = {"Month": "month", "DayofWeek": "weekday", "WeekofYear": "weekofyear", "Quarter": "quarter"}
+
+
+def calendar_sql(date: str = "`Date`", mode: str = "cyclical") -> dict[str, str]:
+    """The calendar terms as SQL expressions (same arithmetic as the Column form)."""
+    if mode == "basic":
+        return {
+            "Year": f"CAST(year({date}) AS INT)",
+            "Month": f"CAST(month({date}) AS INT)",
+            "Day": f"CAST(dayofmonth({date}) AS INT)",
+            "DayofWeek": f"CAST(weekday({date}) AS INT)",
+            "WeekofYear": f"CAST(weekofyear({date}) AS INT)",
+            "Quarter": f"CAST(quarter({date}) AS INT)",
+        }
+    if mode != "cyclical":
+        return {}
+    out = {"Year": f"CAST(year({date}) AS INT)", "Day": f"CAST(dayofmonth({date}) AS INT)"}
+    for name, _, period in CYCLICAL_TERMS:
+        angle = f"{2 * math.pi!r}D * {_SQL_COUNTS[name]}({date}) / {float(period)!r}D"
+        out[f"{name}Sin"] = f"sin({angle})"
+        out[f"{name}Cos"] = f"cos({angle})"
+    return out

@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
-from pricecast.functions.calendar import calendar_columns, weeks_between
+from pricecast.functions.calendar import calendar_columns, calendar_sql, weeks_between
 from pricecast.functions.calendar import calendar_names as calendar_mode_names
 from pricecast.operators.joins import by_region, lookup_join
-from pricecast.operators.stage1 import stage1
+from pricecast.operators.stage1 import quoted, stage1
 from pricecast.schema import COMBINED, DATE, LEVELS, MEASURES, REGION, TARGET, TYPE, level_column
 
 INT_FEATURES = ("Year", "Day", "Month", "DayofWeek", "WeekofYear", "Quarter")
@@ -99,11 +99,19 @@ def feature_type(name: str, levels=LEVELS) -> str:
     return "double"
 
 
+SERIES_WINDOW = f"PARTITION BY {REGION}, {TYPE} ORDER BY {DATE} ASC NULLS LAST"
+REGION_WINDOW = f"PARTITION BY {REGION}"
+
+
+def lag_sql(source: str, k: int) -> str:
+    """The column ``k`` rows earlier in the row's (Region, Type) series."""
+    return f"lag({quoted(source)}, {k}) OVER ({SERIES_WINDOW})"
+
+
 def lag_matrix(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stage-one measure column lagged by row offsets within its series."""
-    w = series_window()
-    return stage.select(
-        DATE, REGION, TYPE, *[F.lag(src, k).over(w).alias(name) for name, src, k in lag_specs(config)]
+    return stage.selectExpr(
+        DATE, REGION, TYPE, *[f"{lag_sql(src, k)} AS {quoted(name)}" for name, src, k in lag_specs(config)]
     )
 
 
@@ -114,13 +122,10 @@ def aux_lender(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> Data
     (region, Type) series, so a gap in the borrowing series changes nothing.
     """
     specs = aux_specs(config)
-    w = series_window()
     lenders = stage.where(F.col(REGION).isin(*config.aux_regions))
-    lagged = lenders.select(
-        DATE, REGION, TYPE, *[F.lag(f, k).over(w).alias(name) for name, _, f, k in specs]
-    )
+    lagged = lenders.selectExpr(DATE, REGION, TYPE, *[f"{lag_sql(f, k)} AS {quoted(name)}" for name, _, f, k in specs])
     return lagged.groupBy(DATE, TYPE).agg(
-        *[F.max(F.when(F.col(REGION) == F.lit(a), F.col(name))).alias(name) for name, a, _, _ in specs]
+        *[F.expr(f"max(CASE WHEN {REGION} = '{a}' THEN {quoted(name)} END)").alias(name) for name, a, _, _ in specs]
     )
 
 
@@ -135,29 +140,31 @@ def attach_aux(frame: DataFrame, lender: DataFrame, config: FeatureConfig = DEFA
     specs = aux_specs(config)
     joined = lookup_join(frame, lender, [DATE, TYPE], "left", salt_by=(REGION,))
     return joined.withColumns(
-        {name: F.when(F.col(REGION) != F.lit(a), F.col(name)) for name, a, _, _ in specs}
+        {name: F.when(F.col(REGION) != F.lit(a), F.col(quoted(name))) for name, a, _, _ in specs}
     )
 
 
-def rolling_columns(source: Column, config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+def rolling_sql(source: str, config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, str]:
     """Trailing n-row statistics, null unless all n frame values are present."""
-    out: dict[str, Column] = {}
+    out: dict[str, str] = {}
+    src = quoted(source)
     for n in config.rolling_window_sizes:
-        frame = series_window().rowsBetween(-(n - 1), 0)
-        full = F.count(source).over(frame) == n
+        frame = f"{SERIES_WINDOW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+        full = f"count({src}) OVER ({frame}) = {n}"
+        stat = lambda fn: f"CASE WHEN {full} THEN {fn}({src}) OVER ({frame}) END"
         if config.legacy_rolling:
             # The original single rolling feature: its mean-named column holds the minimum.
-            out[f"rolling_{n}_mean"] = F.when(full, F.min(source).over(frame))
+            out[f"rolling_{n}_mean"] = stat("min")
             continue
-        out[f"rolling_{n}_mean"] = F.when(full, F.avg(source).over(frame))
-        out[f"rolling_{n}_std"] = F.when(full, F.stddev_samp(source).over(frame))
-        out[f"rolling_{n}_max"] = F.when(full, F.max(source).over(frame))
-        out[f"rolling_{n}_min"] = F.when(full, F.min(source).over(frame))
+        out[f"rolling_{n}_mean"] = stat("avg")
+        out[f"rolling_{n}_std"] = stat("stddev_samp")
+        out[f"rolling_{n}_max"] = stat("max")
+        out[f"rolling_{n}_min"] = stat("min")
     return out
 
 
-def indicator_columns(levels=LEVELS) -> dict[str, Column]:
-    return {f"Type_{lv}": F.coalesce(F.col(TYPE) == F.lit(lv), F.lit(False)) for lv in levels}
+def indicator_sql(levels=LEVELS) -> dict[str, str]:
+    return {f"Type_{lv}": f"coalesce({TYPE} = '{lv}', false)" for lv in levels}
 
 
 def trend_index(panel: DataFrame) -> DataFrame:
@@ -187,32 +194,23 @@ def build_features(
     rows keep null features; no row is dropped and no value filled.
     """
     stage = stage1(by_region(panel), carry)
-    w = series_window()
-    lagged = stage.select(
-        DATE,
-        REGION,
-        TYPE,
-        TARGET,
-        *carry,
-        *[F.lag(src, k).over(w).alias(name) for name, src, k in lag_specs(config)],
-    )
-    rolling = rolling_columns(F.col(config.rolling_column), config) if config.rolling_window_sizes else {}
-    origin = F.min(DATE).over(Window.partitionBy(REGION))
-    enriched = lagged.select(
-        "*",
-        *[c.alias(n) for n, c in rolling.items()],
-        origin.alias("origin_date"),
-    )
-    extra: dict[str, Column] = dict(calendar_columns(F.col(DATE), config.calendar))
+    kept = [DATE, REGION, TYPE, quoted(TARGET), *[quoted(c) for c in carry]]
+    lagged = stage.selectExpr(*kept, *[f"{lag_sql(src, k)} AS {quoted(name)}" for name, src, k in lag_specs(config)])
+    extra = {}
+    if config.rolling_window_sizes:
+        extra.update(rolling_sql(config.rolling_column, config))
+    extra.update(calendar_sql(quoted(DATE), config.calendar))
+    extra["origin_date"] = f"min({DATE}) OVER ({REGION_WINDOW})"
+    extra.update(indicator_sql(levels))
+    enriched = lagged.selectExpr("*", *[f"{sql} AS {quoted(n)}" for n, sql in extra.items()])
     if config.trend_index:
-        extra["TimeIndex"] = weeks_between(F.col(DATE), F.col("origin_date"))
-    extra.update(indicator_columns(levels))
-    enriched = enriched.withColumns(extra)
+        enriched = enriched.selectExpr("*", f"CAST(floor(datediff({DATE}, origin_date) / 7) AS BIGINT) AS TimeIndex")
     if aux_specs(config):
         lenders = panel.where(F.col(REGION).isin(*config.aux_regions))
         enriched = attach_aux(enriched, aux_lender(stage1(lenders.repartition(REGION)), config), config)
     keep_origin = ["origin_date"] if with_origin else []
-    return enriched.select(DATE, REGION, TYPE, *carry, TARGET, *feature_names(config, levels), *keep_origin)
+    names = [quoted(n) for n in feature_names(config, levels)]
+    return enriched.selectExpr(DATE, REGION, TYPE, *[quoted(c) for c in carry], quoted(TARGET), *names, *keep_origin)
 
 
 def feature_columns_by_region(panel: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, levels=LEVELS) -> DataFrame:

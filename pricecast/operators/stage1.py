@@ -7,13 +7,14 @@ volumes sum, and the combined price is the volume-weighted mean price.
 The same aggregate expressions serve two shapes: a grouped aggregate (one
 row per region-week) and a window over (Region, Date) (one row per panel
 row, which is stage one). The window form needs no join back to the panel.
+Expressions are written as SQL text and handed to Spark in one call per
+projection, which keeps building a wide plan cheap on the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window, WindowSpec
 
 from pricecast.schema import (
     COMBINED,
@@ -31,25 +32,30 @@ from pricecast.schema import (
 )
 
 DUPLICATE_KEY_MESSAGE = "repeated (Date, Region, Type) key in the panel"
+WEEK_WINDOW = f"PARTITION BY {REGION}, {DATE}"
 
 
-def _over(agg: Column, window: WindowSpec | None) -> Column:
-    """The aggregate itself for a grouped query, or evaluated over ``window``."""
-    return agg if window is None else agg.over(window)
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier (measure names may start with digits)."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def level_value(measure: str, level: str, window: WindowSpec | None = None) -> Column:
+def _agg(call: str, window: str | None) -> str:
+    return call if window is None else f"{call} OVER ({window})"
+
+
+def level_value_sql(measure: str, level: str, window: str | None = None) -> str:
     """Aggregate: the measure from the row of one level (null when absent)."""
-    return _over(F.max(F.when(F.col(TYPE) == F.lit(level), F.col(measure))), window)
+    return _agg(f"max(CASE WHEN {TYPE} = '{level}' THEN {quoted(measure)} END)", window)
 
 
-def duplicate_level_rows(window: WindowSpec | None = None) -> Column:
+def duplicate_sql(window: str | None = None) -> str:
     """Aggregate: true when some level has more than one row in the group."""
-    counts = [_over(F.count(F.when(F.col(TYPE) == F.lit(lv), F.lit(1))), window) for lv in LEVELS]
-    return F.greatest(*counts) > 1
+    counts = ", ".join(_agg(f"count(CASE WHEN {TYPE} = '{lv}' THEN 1 END)", window) for lv in LEVELS)
+    return f"greatest({counts}) > 1"
 
 
-def combined_value(measure: str, window: WindowSpec | None = None) -> Column:
+def combined_sql(measure: str, window: str | None = None) -> str:
     """Aggregate: the combined measure of a region-week.
 
     The price is sum(price * volume) over rows with both present, divided by
@@ -58,22 +64,22 @@ def combined_value(measure: str, window: WindowSpec | None = None) -> Column:
     present values, 0 when none are present.
     """
     if measure == PRICE:
-        both = F.col(PRICE).isNotNull() & F.col(VOLUME).isNotNull()
-        num = F.coalesce(_over(F.sum(F.when(both, F.col(PRICE) * F.col(VOLUME))), window), F.lit(0.0))
-        den = F.coalesce(_over(F.sum(VOLUME), window), F.lit(0.0))
-        return F.when(den != 0, F.try_divide(num, den))
-    return F.coalesce(_over(F.sum(measure), window), F.lit(0.0))
+        p, v = quoted(PRICE), quoted(VOLUME)
+        num = f"coalesce({_agg(f'sum(CASE WHEN {p} IS NOT NULL AND {v} IS NOT NULL THEN {p} * {v} END)', window)}, 0D)"
+        den = f"coalesce({_agg(f'sum({v})', window)}, 0D)"
+        return f"CASE WHEN {den} != 0 THEN try_divide({num}, {den}) END"
+    return f"CAST(coalesce({_agg(f'sum({quoted(measure)})', window)}, 0D) AS DOUBLE)"
 
 
-def guarded(check: Column, value: Column) -> Column:
+def guarded_sql(check: str, value: str) -> str:
     """``value``, raising instead when ``check`` holds; the output depends on it."""
-    return F.when(check, F.raise_error(F.lit(DUPLICATE_KEY_MESSAGE))).otherwise(value)
+    return f"CASE WHEN {check} THEN raise_error('{DUPLICATE_KEY_MESSAGE}') ELSE {value} END"
 
 
 def combined_rollup(panel: DataFrame) -> DataFrame:
     """One row per (Date, Region) with the nine combined measures."""
     return panel.groupBy(DATE, REGION).agg(
-        *[combined_value(m).cast("double").alias(level_column(m, COMBINED)) for m in MEASURES]
+        *[F.expr(combined_sql(m)).alias(level_column(m, COMBINED)) for m in MEASURES]
     )
 
 
@@ -82,17 +88,12 @@ def type_pivot(panel: DataFrame) -> DataFrame:
 
     A repeated (Date, Region, Type) key raises rather than picking a row.
     """
-    agg = panel.groupBy(DATE, REGION).agg(
-        duplicate_level_rows().alias("_dup"),
-        *[level_value(m, lv).alias(level_column(m, lv)) for m in MEASURES for lv in LEVELS],
-    )
     cols = pivot_columns()
-    return agg.select(
-        DATE,
-        REGION,
-        guarded(F.col("_dup"), F.col(cols[0])).alias(cols[0]),
-        *cols[1:],
+    agg = panel.groupBy(DATE, REGION).agg(
+        F.expr(duplicate_sql()).alias("_dup"),
+        *[F.expr(level_value_sql(m, lv)).alias(level_column(m, lv)) for m in MEASURES for lv in LEVELS],
     )
+    return agg.selectExpr(DATE, REGION, f"{guarded_sql('_dup', quoted(cols[0]))} AS {quoted(cols[0])}", *[quoted(c) for c in cols[1:]])
 
 
 def stage1(panel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -103,15 +104,15 @@ def stage1(panel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     decides the partitioning; a hash partitioning on Region satisfies it.
     ``carry`` names extra panel columns passed through unchanged.
     """
-    week = Window.partitionBy(REGION, DATE)
-    return panel.select(
+    w = WEEK_WINDOW
+    return panel.selectExpr(
         DATE,
         REGION,
-        guarded(duplicate_level_rows(week), F.col(TYPE)).alias(TYPE),
-        TARGET,
-        *carry,
-        *[level_value(m, lv, week).alias(level_column(m, lv)) for m in MEASURES for lv in LEVELS],
-        *[combined_value(m, week).cast("double").alias(level_column(m, COMBINED)) for m in MEASURES],
+        f"{guarded_sql(duplicate_sql(w), TYPE)} AS {TYPE}",
+        quoted(TARGET),
+        *[quoted(c) for c in carry],
+        *[f"{level_value_sql(m, lv, w)} AS {quoted(level_column(m, lv))}" for m in MEASURES for lv in LEVELS],
+        *[f"{combined_sql(m, w)} AS {quoted(level_column(m, COMBINED))}" for m in MEASURES],
     )
 
 

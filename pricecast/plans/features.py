@@ -49,8 +49,8 @@ def trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rolling(spark: SparkSession, data_dir: str, config: FeatureConfig) -> DataFrame:
     lagged = feat.lag_matrix(_stage(spark, data_dir), replace(config, lags=(min(config.lags),)))
-    cols = feat.rolling_columns(F.col(config.rolling_column), config)
-    return lagged.select(*PANEL_KEYS, *[c.alias(n) for n, c in cols.items()])
+    cols = feat.rolling_sql(config.rolling_column, config)
+    return lagged.selectExpr(*PANEL_KEYS, *[f"{sql} AS {n}" for n, sql in cols.items()])
 
 
 def rolling_stats(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -66,7 +66,7 @@ def rolling_legacy(spark: SparkSession, data_dir: str, config: FeatureConfig = D
 def type_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boolean column per product-type level."""
     panel = load_panel(spark, data_dir)
-    return panel.select(*PANEL_KEYS, *[c.alias(n) for n, c in feat.indicator_columns().items()])
+    return panel.selectExpr(*PANEL_KEYS, *[f"{sql} AS {n}" for n, sql in feat.indicator_sql().items()])
 
 
 def feature_columns(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
