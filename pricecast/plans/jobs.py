@@ -20,18 +20,11 @@ from pricecast.models import grouped
 from pricecast.operators import ingest
 from pricecast.operators.features import aux_specs, build_features, feature_names, feature_type
 from pricecast.schema import DATE, LEVELS, MEASURES, PANEL_KEYS, REGION, SIGNATURE_TYPE, TYPE
+from pricecast.sources.tables import overwrite_partitions
 
 FEATURE_BUCKETS = 64
 
 
-def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Overwrite only the partitions present in ``df``; others stay."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-
-
 def region_bucket(buckets: int = FEATURE_BUCKETS):
     """Stable bucket of a region; feature tables are partitioned by it."""
     return F.pmod(F.xxhash64(F.col(REGION)), F.lit(buckets)).cast("int")
@@ -54,7 +47,7 @@ PANEL_TABLE_SCHEMA = T.StructType(
 def run_ingest(reports: DataFrame, out: str) -> None:
     """Write the clean panel (by week) and the quarantine of bad rows."""
     panel = ingest.resolve_panel(ingest.good_reports(reports), keep_report_id=True)
-    overwrite_partitions(panel.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE)
+    overwrite_partitions(panel.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE, spread_by=REGION)
     ingest.quarantine(reports).write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
@@ -76,7 +69,7 @@ def merge_late_reports(spark: SparkSession, late: DataFrame, out: str) -> DataFr
         current.select(*PANEL_KEYS, "report_id", "loaded_at", *[F.col(f"`{m}`") for m in MEASURES]).unionByName(good),
         keep_report_id=True,
     )
-    overwrite_partitions(merged.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE)
+    overwrite_partitions(merged.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE, spread_by=REGION)
     return good.select(*PANEL_KEYS)
 
 
@@ -95,7 +88,7 @@ def write_feature_table(
     if buckets is not None:
         feats = feats.join(F.broadcast(buckets), "bucket", "left_semi")
     cols = [DATE, REGION, TYPE, "AveragePrice", *feature_names(config)]
-    overwrite_partitions(feats.select(*cols, "bucket"), f"{out}/features", "bucket")
+    overwrite_partitions(feats.select(*cols, "bucket"), f"{out}/features", "bucket", spread_by=REGION)
     origins = feats.groupBy(REGION, "bucket").agg(F.min("origin_date").alias("origin_date"))
     overwrite_partitions(origins, f"{out}/trend_origins", "bucket")
     levels = panel.agg(F.array_sort(F.collect_set(TYPE)).alias("levels"))

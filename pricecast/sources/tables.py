@@ -59,3 +59,28 @@ def read_parameter_json(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select(F.posexplode("m").alias("entry_id", "region", "params")).select(
         F.col("entry_id").cast("long"), "region", "params"
     )
+
+
+def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, spread_by: str | None = None) -> None:
+    """Overwrite only the partitions present in ``df``; other partitions stay.
+
+    Rows are first clustered by the partition columns, so each partition
+    folder is written by a few tasks instead of every task writing a small
+    file into every folder. ``spread_by`` (a column) splits one folder over
+    more tasks as the cluster grows: one extra writer per 64 task slots.
+    """
+    from pyspark.sql import functions as F
+
+    writer_df = df
+    if partition_cols:
+        spark = df.sparkSession
+        slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        keys = [F.col(c) for c in partition_cols]
+        if spread_by:
+            keys.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(max(1, slots // 64))))
+        # An explicit count keeps one writer per slot even when the rows are few.
+        writer_df = df.repartition(slots, *keys)
+    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)

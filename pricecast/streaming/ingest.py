@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from pricecast.operators.ingest import candidate_rows, resolve_candidates, tag_reports
 from pricecast.schema import DATE, MEASURES, PANEL_KEYS, REGION, TYPE, WEEKLY_REPORTS_SCHEMA
+from pricecast.sources.tables import overwrite_partitions
 
 LOG = "accepted"
 PANEL = "panel"
@@ -62,15 +63,6 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def merge_report_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Upsert one micro-batch of raw reports into the panel under ``root``."""
     spark = batch.sparkSession
@@ -85,16 +77,16 @@ def merge_report_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             "loaded_at",
             "batch_id",
         )
-        _overwrite_partitions(bad, f"{root}/{QUARANTINE}", "batch_id")
+        overwrite_partitions(bad, f"{root}/{QUARANTINE}", "batch_id")
         good = candidate_rows(tagged.where(F.col("reason").isNull())).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
-        _overwrite_partitions(good.select(*[f.name for f in LOG_SCHEMA.fields]), f"{root}/{LOG}", DATE, "batch_id")
+        overwrite_partitions(good.select(*[f.name for f in LOG_SCHEMA.fields]), f"{root}/{LOG}", DATE, "batch_id", spread_by=REGION)
         touched = good.select(DATE).distinct()
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}")
         weeks = log.join(F.broadcast(touched), DATE, "left_semi")
         panel = resolve_candidates(weeks).select(*[f.name for f in PANEL_TABLE_SCHEMA.fields])
-        _overwrite_partitions(panel, f"{root}/{PANEL}", DATE)
+        overwrite_partitions(panel, f"{root}/{PANEL}", DATE, spread_by=REGION)
     finally:
         tagged.unpersist()
 
