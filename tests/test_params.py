@@ -41,3 +41,16 @@ def test_resolve_defaults_and_flags(spark):
     b = got["B"]
     assert (b.learning_rate, b.subsample, b.max_depth, b.n_estimators) == (0.3, 1.0, 6, 100) and b.used_defaults
     assert got["C"].used_defaults is True and got["C"].ignored_keys == []
+
+
+def test_parameter_json_file(spark, scratch):
+    from pricecast.sources.tables import read_parameter_json
+
+    # made up for the test: a tuned-parameter file keyed by region
+    path = f"{scratch}/params.json"
+    with open(path, "w") as fh:
+        json.dump({"A": {"max_depth": "4", "gamma": "0.2"}, "B": {"n_estimators": "50"}}, fh)
+    entries = read_parameter_json(spark, path)
+    assert sorted((r.entry_id, r.region) for r in entries.collect()) == [(0, "A"), (1, "B")]
+    got = {(r.region, r.key): r.value_text for r in params.latest_param_entries(entries).collect()}
+    assert got == {("A", "max_depth"): "4", ("A", "gamma"): "0.2", ("B", "n_estimators"): "50"}
