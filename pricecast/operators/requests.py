@@ -264,14 +264,20 @@ def request_records(requests: DataFrame) -> DataFrame:
 
 
 def record_fields(records: DataFrame) -> DataFrame:
-    """One row per field of every record with its text and lenient number."""
-    m = F.from_json(F.col("record_json"), RECORD_SCHEMA)
-    return records.select("request_id", "pos", F.explode(m).alias("field", "v")).select(
-        "request_id",
-        "pos",
-        "field",
-        variant_text(F.col("v")).alias("value_text"),
-        variant_value(F.col("v")).alias("value_double"),
+    """One row per field of every record with its text and lenient number.
+
+    The text comes from a string-valued parse (a JSON string unquoted, any
+    other value in its JSON spelling, null for JSON null); the number from a
+    variant parse, which keeps the JSON kind of the value.
+    """
+    as_text = F.from_json(F.col("record_json"), "map<string,string>")
+    as_variant = F.from_json(F.col("record_json"), RECORD_SCHEMA)
+    both = F.map_zip_with(
+        as_text, as_variant, lambda _, t, v: F.struct(t.alias("text"), variant_value(v).alias("number"))
+    )
+    fields = records.select("request_id", "pos", F.explode(both).alias("field", "f"))
+    return fields.select(
+        "request_id", "pos", "field", F.col("f.text").alias("value_text"), F.col("f.number").alias("value_double")
     )
 
 
