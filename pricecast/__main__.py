@@ -1,4 +1,4 @@
-"""Run one job over a data folder and write its result as Parquet.
+"""Run one job over a data folder and write its result as Parquet to a new folder.
 
     python -m pricecast JOB DATA_DIR OUTPUT_DIR [--master local[*]]
     python -m pricecast --list
@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     from pricecast.session import build_session
 
     spark = build_session(args.master, f"pricecast-{args.job}")
-    table[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+    # The output folder must not exist yet: nothing the user already has is replaced.
+    table[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output_dir)
     return 0
 
 
