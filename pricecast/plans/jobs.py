@@ -204,7 +204,11 @@ def run_training(
             F.struct(F.lit("Predicted").alias("series"), F.col("prediction").alias("value")),
         )).alias("p"),
     ).select(REGION, TYPE, DATE, "fold", "p.series", "p.value")
-    trace_rows = trace_rows.join(run_ids, REGION)
+    history = rows.where(F.col("split") == "train").select(
+        REGION, TYPE, DATE, F.lit(None).cast("int").alias("fold"),
+        F.lit("Train").alias("series"), F.col("AveragePrice").alias("value"),
+    )
+    trace_rows = trace_rows.unionByName(history).join(run_ids, REGION)
     overwrite_partitions(trace_rows, f"{out}/forecast_trace", "run_id")
 
     origins = rows.groupBy(REGION).agg(F.min("origin_date").alias("origin"))

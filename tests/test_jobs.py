@@ -46,7 +46,7 @@ def test_training_job_registers_each_run_once(spark, sf001, scratch):
     metrics = spark.read.parquet(f"{scratch}/out/run_metrics").collect()
     assert len(metrics) == 8 and all(m.value is None or m.value >= 0 for m in metrics)
     trace = spark.read.parquet(f"{scratch}/out/forecast_trace").select("series").distinct().collect()
-    assert {r.series for r in trace} == {"True", "Predicted"}
+    assert {r.series for r in trace} == {"Train", "True", "Predicted"}
 
 
 def test_trained_tree_models_serve_feature_rows(spark, sf001, scratch):
