@@ -69,3 +69,15 @@ def test_linear_baseline_matches_closed_form(spark):
     sxy = sum((x - mx) * (y - my) for x, y in train)
     assert r.n_fit == len(train)
     assert math.isclose(r.slope, sxy / (sxx + 1)) and math.isclose(r.intercept, my - r.slope * mx)
+
+
+def test_lean_inputs_equal_the_feature_table(spark, sf001):
+    from pricecast.plans import evaluation
+    from pricecast.plans.features import build_feature_table
+
+    full = build_feature_table(spark, sf001)
+    assert sorted(evaluation.forecast_trace(spark, sf001).collect()) == sorted(evaluate.naive_forecast_trace(full).collect())
+    assert sorted(evaluation.rolling_origin_naive_backtest(spark, sf001).collect()) == sorted(
+        evaluate.rolling_origin_naive_backtest(full).collect()
+    )
+    assert sorted(evaluation.time_folds(spark, sf001).collect()) == sorted(evaluate.time_folds(full).collect())
