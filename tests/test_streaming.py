@@ -57,3 +57,18 @@ def test_stream_scoring_equals_batch_and_survives_restart(spark, sf001, scratch)
     start().awaitTermination()  # restart on the same checkpoint: nothing new, nothing repeated
     assert sorted(stream_scoring.read_predictions(spark, root).collect()) == expected
     assert os.path.isdir(f"{root}/rejected")
+
+
+def test_stream_writes_json_responses(spark, sf001, scratch):
+    import json
+
+    reqs = read_score_requests(spark, sf001)
+    reg = read_model_registry(spark, sf001)
+    root, ck = f"{scratch}/out", f"{scratch}/ck"
+    stream = stream_scoring.request_stream(spark, sf001, glob="score_requests.parquet")
+    stream_scoring.run_request_scoring(stream, lambda: reg, root, ck).awaitTermination()
+    rows = spark.read.parquet(f"{root}/responses").collect()
+    accepted = requests.accepted_predictions(requests.checked_requests(reqs, registry.serving_models(reg)))
+    assert len(rows) == accepted.count()
+    first = json.loads(rows[0].response)
+    assert set(first) == {"region", "prediction"} and isinstance(first["prediction"], list)
