@@ -11,7 +11,7 @@ from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.operators import features as feat
 from pricecast.operators.stage1 import stage1
 from pricecast.plans.panel import load_panel
-from pricecast.schema import DATE, PANEL_KEYS, REGION, TYPE
+from pricecast.schema import PANEL_KEYS, REGION
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ written table, not from the raw input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -246,10 +247,11 @@ def run_training(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table is readable at ``path`` (a first run has none yet)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 

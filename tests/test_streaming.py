@@ -1,7 +1,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from pricecast.operators import ingest, registry, requests
 from pricecast.schema import SCORE_REQUESTS_SCHEMA, WEEKLY_REPORTS_SCHEMA
