@@ -71,3 +71,32 @@ def test_stream_writes_json_responses(spark, sf001, scratch):
     assert len(rows) == accepted.count()
     first = json.loads(rows[0].response)
     assert set(first) == {"region", "prediction"} and isinstance(first["prediction"], list)
+
+
+def test_new_model_version_serves_from_the_next_batch(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    reqs = read_score_requests(spark, sf001).where(F.col("region") == "National")
+    ids = sorted(r.request_id for r in reqs.select("request_id").distinct().collect())
+    half = ids[len(ids) // 2]
+    src, root, ck, reg_path = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/registry"
+    read_model_registry(spark, sf001).write.parquet(reg_path)
+    registry_now = lambda: spark.read.schema(read_model_registry(spark, sf001).schema).parquet(reg_path)
+    reqs.where(F.col("request_id") < half).write.parquet(f"{src}/part0")
+
+    def run():
+        stream = spark.readStream.schema(SCORE_REQUESTS_SCHEMA).option("recursiveFileLookup", "true").parquet(src).dropDuplicates(["request_id"])
+        stream_scoring.run_request_scoring(stream, registry_now, root, ck, refresh_models=True).awaitTermination()
+
+    run()
+    before = {r.model_version for r in stream_scoring.read_predictions(spark, root).collect()}
+    served = registry.serving_models(registry_now()).where("Region = 'National'").collect()[0]
+    # Register a new version of the serving model (same coefficients, later time).
+    newer = registry_now().where((F.col("model_name") == served.model_name) & (F.col("version") == served.version))
+    newer.withColumn("version", F.col("version") + 1).withColumn("registered_at", F.col("registered_at") + F.expr("INTERVAL 1 DAY")).write.mode("append").parquet(reg_path)
+    reqs.where(F.col("request_id") >= half).write.parquet(f"{src}/part1")
+    run()
+    rows = stream_scoring.read_predictions(spark, root).collect()
+    after = {r.model_version for r in rows if r.request_id >= half}
+    assert before == {served.version} and after == {served.version + 1}
+    assert len({(r.request_id, r.pos) for r in rows}) == len(rows)
