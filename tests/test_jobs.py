@@ -70,3 +70,23 @@ def test_trained_tree_models_serve_feature_rows(spark, sf001, scratch):
     want = model.predict(x)[0]
     got = [r.prediction for r in scored if r.Region == "National" and r.Date == one["Date"].iloc[0] and r.Type == one["Type"].iloc[0]][0]
     assert abs(got - want) < 1e-9
+
+
+def test_refresh_leaves_untouched_buckets_alone(spark, sf001, scratch):
+    import glob
+    import os
+
+    reports = read_weekly_reports(spark, sf001).where(F.col("region") != "National")
+    late = (F.col("loaded_at") > F.lit("2020-06-30 00:00:00").cast("timestamp")) & (F.col("region") == "Barbarbar")
+    jobs.run_ingest(reports.where(~late | late.isNull()), scratch)
+    jobs.write_feature_table(jobs.read_panel(spark, scratch).drop("report_id"), scratch)
+    files_before = {os.path.dirname(p): sorted(os.listdir(os.path.dirname(p))) for p in glob.glob(f"{scratch}/features/bucket=*/*.parquet")}
+    touched = jobs.merge_late_reports(spark, reports.where(late), scratch)
+    buckets = touched.select(jobs.region_bucket().alias("bucket")).distinct()
+    hit = {r.bucket for r in buckets.collect()}
+    jobs.write_feature_table(jobs.read_panel(spark, scratch).drop("report_id"), scratch, buckets=buckets)
+    untouched = [f for f in files_before if int(f.rsplit("=", 1)[1]) not in hit]
+    assert untouched and len(hit) == 1
+    for folder in untouched:
+        assert sorted(os.listdir(folder)) == files_before[folder]
+    assert sorted(jobs.read_feature_table(spark, scratch).collect()) == sorted(build_features(clean_panel(reports)).collect())
