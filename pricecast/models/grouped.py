@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.models.boosting import BoostedTrees
-from pricecast.operators.joins import task_slots
+from pricecast.operators.joins import group_partitions
 from pricecast.operators.params import DEFAULT_PARAMS, PARAM_ORDER
 from pricecast.schema import DATE, REGION, TARGET, TYPE
 
@@ -117,14 +117,15 @@ def fit_evaluate_refit(
 
 
 def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by the group keys into one partition per task slot.
+    """Hash-partition by the group keys into several partitions per task slot.
 
     Fitting is compute-heavy but byte-light: adaptive execution would merge
     a small shuffle into very few tasks and fit the groups one after another,
-    so the count is explicit. Rows already partitioned this way (the feature
-    table is, on Region) are not shuffled again.
+    so the count is explicit. Several partitions per slot even out the uneven
+    number of groups that hashing puts in each partition; the extra
+    shuffle moves only the slim fitting columns.
     """
-    return df.repartition(task_slots(df.sparkSession), *keys)
+    return df.repartition(group_partitions(df.sparkSession), *keys)
 
 
 def fit_regions(

@@ -16,6 +16,15 @@ def task_slots(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+# Partitions per task slot for per-group model fitting: several per slot even
+# out the uneven number of groups hashing puts in each partition.
+PARTITIONS_PER_SLOT = 4
+
+
+def group_partitions(spark) -> int:
+    return PARTITIONS_PER_SLOT * task_slots(spark)
+
+
 def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
     """Hash-partition on the region into a fixed number of partitions.
 
