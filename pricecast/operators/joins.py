@@ -36,16 +36,6 @@ def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
     return df.repartition(task_slots(df.sparkSession), key)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a count shows at most ``max_rows`` rows, else ``df``.
-
-    The count stops after ``max_rows + 1`` rows; use it on sides that are
-    aggregated or filtered down to a small domain, where that job is cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_join(
     facts: DataFrame,
     dim: DataFrame,

@@ -52,16 +52,6 @@ def _is_numeric(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
-def variant_text(v: Column) -> Column:
-    """A JSON string without its quotes, null for JSON null, else the JSON spelling."""
-    kind = _kind(v)
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
-
-
 def variant_number(v: Column) -> Column:
     """A number for numeric values and numeric text; null otherwise."""
     kind = _kind(v)
