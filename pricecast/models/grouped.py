@@ -200,7 +200,7 @@ class RidgeLine:
         return json.dumps({"intercept": self.intercept, "slope": self.slope})
 
 
-SCORE_SCHEMA = "Date date, Region string, Type string, prediction double"
+SCORE_SCHEMA = "Date date, Region string, Type string, actual double, prediction double"
 
 
 def score_with_trees(features: DataFrame, models: DataFrame, feature_cols: list[str]) -> DataFrame:
@@ -211,18 +211,20 @@ def score_with_trees(features: DataFrame, models: DataFrame, feature_cols: list[
     cogrouped by region, so a model is decoded once per region, not once
     per row; regions without a model give no rows.
     """
-    slim = features.select(DATE, REGION, TYPE, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols])
+    slim = features.select(
+        DATE, REGION, TYPE, F.col(TARGET).alias("actual"), *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols]
+    )
     model_side = models.select(REGION, "feature_names", "payload")
 
     def score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or model.empty or model["payload"].iloc[0] is None:
-            text = pd.Series([], dtype=object)
-            return pd.DataFrame({DATE: text, REGION: text, TYPE: text, "prediction": pd.Series([], dtype=float)})
+            text, num = pd.Series([], dtype=object), pd.Series([], dtype=float)
+            return pd.DataFrame({DATE: text, REGION: text, TYPE: text, "actual": num, "prediction": num})
         trees = BoostedTrees.from_json(model["payload"].iloc[0])
         names = list(model["feature_names"].iloc[0])
         X = feature_matrix(rows, names)
         return pd.DataFrame(
-            {DATE: rows[DATE], REGION: rows[REGION], TYPE: rows[TYPE], "prediction": trees.predict(X)}
+            {DATE: rows[DATE], REGION: rows[REGION], TYPE: rows[TYPE], "actual": rows["actual"], "prediction": trees.predict(X)}
         )
 
     return (

@@ -17,7 +17,7 @@ from pricecast.operators import evaluate, params as param_ops, registry as reg
 from pricecast.operators.features import aux_specs, build_features, feature_names
 from pricecast.operators.params import PARAM_ORDER
 from pricecast.plans.panel import load_panel
-from pricecast.schema import REGION
+from pricecast.schema import DATE, REGION, TYPE
 from pricecast.sources import read_model_registry, read_param_entries
 
 DEFAULT_EXPERIMENT = "price_forecast"
@@ -146,3 +146,21 @@ def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = evaluate.with_holdout(build_features(load_panel(spark, data_dir), config))
     results = grouped.fit_regions(rows, names, {}, lambda params, seed: grouped.RidgeLine(1.0, column))
     return grouped.test_predictions(results.where(F.col("n_train") > 0))
+
+
+def tree_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register one tree model per region, then score every feature row with it.
+
+    Runs the whole training job (run logs, trace, saved models, registry rows)
+    into a fresh folder under the shared checkpoint folder, and returns the
+    backfilled predictions with the model name and version that made them.
+    """
+    from pricecast.plans import jobs
+    from pricecast.session import new_run_dir
+
+    root = new_run_dir(spark, "tree_model_backfill")
+    registry, out = f"{root}/registry", f"{root}/out"
+    jobs.run_training(spark, training_rows(spark, data_dir), registry, out, DEFAULT_EXPERIMENT, DEFAULT_RUN_TAG)
+    features = build_features(load_panel(spark, data_dir))
+    scored = jobs.score_feature_rows_with_trees(spark, features, registry, out)
+    return scored.select(DATE, REGION, TYPE, "actual", "model_name", F.col("model_version").cast("int"), "prediction")
