@@ -100,3 +100,13 @@ def test_new_model_version_serves_from_the_next_batch(spark, sf001, scratch):
     after = {r.model_version for r in rows if r.request_id >= half}
     assert before == {served.version} and after == {served.version + 1}
     assert len({(r.request_id, r.pos) for r in rows}) == len(rows)
+
+
+def test_bounded_retry_horizon_scores_each_request_once(spark, sf001, scratch):
+    reqs = read_score_requests(spark, sf001)
+    reg = read_model_registry(spark, sf001)
+    expected = sorted(requests.prediction_rows(requests.accepted_predictions(requests.checked_requests(reqs, registry.serving_models(reg)))).collect())
+    root, ck = f"{scratch}/out", f"{scratch}/ck"
+    stream = stream_scoring.request_stream(spark, sf001, glob="score_requests.parquet", retry_horizon="30 days")
+    stream_scoring.run_request_scoring(stream, lambda: reg, root, ck).awaitTermination()
+    assert sorted(stream_scoring.read_predictions(spark, root).collect()) == expected
