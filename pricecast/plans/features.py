@@ -87,7 +87,7 @@ def target_region_features(
         from pricecast.sources import read_param_entries
 
         wanted = read_param_entries(spark, data_dir).select(F.col("region").alias(REGION)).distinct()
-        return features.join(wanted, REGION, "left_semi")
+        return features.join(wanted, REGION, "left_semi").select(*[F.col(f"`{c}`") for c in features.columns])
     return features.where(F.col(REGION).isin(*targets))
 
 

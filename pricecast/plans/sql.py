@@ -18,8 +18,11 @@ def _body(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of ``<name>.sql`` with ``{{stage_one}}`` and ``{{clean_panel}}`` expanded."""
+    """The SQL of ``<name>.sql`` with ``{{feature_table}}``, ``{{stage_one}}`` and
+    ``{{clean_panel}}`` expanded."""
     text = _body(name)
+    if "{{feature_table}}" in text:
+        text = text.replace("{{feature_table}}", _body("feature_table"))
     if "{{stage_one}}" in text:
         text = text.replace("{{stage_one}}", _body("stage_one"))
     if "{{clean_panel}}" in text:
