@@ -2,15 +2,17 @@
 
 Each ``<name>.sql`` file beside this module states in plain SQL (DuckDB
 dialect, tables as views under their names) what a job returns. A file may
-start from the shared clean-panel or stage-one query by writing
-``{{clean_panel}}`` or ``{{stage_one}}``.
+build on another one by writing its name in double braces, for example
+``{{clean_panel}}`` or ``{{feature_table}}``; it is expanded in place.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
 
 
 def _body(name: str) -> str:
@@ -18,13 +20,8 @@ def _body(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of ``<name>.sql`` with ``{{feature_table}}``, ``{{stage_one}}`` and
-    ``{{clean_panel}}`` expanded."""
+    """The SQL of ``<name>.sql`` with every ``{{other}}`` expanded, recursively."""
     text = _body(name)
-    if "{{feature_table}}" in text:
-        text = text.replace("{{feature_table}}", _body("feature_table"))
-    if "{{stage_one}}" in text:
-        text = text.replace("{{stage_one}}", _body("stage_one"))
-    if "{{clean_panel}}" in text:
-        text = text.replace("{{clean_panel}}", _body("clean_panel"))
+    while _PLACEHOLDER.search(text):
+        text = _PLACEHOLDER.sub(lambda m: _body(m.group(1)), text)
     return text
