@@ -9,10 +9,11 @@ and two documents meet in a table when both halves agree. At a similarity of
 held together by many pairs.
 
 No bucket is expanded into all pairs. Every member is first compared with one
-member of its bucket, the same few centres serving all tables. Where a bucket
-still holds several components afterwards, members are compared across them, so
-links that don't run through a centre are found too. Each link is confirmed on
-the two full shingle sets.
+member of its bucket, the same few centres serving all tables. Documents whose
+buckets still hold several components afterwards are joined exactly, so links
+that don't run through a centre are found too: two sets that are similar enough
+share one of their rarest shingles, and only documents that do are compared.
+Each link is confirmed on the two full shingle sets.
 
 Defined results: texts are lower-cased in A-Z and split at ASCII white space;
 a text with fewer words than a shingle is one shingle; null texts and texts
@@ -127,6 +128,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _rarest(members: DataFrame, percent: int) -> DataFrame:
+    """(key, at, rep, n, component): the rarest shingles of each set, as many as a similar set can't all lack.
+
+    Of n shingles, a similar set has at least ``percent`` hundredths, so with the
+    same order of rarity the two sets meet in the first n minus that number, plus one.
+    """
+    shingles = members.select("rep", "n", "component", F.explode("shingles").alias("key"))
+    counts = stored(shingles.groupBy("key").agg(F.count("*").alias("docs")), "shingle-counts")
+    ordered = F.array_sort(F.collect_list(F.struct("docs", "key")))
+    enough = F.col("n") - F.expr(f"(n * {percent} + 99) div 100") + 1
+    chosen = shingles.join(counts, "key").groupBy("rep", "n", "component").agg(ordered.alias("all"))
+    chosen = chosen.select("rep", "n", "component", F.posexplode(F.slice("all", 1, enough.cast("int"))).alias("at", "s"))
+    return chosen.where("s.docs > 1").select("s.key", "at", "rep", "n", "component")
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -164,8 +180,12 @@ def near_duplicates(
             break
         pairs = rows.join(centres, "key").where("component <> k")
         if turn == CENTRE_ROUNDS:
-            rows = stored(rows.join(centres, "key", "left_semi"), "open-buckets")
-            pairs = rows.join(rows.toDF("key", "a", "m", "k"), "key").where("component < k")
+            still_open = rows.join(centres, "key", "left_semi").select("rep", "n", "component").distinct()
+            rare = stored(_rarest(still_open.join(sets, "rep"), percent), "rare-shingles")
+            other = rare.toDF("key", "place", "a", "m", "k")
+            # From the first shingle they share, both sets must have enough left for the overlap of a link.
+            overlap = f"{100 + percent} * least(n - at, m - place) >= {percent} * (n + m)"
+            pairs = rare.join(other, "key").where(f"component < k and {overlap}")
         pairs = pairs.where(_may_link("n", "m", percent))
         found = stored(_confirmed(pairs.select("a", F.col("rep").alias("b")), sets, percent), "links")
         links = found if links is None else links.union(found)
