@@ -88,8 +88,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One row per passage of a document that other documents share.
 
     ``doc_id, start, stop`` give it in bytes; ``first_doc_id`` is the smallest id
-    that holds its first chunk and ``repeats`` whether that is another document,
-    so deleting the passages that repeat leaves one copy of each.
+    that holds part of it. ``repeats`` is true if smaller ids hold all of its
+    chunks, so deleting the passages that repeat leaves a copy of everything.
     """
     cut = chunks(docs, id_col, text_col)
     shared = cut.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
@@ -98,8 +98,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = Window.partitionBy("doc").orderBy("number", "start")
     runs = hits.withColumn("run", F.col("number") - F.dense_rank().over(order))
     passages = runs.groupBy("doc", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min_by("first", "number").alias("first_doc_id")
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first").alias("first_doc_id"), (F.max("first") < F.col("doc")).alias("repeats")
     )
     return passages.where(F.col("stop") - F.col("start") >= LEAST_BYTES).select(
-        F.col("doc").alias("doc_id"), "start", "stop", "first_doc_id", (F.col("first_doc_id") < F.col("doc")).alias("repeats")
+        F.col("doc").alias("doc_id"), "start", "stop", "first_doc_id", "repeats"
     )

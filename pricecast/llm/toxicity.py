@@ -6,17 +6,15 @@ described by the density of lexicon words, how often they stand near a word
 that addresses the reader, its capitals and punctuation, and how many words
 hide letters behind digits or signs. Gradient-boosted trees turn this into a
 margin and isotonic regression into a probability. Lexicon, trees and
-calibration learn from separate thirds of the labelled sample, so none of them
-sees the others' optimism.
+calibration learn from five, three and two tenths of the labelled sample, so
+none of them sees the others' optimism.
 
 Null and empty texts are scored like any other. Without labels of both kinds in
-each third nothing can be learnt and every score is 0.
+each share nothing can be learnt and every score is 0.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -34,7 +32,11 @@ TOXIC = 0.7
 #: Labelled documents to learn from at most, and lexicon terms kept of them.
 SAMPLE_ROWS = 20_000
 LEXICON_TERMS = 2_000
-STEM = 5
+#: Lengths of word beginnings that may be terms of their own, for languages that compound and inflect.
+#: More lengths find more toxic texts in small samples, but accuse clean ones too.
+STEMS = (5,)
+#: Distinct tokens whose weight a task remembers; after that it starts anew.
+MEMO_ENTRIES = 300_000
 NEAR = 4
 
 #: Words that address the reader, in English, German, French and Spanish.
@@ -43,22 +45,21 @@ SECOND_PERSON = frozenset(
 )
 #: Digits and signs that stand for letters.
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": None, "-": None, "_": None, ".": None})
-_TOKEN = re.compile(r"[^\s,;:?\"()|]+")
 _EDGES = ".,;:!?*&%$#|\"'()[]<>-"
-FEATURES = ("density", "hits", "distinct_hits", "near_reader", "obfuscated", "capitals", "odd_marks", "shouts", "words")
+FEATURES = ("density", "odds", "strongest", "hits", "distinct_hits", "near_reader", "obfuscated", "capitals", "odd_marks", "shouts", "words")
 
 
 def _terms(words: F.Column) -> F.Column:
     """Words and, marked by a hyphen, the beginnings of longer words."""
-    stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("-")))
-    return F.array_distinct(F.concat(words, stems))
+    stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("-"))) for n in STEMS]
+    return F.array_distinct(F.concat(words, *stems))
 
 
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Terms of toxic texts with their log odds, from rows of ``text`` and ``label``.
 
     A term counts once per text. It must occur in at least three toxic texts and
-    one in a hundred of them, and be twenty times as frequent there as elsewhere.
+    one in fifty of them, and be twenty times as frequent there as elsewhere.
     """
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     bad, fine = totals.get(1.0, 0), totals.get(0.0, 0)
@@ -67,28 +68,39 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
         F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("fine")
     )
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("fine") + 0.5) / (fine + 1))
-    strong = counted.where((F.col("bad") >= max(3, bad / 100)) & (odds > np.log(20.0)))
+    strong = counted.where((F.col("bad") >= max(3, bad / 50)) & (odds > np.log(20.0)))
     return {r["term"]: r["odds"] for r in strong.select("term", odds.alias("odds")).orderBy(F.desc("odds"), "term").limit(LEXICON_TERMS).collect()}
 
 
-def toxicity_features(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
+class Lexicon(dict):
+    """Weight of every token that was looked up, and whether it hides letters behind other signs."""
+
+    def __init__(self, terms: dict[str, float]):
+        super().__init__()
+        self.terms = terms
+
+    def __missing__(self, token: str) -> tuple[float, bool]:
+        word, terms, hidden = token.strip(_EDGES), self.terms, False
+        if not word.isalpha() and any(map(str.isalpha, word)):
+            word, hidden = word.translate(LOOKALIKES), True
+        weight = terms.get(word, 0.0) or max((terms.get(word[:n] + "-", 0.0) for n in STEMS if len(word) > n), default=0.0)
+        if len(self) > MEMO_ENTRIES:
+            self.clear()
+        self[token] = found = (weight, hidden and weight > 0)
+        return found
+
+
+def toxicity_features(text: str | None, lexicon: Lexicon) -> tuple[float, ...]:
     """The features of one text, in the order of ``FEATURES``."""
     text = text or ""
     tokens = text.lower().split()
-    hits, hidden = [], 0
-    for i, token in enumerate(tokens):
-        word = token.strip(_EDGES)
-        if not word.isalpha() and any(map(str.isalpha, word)):
-            plain = word.translate(LOOKALIKES)
-            hidden += plain in lexicon
-            word = plain
-        if word in lexicon or word[:STEM] + "-" in lexicon and len(word) > STEM:
-            hits.append((i, word))
-    near = sum(any(t.strip(_EDGES) in SECOND_PERSON for t in tokens[max(0, i - NEAR):i + NEAR + 1]) for i, _ in hits)
+    weighed = [(i, *found) for i, found in enumerate(map(lexicon.__getitem__, tokens)) if found[0]]
+    odds = [w for _, w, _ in weighed]
+    near = sum(any(t.strip(_EDGES) in SECOND_PERSON for t in tokens[max(0, i - NEAR):i + NEAR + 1]) for i, _, _ in weighed)
     rates, n = character_rates(text), max(1, len(tokens))
     return (
-        len(hits) / n, float(len(hits)), float(len({w for _, w in hits})), near / n, hidden / n,
-        rates["capitals"], rates["odd_marks"], rates["shouts"], float(np.log1p(len(tokens))),
+        sum(odds) / n, sum(odds), max(odds, default=0.0), float(len(odds)), float(len({tokens[i] for i, _, _ in weighed})), near / n,
+        sum(hidden for _, _, hidden in weighed) / n, rates["capitals"], rates["odd_marks"], rates["shouts"], float(np.log1p(len(tokens))),
     )
 
 
@@ -96,8 +108,9 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], id_col: str, text_
     """(id, one column per feature) for every row."""
 
     def measure(batches):
+        known = Lexicon(lexicon)
         for batch in batches:
-            values = np.array([toxicity_features(t.as_py(), lexicon) for t in batch.column(1)], dtype=float).reshape(-1, len(FEATURES))
+            values = np.array([toxicity_features(t.as_py(), known) for t in batch.column(1)], dtype=float).reshape(-1, len(FEATURES))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values.T.copy())], names=[id_col, *FEATURES])
 
     columns = ", ".join(f"{f} double" for f in FEATURES)
@@ -113,23 +126,24 @@ def score_toxicity(
     them is never learnt from.
     """
     test = held_out(id_col, test_parts, test_part)
-    third = F.pmod(F.xxhash64(id_col, F.lit("third")), F.lit(3))
-    known = stored(training_labels(labels, "toxic", test, SAMPLE_ROWS, id_col).withColumn("third", third), "toxicity-labels")
-    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(known.where("third = 0")), id_col)
+    tenth = F.pmod(F.xxhash64(id_col, F.lit("share")), F.lit(10))
+    share = F.when(tenth < 5, "lexicon").when(tenth < 8, "trees").otherwise("calibration")
+    known = stored(training_labels(labels, "toxic", test, SAMPLE_ROWS, id_col).withColumn("share", share), "toxicity-labels")
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(known.where("share = 'lexicon'")), id_col)
     measured = stored(with_features(docs, learn_lexicon(stored(texts.select("text", "label"), "toxicity-texts")), id_col, text_col), "toxicity-features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # A bounded sample: few partitions keep the many small steps of the fit short.
     sample = vectors.transform(stored(measured.join(F.broadcast(known), id_col).coalesce(4), "toxicity-sample"))
-    kinds = {(r["third"], r["label"]) for r in sample.select("third", "label").distinct().collect()}
+    kinds = {(r["share"], r["label"]) for r in sample.select("share", "label").distinct().collect()}
     result = measured.select(id_col, test.alias("held_out"), F.lit(0.0).alias("score"))
-    if {(1, 0.0), (1, 1.0), (2, 0.0), (2, 1.0)} <= kinds:
-        trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=11).fit(sample.where("third = 1"))
+    if {(part, label) for part in ("trees", "calibration") for label in (0.0, 1.0)} <= kinds:
+        trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=11).fit(sample.where("share = 'trees'"))
 
         def chance(df: DataFrame) -> DataFrame:
             return trees.transform(df).withColumn("chance", vector_to_array("probability")[1])
 
         calibrated = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(
-            chance(sample.where("third = 2")).select("chance", "label")
+            chance(sample.where("share = 'calibration'")).select("chance", "label")
         )
         scored = calibrated.transform(chance(vectors.transform(measured)).select(id_col, "chance"))
         result = scored.select(id_col, test.alias("held_out"), F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"))
