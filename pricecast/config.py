@@ -40,7 +40,7 @@ class FeatureConfig:
         """Column the rolling statistics read: the combined price at the smallest lag."""
         if self.rolling_source:
             return self.rolling_source
-        return f"{level_column(PRICE, COMBINED)}_lag_{min(self.lags)}"
+        return f"{level_column(PRICE, COMBINED)}_lag_{min(self.lags, default=self.horizon)}"
 
 
 DEFAULT_CONFIG = FeatureConfig()
@@ -51,7 +51,7 @@ def config_from_row(row) -> FeatureConfig:
     get = row.asDict() if hasattr(row, "asDict") else dict(row)
     lags = tuple(get.get("lags") or ())
     return FeatureConfig(
-        lags=lags or (4,),
+        lags=lags,
         aux_regions=tuple(get.get("aux_regions") or ()),
         aux_features=tuple(get.get("aux_features") or ()),
         aux_lags=tuple(get.get("aux_lags") or ()),

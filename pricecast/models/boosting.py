@@ -143,11 +143,7 @@ class BoostedTrees:
         t = np.asarray(tree["t"])
         lft, rgt = np.asarray(tree["l"]), np.asarray(tree["r"])
         d = np.asarray(tree["d"])
-        for _ in range(64):
-            inner = f[node] >= 0
-            if not inner.any():
-                break
-            i = np.nonzero(inner)[0]
+        while (i := np.nonzero(f[node] >= 0)[0]).size:
             xv = X[i, f[node[i]]]
             go_left = np.where(np.isnan(xv), d[node[i]], xv < t[node[i]])
             node[i] = np.where(go_left, lft[node[i]], rgt[node[i]])

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.functions.calendar import calendar_columns, calendar_sql, weeks_between
 from pricecast.functions.calendar import calendar_names as calendar_mode_names
-from pricecast.operators.joins import by_region, lookup_join
+from pricecast.operators.joins import by_region
 from pricecast.operators.stage1 import quoted, stage1
 from pricecast.schema import COMBINED, DATE, LEVELS, MEASURES, REGION, TARGET, TYPE, level_column
 
@@ -132,13 +132,11 @@ def aux_lender(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> Data
 def attach_aux(frame: DataFrame, lender: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Left-join lent columns on (Date, Type); a lender's own rows get null.
 
-    The lender table has one row per (Date, Type) and is broadcast after a
-    count. Were it too large, every region shares those few keys, so the
-    shuffled join salts them (by region) instead of funnelling all rows of a
-    week into one task.
+    The lender table has one row per week and type level, so the calendar
+    bounds it whatever the number of regions, and it is always broadcast.
     """
     specs = aux_specs(config)
-    joined = lookup_join(frame, lender, [DATE, TYPE], "left", salt_by=(REGION,))
+    joined = frame.join(F.broadcast(lender), [DATE, TYPE], "left")
     return joined.withColumns(
         {name: F.when(F.col(REGION) != F.lit(a), F.col(quoted(name))) for name, a, _, _ in specs}
     )

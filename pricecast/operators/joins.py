@@ -1,14 +1,8 @@
-"""Join helpers that keep a broadcast behind a measured size and split hot keys."""
+"""Partition counts for work that is grouped by region."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a helper broadcasts after counting it. Beyond
-# it a join is shuffled, with hot keys salted.
-DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_SALT_BUCKETS = 32
 
 
 def task_slots(spark) -> int:
@@ -34,53 +28,3 @@ def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
     fitting stages, which cost far more than their bytes suggest.
     """
     return df.repartition(task_slots(df.sparkSession), key)
-
-
-def lookup_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    keys: str | list[str],
-    how: str = "left",
-    salt_by: tuple[str, ...] = (),
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Join many facts to a dimension with at most one row per key.
-
-    A small dimension (counted) is broadcast. A large one is shuffled on
-    (keys, salt): a key holding more fact rows than one task's fair share
-    (total rows / task slots) is hot; its facts spread over ``salt_buckets``
-    salts taken from a hash of ``salt_by`` (deterministic, so a retried task
-    sees the same salts), and only its dimension rows are copied once per
-    salt. The hot list is bounded by the number of task slots.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    n_dim = dim.limit(max_broadcast_rows + 1).count()
-    if n_dim <= max_broadcast_rows:
-        return facts.join(F.broadcast(dim), keys, how)
-    slots = task_slots(facts.sparkSession)
-    total = facts.count()
-    threshold = max(1, total // slots)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    hot = (
-        facts.where(present)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > threshold)
-        .select(F.struct(*keys).alias("_key"))
-        .limit(slots)
-        .collect()
-    )
-    if not hot:
-        return facts.join(dim, keys, how)
-    hot_keys = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, r["_key"])]) for r in hot])
-    is_hot = F.coalesce(F.array_contains(hot_keys, F.struct(*keys)), F.lit(False))
-    salt_src = [F.col(c) for c in (salt_by or facts.columns)]
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets))).otherwise(F.lit(0))
-    )
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.withColumn("_salt", F.explode(salts))
-    return salted_facts.join(salted_dim, [*keys, "_salt"], how).drop("_salt")

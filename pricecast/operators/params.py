@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.json_text import unmarked, with_marked_numbers
 from pricecast.functions.parsing import number_kind
 from pricecast.schema import REGION
 
@@ -33,7 +34,7 @@ INTEGER_PARAMS = {"max_depth": 0, "n_estimators": 1}  # name -> smallest allowed
 
 def latest_param_entries(entries: DataFrame) -> DataFrame:
     """(region, entry_id, key, value_text) of each region's latest JSON-object entry."""
-    parsed = entries.select("entry_id", "region", F.from_json("params", "map<string,string>").alias("m"))
+    parsed = entries.select("entry_id", "region", F.from_json(with_marked_numbers(F.col("params")), "map<string,string>").alias("m"))
     won = (
         parsed.where(F.col("m").isNotNull())
         .groupBy("region")
@@ -41,7 +42,7 @@ def latest_param_entries(entries: DataFrame) -> DataFrame:
     )
     return won.select(
         "region", F.col("w.entry_id").alias("entry_id"), F.explode("w.m").alias("key", "value_text")
-    )
+    ).withColumn("value_text", unmarked(F.col("value_text")))
 
 
 def typed_params(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.functions.json_text import is_strict_array, unmarked, with_marked_numbers
 from pricecast.functions.parsing import lenient_double
-from pricecast.operators.joins import lookup_join
 from pricecast.schema import REGION
 
 RECORDS_SCHEMA = "array<map<string,variant>>"
@@ -26,7 +26,9 @@ MALFORMED_BODY = "malformed_body"
 INVALID_RECORD = "invalid_record"
 
 INT32 = (-(2**31), 2**31 - 1)
-INT64_LOW, INT64_HIGH_EXCLUSIVE = -(2.0**63), 2.0**63
+INT64 = (-(2**63), 2**63 - 1)
+# Wide enough for every 64-bit integer, with room for the digits after the point.
+EXACT = "decimal(38,18)"
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -41,7 +43,8 @@ def unique_requests(requests: DataFrame) -> DataFrame:
 
 def parse_records(body: Column) -> Column:
     """The body as an array of records, null unless it is a JSON array of objects."""
-    return F.from_json(body, RECORDS_SCHEMA)
+    records = F.from_json(body, RECORDS_SCHEMA)
+    return F.when(is_strict_array(body) & ~F.exists(records, lambda r: r.isNull()), records)
 
 
 def _kind(v: Column) -> Column:
@@ -81,8 +84,12 @@ def _with_number(cell: Column) -> Column:
     num = F.when(_is_numeric(kind), F.try_variant_get(cell["v"], "$", "double")).when(
         kind == "STRING", lenient_double(F.try_variant_get(cell["v"], "$", "string"))
     )
+    # Doubles can't tell large neighbouring integers apart; a decimal can.
+    exact = F.when(_is_numeric(kind), F.try_variant_get(cell["v"], "$", EXACT)).when(
+        kind == "STRING", F.trim(F.try_variant_get(cell["v"], "$", "string")).try_cast(EXACT)
+    )
     flag = F.when(F.try_variant_get(cell["v"], "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0))
-    return cell.withField("num", num).withField("flag", F.when(kind == "BOOLEAN", flag))
+    return cell.withField("num", num).withField("exact", exact).withField("flag", F.when(kind == "BOOLEAN", flag))
 
 
 def problem_of(cell: Column) -> Column:
@@ -92,10 +99,11 @@ def problem_of(cell: Column) -> Column:
     32- or 64-bit range; float and double take a number or numeric text;
     boolean takes only true or false; other types take any present value.
     """
-    t, num = cell["type"], cell["num"]
-    whole = (num % F.lit(1.0)) == 0
-    in_int = (num >= F.lit(float(INT32[0]))) & (num <= F.lit(float(INT32[1])))
-    in_long = (num >= F.lit(INT64_LOW)) & (num < F.lit(INT64_HIGH_EXCLUSIVE))
+    t, num, exact = cell["type"], cell["num"], cell["exact"]
+    # Numbers without an exact form are beyond 20 digits, or too small to be whole.
+    whole = F.coalesce(exact == F.floor(exact), (num % F.lit(1.0)) == 0)
+    in_int = F.coalesce(exact.between(*[F.lit(str(n)).cast(EXACT) for n in INT32]), F.lit(False))
+    in_long = F.coalesce(exact.between(*[F.lit(str(n)).cast(EXACT) for n in INT64]), F.lit(False))
     integral = (
         F.when(num.isNull(), F.lit("not_a_number"))
         .when(~whole, F.lit("not_whole"))
@@ -154,8 +162,8 @@ def predict_record(record: Column, intercept: Column, typed_coefs: Column) -> Co
 def with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Unique requests with their region's serving model (null when none).
 
-    The model table has one row per served region; a small one is broadcast,
-    a large one is joined with hot regions salted by request id.
+    The model table has one row per served region. Spark broadcasts it or
+    shuffles both sides by their bytes, and splits the requests of hot regions.
     """
     m = models.select(
         F.col(REGION).alias("region"),
@@ -165,7 +173,7 @@ def with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
         "intercept",
         typed_coefficients(F.col("signature"), F.col("coefficients")).alias("coefficients"),
     )
-    return lookup_join(unique_requests(requests), m, "region", "left", salt_by=("request_id",))
+    return unique_requests(requests).join(m, "region", "left")
 
 
 def checked_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -246,7 +254,7 @@ def request_records(requests: DataFrame) -> DataFrame:
     The record text keeps the element's keys in their original order.
     """
     uniq = unique_requests(requests)
-    texts = F.from_json(F.col("body"), "array<string>")
+    texts = F.transform(F.from_json(with_marked_numbers(F.col("body")), "array<string>"), unmarked)
     ok = parse_records(F.col("body")).isNotNull()
     return uniq.where(ok).select("request_id", "region", F.posexplode(texts).alias("pos", "record_json")).select(
         "request_id", F.col("pos").cast("int").alias("pos"), "region", "record_json"
@@ -260,7 +268,7 @@ def record_fields(records: DataFrame) -> DataFrame:
     other value in its JSON spelling, null for JSON null); the number from a
     variant parse, which keeps the JSON kind of the value.
     """
-    as_text = F.from_json(F.col("record_json"), "map<string,string>")
+    as_text = F.transform_values(F.from_json(with_marked_numbers(F.col("record_json")), "map<string,string>"), lambda _, t: unmarked(t))
     as_variant = F.from_json(F.col("record_json"), RECORD_SCHEMA)
     both = F.map_zip_with(
         as_text, as_variant, lambda _, t, v: F.struct(t.alias("text"), variant_value(v).alias("number"))

@@ -61,13 +61,23 @@ def read_parameter_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, spread_by: str | None = None) -> None:
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern from which a table can be read as a stream, be it one file or a folder of parts."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (str(path), None) if files.getFileStatus(path).isDirectory() else (data_dir, f"{name}.parquet")
+
+
+def overwrite_partitions(
+    df: DataFrame, path: str, *partition_cols: str, spread_by: str | None = None, few_partitions: bool = False
+) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay.
 
     Rows are first clustered by the partition columns, so each partition
     folder is written by a few tasks instead of every task writing a small
     file into every folder. ``spread_by`` (a column) splits one folder over
-    more tasks as the cluster grows: one extra writer per 64 task slots.
+    more tasks as the cluster grows: one extra writer per 64 task slots, or all
+    slots if ``few_partitions`` says that the frame fills one or two folders.
     """
     from pyspark.sql import functions as F
 
@@ -77,7 +87,7 @@ def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, spread_
         slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         keys = [F.col(c) for c in partition_cols]
         if spread_by:
-            keys.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(max(1, slots // 64))))
+            keys.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(slots if few_partitions else max(1, slots // 64))))
         # An explicit count keeps one writer per slot even when the rows are few.
         writer_df = df.repartition(slots, *keys)
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

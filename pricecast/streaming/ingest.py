@@ -77,14 +77,15 @@ def merge_report_batch(batch: DataFrame, batch_id: int, root: str) -> None:
             "loaded_at",
             "batch_id",
         )
-        overwrite_partitions(bad, f"{root}/{QUARANTINE}", "batch_id")
+        overwrite_partitions(bad, f"{root}/{QUARANTINE}", "batch_id", spread_by="report_id", few_partitions=True)
         good = candidate_rows(tagged.where(F.col("reason").isNull())).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
         overwrite_partitions(good.select(*[f.name for f in LOG_SCHEMA.fields]), f"{root}/{LOG}", DATE, "batch_id", spread_by=REGION)
-        touched = good.select(DATE).distinct()
+        # As literals, so that the log's other weeks aren't read; the calendar bounds them.
+        touched = [r[0] for r in good.select(DATE).distinct().collect()]
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{LOG}")
-        weeks = log.join(F.broadcast(touched), DATE, "left_semi")
+        weeks = log.where(F.col(DATE).isin(touched))
         panel = resolve_candidates(weeks).select(*[f.name for f in PANEL_TABLE_SCHEMA.fields])
         overwrite_partitions(panel, f"{root}/{PANEL}", DATE, spread_by=REGION)
     finally:

@@ -63,3 +63,25 @@ def test_boosted_fit_per_region_keeps_null_feature_rows(spark):
     assert all(math.isfinite(v) for r in res.values() for v in r.test_pred)
     model = BoostedTrees.from_json(res["A"].model)
     assert np.all(np.isfinite(model.predict(np.array([[np.nan], [1.5]]))))
+
+
+def test_trees_of_any_depth_reach_a_leaf():
+    import numpy as np
+
+    from pricecast.models.boosting import BoostedTrees
+
+    depth = 100  # a chain of inner nodes, each sending large values on to the next
+    inner = list(range(depth))
+    tree = {"f": [0] * depth + [-1] * (depth + 1), "t": [float(i) for i in inner], "l": [depth + i for i in inner], "r": [i + 1 for i in inner[:-1]] + [2 * depth], "d": [True] * depth, "v": [0.0] * depth + [float(i) for i in range(depth + 1)]}
+    tree["t"] += [0.0] * (depth + 1)
+    for key in ("l", "r", "d"):
+        tree[key] += [0] * (depth + 1)
+    model = BoostedTrees()
+    model.base_score, model.trees = 0.0, [tree]
+    assert model.predict(np.array([[-1.0], [70.5], [1000.0]])).tolist() == [0.0, 71.0, 100.0]
+
+
+def test_empty_lag_list_stays_empty():
+    from pricecast.config import config_from_row
+
+    assert config_from_row({"lags": [], "calendar": "basic"}).lags == ()

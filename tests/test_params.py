@@ -54,3 +54,10 @@ def test_parameter_json_file(spark, scratch):
     assert sorted((r.entry_id, r.region) for r in entries.collect()) == [(0, "A"), (1, "B")]
     got = {(r.region, r.key): r.value_text for r in params.latest_param_entries(entries).collect()}
     assert got == {("A", "max_depth"): "4", ("A", "gamma"): "0.2", ("B", "n_estimators"): "50"}
+
+
+def test_values_keep_their_spelling(spark):
+    from pricecast.operators.params import latest_param_entries
+
+    entries = spark.createDataFrame([(1, "R", '{"gamma": 1.50, "name": "a 1.50", "n": "07"}')], "entry_id long, region string, params string")
+    assert {r.key: r.value_text for r in latest_param_entries(entries).collect()} == {"gamma": "1.50", "name": "a 1.50", "n": "07"}

@@ -93,3 +93,25 @@ def test_record_rows_and_fields(spark):
     fields = {r.field: (r.value_text, r.value_double) for r in requests.record_fields(requests.request_records(df)).collect() if r.pos == 0}
     assert fields["a"] == ("x", None) and fields["b"] == ("1", 1.0) and fields["d"] == ("true", 1.0)
     assert fields["e"] == (None, None) and fields["f"] == ("1.5", 1.5) and fields["c"][1] == 2021.0
+
+
+def test_numbers_keep_their_spelling(spark):
+    body = '[{"a": 10886432.15, "b":1.50, "c":"x 1.50, \\"2.0\\": 3", "d":[1.0,-2e5], "e":1E+2}]'
+    records = requests.request_records(reqs(spark, [(1, "R", body)]))
+    assert records.first().record_json == '{"a":10886432.15,"b":1.50,"c":"x 1.50, \\"2.0\\": 3","d":[1.0,-2e5],"e":1E+2}'
+    texts = {r.field: r.value_text for r in requests.record_fields(records).collect()}
+    assert texts == {"a": "10886432.15", "b": "1.50", "c": 'x 1.50, "2.0": 3', "d": "[1.0,-2e5]", "e": "1E+2"}
+
+
+def test_bodies_that_only_lenient_readers_accept(spark):
+    bodies = ['[{"x":1}] xyz', '[{"x":NaN}]', "[null]", '[{"x":1}] []', '[{"x":-Infinity}]', ' [{"x":1, "Year": 2}]\n', '[{"x":"NaN] x","Year":1e0}]']
+    summary = requests.validation_summary(requests.checked_requests(reqs(spark, [(i, "R", b) for i, b in enumerate(bodies)]), models(spark)))
+    assert [r.reason for r in summary.orderBy("request_id").collect()] == ["malformed_body"] * 5 + [None, "invalid_record"]
+
+
+def test_large_integers_are_exact(spark):
+    values = ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "9007199254740993.5", '"9223372036854775807"', "1e3", "1e30"]
+    rows = [(i, "B", f'[{{"flag": true, "n": {v}}}]') for i, v in enumerate(values)]
+    checked = requests.checked_requests(reqs(spark, rows), models(spark))
+    found = {r.request_id: r.problem for r in requests.rejected_details(checked).collect()}
+    assert found == {2: "out_of_range", 3: "not_whole", 6: "out_of_range"}

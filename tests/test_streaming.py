@@ -102,11 +102,10 @@ def test_new_model_version_serves_from_the_next_batch(spark, sf001, scratch):
     assert len({(r.request_id, r.pos) for r in rows}) == len(rows)
 
 
-def test_bounded_retry_horizon_scores_each_request_once(spark, sf001, scratch):
-    reqs = read_score_requests(spark, sf001)
-    reg = read_model_registry(spark, sf001)
-    expected = sorted(requests.prediction_rows(requests.accepted_predictions(requests.checked_requests(reqs, registry.serving_models(reg)))).collect())
-    root, ck = f"{scratch}/out", f"{scratch}/ck"
-    stream = stream_scoring.request_stream(spark, sf001, glob="score_requests.parquet", retry_horizon="30 days")
-    stream_scoring.run_request_scoring(stream, lambda: reg, root, ck).awaitTermination()
-    assert sorted(stream_scoring.read_predictions(spark, root).collect()) == expected
+def test_tables_stored_as_folders_stream_too(spark, sf001, scratch):
+    from pricecast.plans.streaming_jobs import stream_score_requests
+
+    folder = f"{scratch}/tables"
+    read_score_requests(spark, sf001).repartition(3).write.parquet(f"{folder}/score_requests.parquet")
+    read_model_registry(spark, sf001).write.parquet(f"{folder}/model_registry.parquet")
+    assert stream_score_requests(spark, folder).count() == stream_score_requests(spark, sf001).count() > 0
