@@ -61,15 +61,20 @@ def features_for_region(region: str, feature_cols: list[str], excluded: dict[str
     return [c for c in feature_cols if excluded.get(c) != region]
 
 
+HOLDOUT, REFIT = "holdout", "refit"
+
+
 def fit_evaluate_refit(
     feature_cols: list[str],
     excluded: dict[str, str],
     make_model: Callable[[dict, int], object] = make_boosted_trees,
+    fits: tuple[str, ...] = (HOLDOUT, REFIT),
 ) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The per-region function: fit on train rows, predict test rows, refit on all.
 
     Rows with a missing target are left out of every fit; rows with missing
     features stay in. The frame carries ``split`` and the parameter columns.
+    ``fits`` names the models to fit; the results of the other stay null.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -85,12 +90,12 @@ def fit_evaluate_refit(
         train = has_y & ~is_test
         test_pred = np.full(int(is_test.sum()), np.nan)
         base_fit = None
-        if train.any():
+        if HOLDOUT in fits and train.any():
             m = make_model(params, seed).fit(X[train], y[train])
             test_pred = np.asarray(m.predict(X[is_test]), dtype=float)
             base_fit = m.to_json() if hasattr(m, "to_json") else None
         model_text, in_sample = None, None
-        if has_y.any():
+        if REFIT in fits and has_y.any():
             full = make_model(params, seed).fit(X[has_y], y[has_y])
             model_text = full.to_json() if hasattr(full, "to_json") else None
             in_sample = float(np.mean((np.asarray(full.predict(X[has_y])) - y[has_y]) ** 2))
@@ -133,14 +138,21 @@ def fit_regions(
     feature_cols: list[str],
     excluded: dict[str, str],
     make_model: Callable[[dict, int], object] = make_boosted_trees,
+    fits: tuple[str, ...] = (HOLDOUT, REFIT),
+    by_region: bool = False,
 ) -> DataFrame:
-    """One fit result row per region of ``rows`` (keys, split, target, features, params)."""
+    """One fit result row per region of ``rows`` (keys, split, target, features, params).
+
+    ``by_region`` says that the rows are partitioned on Region already, as
+    the feature windows leave them, so that no second exchange is needed.
+    """
     param_cols = [c for c in PARAM_ORDER if c in rows.columns]
     slim = rows.select(
         DATE, REGION, TYPE, "split", TARGET, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols], *param_cols
     )
-    return spread_groups(slim, REGION).groupBy(REGION).applyInPandas(
-        fit_evaluate_refit(feature_cols, excluded, make_model), FIT_RESULT_SCHEMA
+    placed = slim if by_region else spread_groups(slim, REGION)
+    return placed.groupBy(REGION).applyInPandas(
+        fit_evaluate_refit(feature_cols, excluded, make_model, fits), FIT_RESULT_SCHEMA
     )
 
 
@@ -233,3 +245,58 @@ def score_with_trees(features: DataFrame, models: DataFrame, feature_cols: list[
         .cogroup(model_side.groupBy(REGION))
         .applyInPandas(score, SCORE_SCHEMA)
     )
+
+
+RESPONSE_SCHEMA = "request_id long, pos int, region string, model_name string, model_version int, prediction double"
+# Requests of one region that share a copy of its model's trees; a busy region gets more copies.
+REQUESTS_PER_COPY = 20_000
+
+
+def score_records_with_trees(records: DataFrame, models: DataFrame, loads: DataFrame) -> DataFrame:
+    """Predictions of request records by stored tree models.
+
+    ``records`` has the columns of the result, with ``values`` (the record's
+    signature fields in order) in place of the prediction; ``models`` has
+    model_name, version and payload; ``loads`` has the number of requests
+    per region. Each model travels ahead of its records in the sort order,
+    so a task decodes it once and then streams any number of records. The
+    records of a busy region are spread over several copies of its model.
+    """
+    copies = F.greatest(F.ceil(F.col("load") / REQUESTS_PER_COPY), F.lit(1)).alias("copies")
+    placed = records.join(loads.select("region", copies), "region", "left").withColumn(
+        "copy", F.pmod(F.xxhash64("request_id", "pos"), F.coalesce("copies", F.lit(1)))
+    )
+    key = ["model_name", "model_version", "copy"]
+    columns = ["request_id", "pos", "region", *key, "values", "payload"]
+    sent = models.join(loads.select(F.col("region").alias(REGION), copies), REGION, "left").select(
+        F.lit(None).cast("long").alias("request_id"),
+        F.lit(None).cast("int").alias("pos"),
+        F.col(REGION).alias("region"),
+        "model_name",
+        F.col("version").cast("int").alias("model_version"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("copies", F.lit(1)) - 1)).alias("copy"),
+        F.lit(None).cast("array<double>").alias("values"),
+        "payload",
+    )
+    both = sent.unionByName(placed.withColumn("payload", F.lit(None).cast("string")).select(*columns))
+    ordered = both.repartition(group_partitions(records.sparkSession), *key).sortWithinPartitions(
+        *key, F.col("request_id").isNotNull()
+    )
+
+    def score(batches):
+        current, trees = None, None
+        for batch in batches:
+            for found, part in batch.groupby(key, sort=False):
+                payloads = part["payload"].dropna()
+                if len(payloads):
+                    current, trees = found, BoostedTrees.from_json(payloads.iloc[0])
+                rows = part[part["request_id"].notna()]
+                if rows.empty:
+                    continue
+                if found != current:
+                    raise ValueError(f"no saved trees for model {found[0]} version {found[1]}")
+                scored = rows[["request_id", "pos", "region", "model_name", "model_version"]].copy()
+                scored["prediction"] = trees.predict(np.stack(rows["values"].to_numpy()).astype(float))
+                yield scored.astype({"request_id": "int64", "pos": "int32"})
+
+    return ordered.mapInPandas(score, RESPONSE_SCHEMA)

@@ -185,13 +185,18 @@ def build_features(
     carry: tuple[str, ...] = (),
     levels=LEVELS,
     with_origin: bool = False,
+    lending: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The feature table: keys, target and features, one row per panel row.
 
     ``carry`` names extra panel columns passed through unchanged. Warm-up
     rows keep null features; no row is dropped and no value filled.
+    ``lending`` is the panel that auxiliary regions lend from, where ``panel``
+    holds only some regions. ``partitions`` sets the number of region
+    partitions for a job that goes on to fit models on them.
     """
-    stage = stage1(by_region(panel), carry)
+    stage = stage1(by_region(panel, partitions=partitions), carry)
     kept = [DATE, REGION, TYPE, quoted(TARGET), *[quoted(c) for c in carry]]
     lagged = stage.selectExpr(*kept, *[f"{lag_sql(src, k)} AS {quoted(name)}" for name, src, k in lag_specs(config)])
     extra = {}
@@ -204,7 +209,7 @@ def build_features(
     if config.trend_index:
         enriched = enriched.selectExpr("*", f"CAST(floor(datediff({DATE}, origin_date) / 7) AS BIGINT) AS TimeIndex")
     if aux_specs(config):
-        lenders = panel.where(F.col(REGION).isin(*config.aux_regions))
+        lenders = (panel if lending is None else lending).where(F.col(REGION).isin(*config.aux_regions))
         enriched = attach_aux(enriched, aux_lender(stage1(lenders.repartition(REGION)), config), config)
     keep_origin = ["origin_date"] if with_origin else []
     names = [quoted(n) for n in feature_names(config, levels)]

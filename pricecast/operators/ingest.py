@@ -175,6 +175,40 @@ def revisions(reports: DataFrame) -> DataFrame:
     )
 
 
+def revisions_since(reports: DataFrame, since: DataFrame) -> DataFrame:
+    """Per region, how its clean panel changed after the ``registered_at`` that ``since`` gives it.
+
+    Both states of a key come from one aggregate. A key that is present only
+    now is late when the region already had a row of its week or a later one.
+    """
+    rows = candidate_rows(good_reports(reports)).join(since, REGION)
+    version = F.struct("loaded_at", "report_id", *[nan_to_null(F.col(f"`{m}`")).alias(m) for m in MEASURES])
+    order = F.struct("loaded_at", "report_id")
+    by_then = F.col("loaded_at") <= F.col("registered_at")
+    keys = rows.groupBy(*PANEL_KEYS).agg(
+        F.max_by(version, order).alias("now"), F.max_by(F.when(by_then, version), F.when(by_then, order)).alias("old")
+    )
+    known = F.col("old").isNotNull()
+    same = F.lit(True)
+    for m in MEASURES:
+        same = same & F.col("now")[m].eqNullSafe(F.col("old")[m])
+    last_week = F.max(F.when(known, F.col(DATE))).over(Window.partitionBy(REGION))
+    kind = (
+        F.when(known & same, F.lit("same"))
+        .when(known, F.lit("corrected"))
+        .when(F.col(DATE) <= last_week, F.lit("late"))
+        .otherwise(F.lit("new"))
+    )
+    count = lambda name: F.count(F.when(F.col("kind") == name, F.lit(1))).alias(f"{name}_rows")
+    return keys.withColumn("kind", kind).groupBy(REGION).agg(
+        F.count("old").alias("rows_then"),
+        count("corrected"),
+        count("late"),
+        count("new"),
+        F.max(F.when(F.col("kind") != "same", F.col("now.loaded_at"))).alias("last_change"),
+    )
+
+
 def panel_gaps(panel: DataFrame) -> DataFrame:
     """Span of each (Region, Type) series and its missing weeks on the 7-day grid."""
     series = Window.partitionBy(REGION, TYPE)

@@ -19,7 +19,7 @@ def group_partitions(spark) -> int:
     return PARTITIONS_PER_SLOT * task_slots(spark)
 
 
-def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
+def by_region(df: DataFrame, key: str = "Region", partitions: int | None = None) -> DataFrame:
     """Hash-partition on the region into a fixed number of partitions.
 
     Every feature window, per-region join and per-region fit is keyed by
@@ -27,4 +27,4 @@ def by_region(df: DataFrame, key: str = "Region") -> DataFrame:
     explicit so adaptive execution keeps the parallelism of the window and
     fitting stages, which cost far more than their bytes suggest.
     """
-    return df.repartition(task_slots(df.sparkSession), key)
+    return df.repartition(partitions or task_slots(df.sparkSession), key)

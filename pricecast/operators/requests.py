@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricecast.functions.json_text import is_strict_array, unmarked, with_marked_numbers
 from pricecast.functions.parsing import lenient_double
@@ -159,6 +160,14 @@ def predict_record(record: Column, intercept: Column, typed_coefs: Column) -> Co
     return F.aggregate(valued, intercept, lambda acc, x: acc + x)
 
 
+def record_values(record: Column, signature: Column) -> Column:
+    """The record's signature fields as numbers, in signature order."""
+    cells = F.transform(
+        signature, lambda s: _decoded(F.try_element_at(record, s["name"])).withField("type", F.lower(s["type"]))
+    )
+    return F.transform(F.transform(cells, _with_number), lambda c: F.when(c["type"] == "boolean", c["flag"]).otherwise(c["num"]))
+
+
 def with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
     """Unique requests with their region's serving model (null when none).
 
@@ -218,8 +227,12 @@ def rejected_details(checked: DataFrame) -> DataFrame:
 
 
 def accepted_predictions(checked: DataFrame) -> DataFrame:
-    """Accepted requests with their predictions in record order."""
-    acc = checked.where(F.col("status") == "accepted")
+    """Accepted requests of linear models with their predictions in record order.
+
+    Requests without records need no model, so their empty answers are here too.
+    """
+    linear = F.col("coefficients").isNotNull() | (F.size("records_parsed") == 0)
+    acc = checked.where((F.col("status") == "accepted") & linear)
     preds = F.transform(
         "records_parsed",
         lambda r: predict_record(r, F.col("intercept"), F.col("coefficients")),
@@ -227,6 +240,64 @@ def accepted_predictions(checked: DataFrame) -> DataFrame:
     return acc.select("request_id", "region", "model_name", "model_version", preds.alias("prediction"))
 
 
+def accepted_tree_records(checked: DataFrame) -> DataFrame:
+    """One row per record of accepted requests whose model isn't linear, with its field values."""
+    acc = checked.where((F.col("status") == "accepted") & F.col("coefficients").isNull())
+    values = F.transform("records_parsed", lambda r: record_values(r, F.col("signature")))
+    model = ["region", "model_name", F.col("model_version").cast("int").alias("model_version")]
+    return acc.select("request_id", *model, F.posexplode(values).alias("pos", "values"))
+
+
+def gathered_responses(rows: DataFrame) -> DataFrame:
+    """Predictions by record put together to one row per request, in record order."""
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "prediction")))
+    return rows.groupBy("request_id", "region", "model_name", "model_version").agg(
+        F.transform(ordered, lambda p: p["prediction"]).alias("prediction")
+    )
+
+
+def request_latency_summary(requests: DataFrame) -> DataFrame:
+    """Requests, retries and delays from sending to first arrival, per region and UTC day.
+
+    Copies of a delivery collapse first. Equal delays of a group are counted
+    before they are ranked, so the 95th percentile is exact and a busy region
+    sorts its distinct delays only.
+    """
+    deliveries = requests.groupBy("request_id", "received_at").agg(
+        F.any_value("region").alias("region"), F.any_value("sent_at").alias("sent_at")
+    )
+    arrivals = deliveries.groupBy("request_id").agg(
+        F.min(F.struct("received_at", "region", "sent_at")).alias("a"), (F.count(F.lit(1)) - 1).alias("retries")
+    )
+    micros = F.unix_micros("a.received_at")
+    group = ["region", "day"]
+    delays = (
+        arrivals.select(
+            F.col("a.region").alias("region"),
+            F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).alias("day"),
+            (micros - F.unix_micros("a.sent_at")).alias("delay"),
+            "retries",
+        )
+        .groupBy(*group, "delay")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("retries").alias("retries"))
+    )
+    timed = F.when(F.col("delay").isNotNull(), F.col("n"))
+    whole = Window.partitionBy(*group)
+    ranked = delays.withColumns(
+        {"timed": timed, "up_to": F.sum(timed).over(whole.orderBy(F.col("delay").asc_nulls_last())), "all": F.sum(timed).over(whole)}
+    )
+    high = F.col("delay").isNotNull() & (F.col("up_to") * 100 >= F.col("all") * 95)
+    second = F.lit(1e6)
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("requests"),
+        F.sum("retries").alias("retries"),
+        F.coalesce(F.sum("timed"), F.lit(0)).alias("timed_requests"),
+        (F.sum(F.col("delay").cast("decimal(20,0)") * F.col("timed")).cast("double") / F.sum("timed") / second).alias("mean_delay"),
+        (F.min(F.when(high, F.col("delay"))) / second).alias("p95_delay"),
+        (F.max("delay") / second).alias("max_delay"),
+    )
+
+
 def prediction_rows(responses: DataFrame) -> DataFrame:
     """One row per (request_id, pos) of accepted requests."""
     return responses.select(

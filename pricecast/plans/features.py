@@ -12,6 +12,7 @@ from pricecast.operators import features as feat
 from pricecast.operators.stage1 import stage1
 from pricecast.plans.panel import load_panel
 from pricecast.schema import PANEL_KEYS, REGION
+from pricecast.sources import read_param_entries
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +83,13 @@ def target_region_features(
     Without explicit targets, the regions that have tuned parameters are
     the targets, as in the training job.
     """
-    features = feat.build_features(load_panel(spark, data_dir), config)
+    panel = load_panel(spark, data_dir)
     if targets is None:
-        from pricecast.sources import read_param_entries
-
-        wanted = read_param_entries(spark, data_dir).select(F.col("region").alias(REGION)).distinct()
-        return features.join(wanted, REGION, "left_semi").select(*[F.col(f"`{c}`") for c in features.columns])
-    return features.where(F.col(REGION).isin(*targets))
+        tuned = read_param_entries(spark, data_dir).select(F.col("region").alias(REGION)).distinct()
+        wanted = panel.join(tuned, REGION, "left_semi")
+    else:
+        wanted = panel.where(F.col(REGION).isin(*targets))
+    return feat.build_features(wanted, config, lending=panel)
 
 
 def region_input_example(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

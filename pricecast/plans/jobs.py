@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.models import grouped
-from pricecast.operators import ingest
+from pricecast.models.saved import saved_trees
+from pricecast.operators import evaluate, ingest
 from pricecast.operators.features import aux_specs, build_features, feature_names, feature_type
-from pricecast.schema import DATE, LEVELS, MEASURES, PANEL_KEYS, REGION, SIGNATURE_TYPE, TYPE
+from pricecast.operators.registry import TREE_BACKEND, serving_models
+from pricecast.schema import DATE, LEVELS, MEASURES, MODEL_REGISTRY_SCHEMA, PANEL_KEYS, REGION, TARGET, TYPE
 from pricecast.sources.tables import overwrite_partitions
 
 FEATURE_BUCKETS = 64
@@ -130,31 +132,13 @@ def refresh_features(
 
 # ---------------------------------------------------------------- training
 
-REGISTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("model_name", T.StringType()),
-        T.StructField("version", T.IntegerType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("registered_at", T.TimestampType()),
-        T.StructField("backend", T.StringType()),
-        T.StructField("uri", T.StringType()),
-        T.StructField("signature", SIGNATURE_TYPE),
-        T.StructField("input_example", T.StringType()),
-        T.StructField("feature_state", T.StringType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("coefficients", T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("weight", T.DoubleType())]))),
-    ]
-)
+REGISTRY_COLUMNS = MODEL_REGISTRY_SCHEMA.names
 
 
-def signature_column(names_col: str = "feature_names", levels=LEVELS):
+def signature_column(names_col: str = "feature_names", config: FeatureConfig = DEFAULT_CONFIG, levels=LEVELS):
     """A model's input signature (name, type) built from its feature names."""
-    types = F.create_map(*[x for n in feature_names() for x in (F.lit(n), F.lit(feature_type(n, levels)))])
-    return F.transform(
-        F.col(names_col),
-        lambda n: F.struct(n.alias("name"), F.coalesce(F.try_element_at(types, n), F.lit("double")).alias("type")),
-    )
+    types = F.create_map(*[x for n in feature_names(config, levels) for x in (F.lit(n), F.lit(feature_type(n, levels)))])
+    return F.transform(F.col(names_col), lambda n: F.struct(n.alias("name"), types[n].alias("type")))
 
 
 def run_training(
@@ -166,83 +150,78 @@ def run_training(
     run_tag: str,
     config: FeatureConfig = DEFAULT_CONFIG,
     registered_at=None,
+    param_entries: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, evaluate, refit, log and register one model per region.
 
-    ``rows`` are feature rows with split and parameters. Steps, each keyed by
-    run id so a rerun rewrites instead of appending twice: fit results are
-    written once and read back; parameters, metrics and the hold-out trace
-    are written per run; models are saved; registry rows are appended last,
-    only for runs not registered yet.
+    ``rows`` are feature rows with split and parameters; they are written once
+    and every step reads them back. ``param_entries`` (region, key, value_text)
+    gives the text of parameters that the models don't know. All tables have one
+    folder per job run, which a rerun overwrites. Models are saved before
+    their registry rows are appended, and a run that is registered already
+    keeps its version and gets no second row. Returns the summary of the runs.
     """
     from pricecast.operators import params as param_ops
-    from pricecast.plans.training import metric_rows, model_name, run_id, training_summary
+    from pricecast.plans.training import fitted_names, metric_rows, run_id, training_summary
 
+    def stored(df: DataFrame, table: str) -> DataFrame:
+        path = f"{out}/{table}/run_tag={run_tag}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    names = fitted_names(config)
     excluded = {name: lender for name, lender, _, _ in aux_specs(config)}
-    results_path = f"{out}/fit_results/run_tag={run_tag}"
-    grouped.fit_regions(rows, feature_names(config), excluded).write.mode("overwrite").parquet(results_path)
-    results = spark.read.parquet(results_path)
-
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path) if _exists(spark, registry_path) else spark.createDataFrame([], REGISTRY_SCHEMA)
-    own_runs = results.select(run_id(experiment, run_tag, F.col(REGION)).alias("run_id"))
-    prior = registry.join(own_runs, "run_id", "left_anti")
-    summary = training_summary(results, prior, experiment, run_tag)
-    overwrite_partitions(summary, f"{out}/runs", "run_id")
-
-    per_region_params = rows.select(REGION, *param_ops.PARAM_ORDER).dropDuplicates([REGION])
-    resolved = per_region_params.withColumn("ignored_keys", F.array().cast("array<string>"))
+    rows = stored(rows, "training_rows")
+    results = stored(grouped.fit_regions(rows, names, excluded), "fit_results")
+
+    if _exists(spark, registry_path):
+        registry = spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(registry_path)
+    else:
+        registry = spark.createDataFrame([], MODEL_REGISTRY_SCHEMA)
+    registered = registry.select("run_id", F.col("version").alias("_registered"))
+    summary = training_summary(results, registry, experiment, run_tag).join(registered, "run_id", "left")
+    version = F.coalesce("_registered", "model_version").alias("model_version")
+    summary = stored(summary.select(*[c for c in summary.columns if c not in ("model_version", "_registered")], version), "runs")
+
     run_ids = summary.select(REGION, "run_id")
-    empty_raw = spark.createDataFrame([], "region string, key string, value_text string")
-    params_log = param_ops.param_log_rows(resolved, empty_raw, run_ids, experiment, param_ops.PARAM_ORDER)
-    overwrite_partitions(params_log, f"{out}/run_params", "run_id")
-    overwrite_partitions(metric_rows(summary), f"{out}/run_metrics", "run_id")
-
-    trace = grouped.test_predictions(results)
-    trace_rows = trace.select(
-        REGION, TYPE, DATE, F.lit(None).cast("int").alias("fold"),
-        F.explode(F.array(
-            F.struct(F.lit("True").alias("series"), F.col("actual").alias("value")),
-            F.struct(F.lit("Predicted").alias("series"), F.col("prediction").alias("value")),
-        )).alias("p"),
-    ).select(REGION, TYPE, DATE, "fold", "p.series", "p.value")
-    history = rows.where(F.col("split") == "train").select(
-        REGION, TYPE, DATE, F.lit(None).cast("int").alias("fold"),
-        F.lit("Train").alias("series"), F.col("AveragePrice").alias("value"),
+    resolved = rows.select(REGION, *param_ops.PARAM_ORDER, "ignored_keys").dropDuplicates([REGION])
+    raw = param_entries if param_entries is not None else spark.createDataFrame([], "region string, key string, value_text string")
+    stored(param_ops.param_log_rows(resolved, raw, run_ids, experiment, param_ops.PARAM_ORDER), "run_params")
+    stored(metric_rows(summary), "run_metrics")
+
+    predicted = grouped.test_predictions(results).select(DATE, REGION, TYPE, "prediction")
+    traced = rows.select(DATE, REGION, TYPE, "split", TARGET).join(predicted, [DATE, REGION, TYPE], "left")
+    stored(evaluate.forecast_trace(traced, F.col("prediction")).join(run_ids, REGION), "forecast_trace")
+
+    first = rows.groupBy(REGION).agg(
+        F.min("origin_date").alias("origin"),
+        F.min(F.struct(DATE, TYPE, F.struct(*[F.col(f"`{n}`") for n in names]).alias("fields"))).alias("first"),
     )
-    trace_rows = trace_rows.unionByName(history).join(run_ids, REGION)
-    overwrite_partitions(trace_rows, f"{out}/forecast_trace", "run_id")
-
-    origins = rows.groupBy(REGION).agg(F.min("origin_date").alias("origin"))
-    example = rows.groupBy(REGION).agg(F.min(F.struct(DATE, TYPE, *[F.col(f"`{n}`") for n in feature_names(config)])).alias("ex"))
-    models = (
-        results.where(F.col("model").isNotNull())
-        .join(summary.select(REGION, "run_id", "model_name", "model_version"), REGION)
-        .join(origins, REGION)
-        .join(example, REGION)
-    )
-    uri = F.concat_ws("/", F.lit(f"{out}/models"), F.concat(F.lit("run_id="), F.col("run_id")))
-    saved = models.select(
+    models = results.where(F.col("model").isNotNull()).join(summary.select(REGION, "run_id", "model_name", "model_version"), REGION)
+    if registered_at is None:
+        # Later than every row there, even if another machine's clock ran ahead.
+        last = registry.agg(F.max("registered_at").alias("last")).first()["last"]
+        stamp = F.greatest(F.current_timestamp(), F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 SECOND"))
+    else:
+        stamp = F.lit(registered_at).cast("timestamp")
+    saved = models.join(first, REGION).select(
         "model_name",
         F.col("model_version").alias("version"),
         F.col(REGION).alias("region"),
         "run_id",
-        (F.lit(registered_at).cast("timestamp") if registered_at else F.current_timestamp()).alias("registered_at"),
-        F.lit("boosted_trees").alias("backend"),
-        uri.alias("uri"),
-        signature_column().alias("signature"),
-        F.to_json(F.col("ex")).alias("input_example"),
+        stamp.alias("registered_at"),
+        F.lit(TREE_BACKEND).alias("backend"),
+        F.lit(f"{out}/models/run_tag={run_tag}").alias("uri"),
+        signature_column(config=config).alias("signature"),
+        F.to_json("first.fields", {"ignoreNullFields": "false"}).alias("input_example"),
         grouped.feature_state(F.col("origin"), LEVELS).alias("feature_state"),
         F.lit(None).cast("double").alias("intercept"),
-        F.lit(None).cast(REGISTRY_SCHEMA["coefficients"].dataType).alias("coefficients"),
+        F.lit(None).cast(MODEL_REGISTRY_SCHEMA["coefficients"].dataType).alias("coefficients"),
         F.col("model").alias("payload"),
         "feature_names",
     )
-    overwrite_partitions(saved, f"{out}/models", "run_id")
-    stored = spark.read.parquet(f"{out}/models").join(own_runs, "run_id", "left_semi")
-    new_rows = stored.select(*[f.name for f in REGISTRY_SCHEMA.fields]).join(
-        registry.select("run_id"), "run_id", "left_anti"
-    )
-    new_rows.write.mode("append").parquet(registry_path)
+    new_rows = stored(saved, "models").select(*REGISTRY_COLUMNS).join(registry.select("run_id"), "run_id", "left_anti")
+    new_rows.select(*REGISTRY_COLUMNS).write.mode("append").parquet(registry_path)
     return summary
 
 
@@ -255,23 +234,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-
-def stored_tree_models(spark: SparkSession, out: str, registry: DataFrame) -> DataFrame:
-    """The serving tree models of a registry with their stored payloads."""
-    from pricecast.operators import registry as reg
-
-    serving = reg.serving_models(registry).where(F.col("backend") == reg.TREE_BACKEND)
-    saved = spark.read.parquet(f"{out}/models").select(
-        "model_name", "version", "run_id", "payload", "feature_names"
-    )
-    return serving.join(saved, ["model_name", "version", "run_id"], "inner")
-
-
 def score_feature_rows_with_trees(
-    spark: SparkSession, features: DataFrame, registry_path: str, out: str, config: FeatureConfig = DEFAULT_CONFIG
+    spark: SparkSession, features: DataFrame, registry_path: str, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Feature rows scored by the tree models this library trained and registered."""
-    registry = spark.read.schema(REGISTRY_SCHEMA).parquet(registry_path)
-    models = stored_tree_models(spark, out, registry)
+    registry = spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(registry_path)
+    models = saved_trees(serving_models(registry))
+    if models is None:
+        raise ValueError(f"no tree model serves in {registry_path}")
     scored = grouped.score_with_trees(features, models, feature_names(config))
     return scored.join(models.select(REGION, "model_name", F.col("version").alias("model_version")), REGION)

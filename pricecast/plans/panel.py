@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.operators import ingest, stage1 as stage_ops
 from pricecast.schema import REGION
 from pricecast.sources import read_weekly_reports
+from pricecast.sources.tables import table_path
 
 # A past load time for reproducing the panel as it then stood.
 DEFAULT_AS_OF = "2020-06-30 00:00:00"
@@ -25,7 +26,8 @@ def ingest_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw report columns with their clean names (null when dropped)."""
-    return ingest.report_column_names(read_weekly_reports(spark, data_dir))
+    # The file's own columns, not the declared ones: a new column must show up here.
+    return ingest.report_column_names(spark.read.parquet(table_path(data_dir, "weekly_reports")))
 
 
 def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from pricecast.operators import evaluate, registry as reg, requests as req
+from pricecast.operators import evaluate, ingest, registry as reg, requests as req
 from pricecast.operators.features import feature_names, future_feature_rows as future_rows
 from pricecast.plans.features import build_feature_table
 from pricecast.plans.panel import load_panel
 from pricecast.schema import DATE, REGION, TARGET, TYPE
-from pricecast.sources import read_model_registry, read_score_requests
+from pricecast.sources import read_model_registry, read_score_requests, read_weekly_reports
 
 
 def serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,44 @@ def compare_models_to_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     better = F.when(F.col("model_mse").isNotNull() & F.col("naive_mse").isNotNull(), F.col("model_mse") < F.col("naive_mse"))
     return out.select(REGION, "scored_rows", "model_mse", "naive_mse", "model_mape", "naive_mape", better.alias("model_better"))
+
+
+def request_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, retries and delivery delays per region and day."""
+    return req.request_latency_summary(read_score_requests(spark, data_dir))
+
+
+def model_drift_report(spark: SparkSession, data_dir: str, recent_weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each serving model's error on its region's latest weeks beside its earlier hold-out error.
+
+    A model needs retraining when the recent mean squared error exceeds
+    ``factor`` times the hold-out's. The recent weeks don't count as hold-out.
+    """
+    features = evaluate.with_holdout(build_feature_table(spark, data_dir))
+    scored = req.score_feature_table(features, serving_models(spark, data_dir), feature_names())
+    week = F.dense_rank().over(Window.partitionBy(REGION).orderBy(F.col(DATE).desc()))
+    parts = scored.withColumn("part", F.when(week <= recent_weeks, F.lit("recent")).when(F.col("split") == "test", F.lit("holdout")))
+    residual = F.col(TARGET) - F.col("prediction")
+    recent, holdout = (F.when(F.col("part") == part, residual) for part in ("recent", "holdout"))
+    errors = parts.groupBy(REGION, "model_name", F.col("model_version").cast("int").alias("model_version")).agg(
+        F.count(recent).alias("recent_rows"),
+        F.avg(recent * recent).alias("recent_mse"),
+        F.avg(recent).alias("recent_bias"),
+        F.count(holdout).alias("holdout_rows"),
+        F.avg(holdout * holdout).alias("holdout_mse"),
+    )
+    return errors.withColumn("needs_retraining", F.col("recent_mse") > factor * F.col("holdout_mse"))
+
+
+def revisions_since_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per serving model, the panel rows corrected, late or new since its registration."""
+    models = serving_models(spark, data_dir).select(REGION, "model_name", F.col("version").alias("model_version"), "registered_at")
+    reports = read_weekly_reports(spark, data_dir)
+    return ingest.revisions_since(reports, models.select(REGION, "registered_at")).join(models, REGION, "right").select(
+        REGION,
+        "model_name",
+        "model_version",
+        "registered_at",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_then", "corrected_rows", "late_rows", "new_rows")],
+        "last_change",
+    )

@@ -7,6 +7,8 @@ resolved parameters, and fitted with one ``applyInPandas`` task per region.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from pricecast.functions.metrics import array_mape, array_mse
 from pricecast.models import grouped
 from pricecast.operators import evaluate, params as param_ops, registry as reg
 from pricecast.operators.features import aux_specs, build_features, feature_names
+from pricecast.operators.joins import group_partitions
 from pricecast.operators.params import PARAM_ORDER
 from pricecast.plans.panel import load_panel
-from pricecast.schema import DATE, REGION, TYPE
-from pricecast.sources import read_model_registry, read_param_entries
+from pricecast.schema import DATE, MODEL_REGISTRY_SCHEMA, REGION, TYPE
+from pricecast.session import new_run_dir
+from pricecast.sources import read_model_registry, read_param_entries, read_score_requests
 
 DEFAULT_EXPERIMENT = "price_forecast"
-DEFAULT_RUN_TAG = "default"
 MODEL_NAME_SUFFIX = "_PRICE_FORECAST"
 # Parameters the boosted-tree backend applies; every resolved one is used.
 APPLIED_PARAMS = PARAM_ORDER
@@ -36,6 +39,16 @@ def run_id(experiment: str, run_tag: str, region) -> F.Column:
     return F.md5(F.concat_ws("/", F.lit(experiment), F.lit(run_tag), region))
 
 
+def new_run_tag() -> str:
+    """A tag for one job run; pass it again to repeat that run."""
+    return uuid.uuid4().hex
+
+
+def fitted_names(config: FeatureConfig = DEFAULT_CONFIG) -> list[str]:
+    """The model inputs in signature order."""
+    return sorted(feature_names(config))
+
+
 def resolved_params(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
     regions = panel.select(REGION).distinct()
     typed = param_ops.typed_params(param_ops.latest_param_entries(read_param_entries(spark, data_dir)))
@@ -45,17 +58,16 @@ def resolved_params(spark: SparkSession, data_dir: str, panel: DataFrame) -> Dat
 def training_rows(
     spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, targets: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """Feature rows with hold-out split and their region's parameters."""
+    """Feature rows with hold-out split and their region's parameters, partitioned on Region for fitting."""
     panel = load_panel(spark, data_dir)
-    rows = evaluate.with_holdout(build_features(panel, config, with_origin=True))
+    wanted = panel if targets is None else panel.where(F.col(REGION).isin(*targets))
+    features = build_features(wanted, config, with_origin=True, lending=panel, partitions=group_partitions(spark))
+    rows = evaluate.with_holdout(features)
     typed = param_ops.typed_params(param_ops.latest_param_entries(read_param_entries(spark, data_dir)))
     # Both sides are keyed by Region and the rows are already partitioned on it,
     # so this join moves only the small parameter side.
     joined = rows.join(param_ops.params_by_region(typed), REGION, "left")
-    rows = joined.select(*rows.columns, *param_ops.resolved_columns())
-    if targets is not None:
-        rows = rows.where(F.col(REGION).isin(*targets))
-    return rows
+    return joined.select(*rows.columns, *param_ops.resolved_columns())
 
 
 def exclusions(config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, str]:
@@ -63,27 +75,26 @@ def exclusions(config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, str]:
     return {name: lender for name, lender, _, _ in aux_specs(config)}
 
 
-def fit_results(
-    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, targets: tuple[str, ...] | None = None
-) -> DataFrame:
-    rows = training_rows(spark, data_dir, config, targets)
-    return grouped.fit_regions(rows, feature_names(config), exclusions(config))
+def fit_results(spark: SparkSession, data_dir: str, *fits: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The named fits of every region; see :func:`grouped.fit_evaluate_refit`."""
+    rows = training_rows(spark, data_dir, config)
+    return grouped.fit_regions(rows, fitted_names(config), exclusions(config), fits=fits, by_region=True)
 
 
 def gbt_holdout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree predictions of every hold-out row, fitted on train rows."""
-    results = fit_results(spark, data_dir).where(F.col("n_train") > 0)
+    results = fit_results(spark, data_dir, grouped.HOLDOUT).where(F.col("n_train") > 0)
     return grouped.test_predictions(results)
 
 
 def gbt_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree model refitted on all rows of each region."""
-    results = fit_results(spark, data_dir).where(F.col("n_fit") > 0)
+    results = fit_results(spark, data_dir, grouped.REFIT).where(F.col("n_fit") > 0)
     return results.select(REGION, "n_fit", "n_features", "in_sample_mse")
 
 
 def training_summary(
-    results: DataFrame, registry: DataFrame, experiment: str = DEFAULT_EXPERIMENT, run_tag: str = DEFAULT_RUN_TAG
+    results: DataFrame, registry: DataFrame, experiment: str, run_tag: str
 ) -> DataFrame:
     """One row per trained region: run id, sizes, hold-out metrics, model name and version."""
     trained = results.where(F.col("n_train") > 0).select(
@@ -98,16 +109,39 @@ def training_summary(
     return reg.next_versions(registry, trained)
 
 
-def train_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, evaluate and refit one model per region; name and version it."""
-    summary = training_summary(fit_results(spark, data_dir), read_model_registry(spark, data_dir))
+def publish_models(
+    spark: SparkSession, data_dir: str, root: str, run_tag: str | None = None, targets: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Run the training job below ``root``: run tables in ``tables``, the extended registry in ``registry``.
+
+    The folder's own registry stays as it is; a copy of it is extended.
+    """
+    from pricecast.plans import jobs
+
+    registry = f"{root}/registry"
+    read_model_registry(spark, data_dir).write.mode("ignore").parquet(registry)
+    return jobs.run_training(
+        spark,
+        training_rows(spark, data_dir, targets=targets),
+        registry,
+        f"{root}/tables",
+        DEFAULT_EXPERIMENT,
+        run_tag or new_run_tag(),
+        param_entries=param_ops.latest_param_entries(read_param_entries(spark, data_dir)),
+    )
+
+
+def train_region_models(spark: SparkSession, data_dir: str, targets: tuple[str, ...] | None = None) -> DataFrame:
+    """Fit, evaluate, refit, save and register one model per region; returns the runs."""
+    summary = publish_models(spark, data_dir, new_run_dir(spark, "train_region_models"), targets=targets)
     return summary.select(REGION, "run_id", "n_train", "n_test", "test_mse", "test_mape", "model_name", "model_version")
 
 
 def run_params_log(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, run_tag: str = DEFAULT_RUN_TAG
+    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, run_tag: str | None = None
 ) -> DataFrame:
     """Every parameter handed to each region's model, and whether it applied."""
+    run_tag = run_tag or new_run_tag()
     panel = load_panel(spark, data_dir)
     resolved = resolved_params(spark, data_dir, panel)
     raw = param_ops.latest_param_entries(read_param_entries(spark, data_dir))
@@ -131,7 +165,9 @@ def metric_rows(summary: DataFrame) -> DataFrame:
 
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's hold-out test_mse and test_mape as metric rows."""
-    return metric_rows(train_region_models(spark, data_dir))
+    tag = new_run_tag()
+    results = fit_results(spark, data_dir, grouped.HOLDOUT)
+    return metric_rows(training_summary(results, read_model_registry(spark, data_dir), DEFAULT_EXPERIMENT, tag))
 
 
 def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +180,8 @@ def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     names = feature_names(config)
     column = names.index(f"AveragePrice_combined_lag_{min(config.lags)}")
     rows = evaluate.with_holdout(build_features(load_panel(spark, data_dir), config))
-    results = grouped.fit_regions(rows, names, {}, lambda params, seed: grouped.RidgeLine(1.0, column))
+    ridge = lambda params, seed: grouped.RidgeLine(1.0, column)
+    results = grouped.fit_regions(rows, names, {}, ridge, fits=(grouped.HOLDOUT,), by_region=True)
     return grouped.test_predictions(results.where(F.col("n_train") > 0))
 
 
@@ -156,11 +193,24 @@ def tree_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfilled predictions with the model name and version that made them.
     """
     from pricecast.plans import jobs
-    from pricecast.session import new_run_dir
 
     root = new_run_dir(spark, "tree_model_backfill")
-    registry, out = f"{root}/registry", f"{root}/out"
-    jobs.run_training(spark, training_rows(spark, data_dir), registry, out, DEFAULT_EXPERIMENT, DEFAULT_RUN_TAG)
-    features = build_features(load_panel(spark, data_dir))
-    scored = jobs.score_feature_rows_with_trees(spark, features, registry, out)
+    jobs.run_training(spark, training_rows(spark, data_dir), f"{root}/registry", f"{root}/tables", DEFAULT_EXPERIMENT, new_run_tag())
+    features = spark.read.parquet(f"{root}/tables/training_rows")
+    scored = jobs.score_feature_rows_with_trees(spark, features, f"{root}/registry")
     return scored.select(DATE, REGION, TYPE, "actual", "model_name", F.col("model_version").cast("int"), "prediction")
+
+
+def train_and_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish a model per region, then answer all requests with the extended registry.
+
+    Writes predictions, responses and rejected requests beside the training
+    tables and returns the predictions read back.
+    """
+    from pricecast.streaming import scoring
+
+    root = new_run_dir(spark, "train_and_serve_requests")
+    publish_models(spark, data_dir, root)
+    registry = spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(f"{root}/registry")
+    scoring.score_batch(read_score_requests(spark, data_dir), 0, reg.serving_models(registry), f"{root}/answers")
+    return scoring.read_predictions(spark, f"{root}/answers")

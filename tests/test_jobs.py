@@ -43,6 +43,10 @@ def test_training_job_registers_each_run_once(spark, sf001, scratch):
     s2 = jobs.run_training(spark, rows, registry, f"{scratch}/out", "exp", "t2", registered_at="2021-01-02 00:00:00")
     assert sorted(r.model_version for r in s2.collect()) == [2, 2]
     assert spark.read.parquet(registry).count() == 4
+    # Repeating the first run keeps its version and registers nothing.
+    again = jobs.run_training(spark, rows, registry, f"{scratch}/out", "exp", "t1", registered_at="2021-01-03 00:00:00")
+    assert sorted(r.model_version for r in again.collect()) == [1, 1]
+    assert spark.read.parquet(registry).count() == 4
     metrics = spark.read.parquet(f"{scratch}/out/run_metrics").collect()
     assert len(metrics) == 8 and all(m.value is None or m.value >= 0 for m in metrics)
     trace = spark.read.parquet(f"{scratch}/out/forecast_trace").select("series").distinct().collect()
@@ -57,7 +61,7 @@ def test_trained_tree_models_serve_feature_rows(spark, sf001, scratch):
     registry, out = f"{scratch}/registry", f"{scratch}/out"
     jobs.run_training(spark, rows, registry, out, "exp", "serve", registered_at="2021-01-01 00:00:00")
     feats = build_features(clean_panel(read_weekly_reports(spark, sf001)))
-    scored = jobs.score_feature_rows_with_trees(spark, feats, registry, out).collect()
+    scored = jobs.score_feature_rows_with_trees(spark, feats, registry).collect()
     assert {r.Region for r in scored} == {"Barbarbel", "National"}
     assert all(r.prediction is not None and r.model_version == 1 for r in scored)
     # The stored payload predicts the same values on the driver for one row.
@@ -72,6 +76,36 @@ def test_trained_tree_models_serve_feature_rows(spark, sf001, scratch):
     assert abs(got - want) < 1e-9
 
 
+def test_requests_get_the_stored_trees_values(spark, sf001, scratch):
+    import json
+
+    import numpy as np
+
+    from pricecast.models.boosting import BoostedTrees
+    from pricecast.operators import registry as reg, requests as req
+    from pricecast.schema import SCORE_REQUESTS_SCHEMA
+    from pricecast.streaming.scoring import answered
+
+    rows = training_rows(spark, sf001, targets=("Barbarbel", "National")).withColumn("n_estimators", F.lit(10))
+    jobs.run_training(spark, rows, f"{scratch}/registry", f"{scratch}/out", "exp", "requests")
+    models = reg.serving_models(spark.read.parquet(f"{scratch}/registry"))
+    saved = {r.region: r for r in spark.read.parquet(f"{scratch}/out/models").collect()}
+    full = spark.read.parquet(f"{scratch}/out/training_rows").where("rolling_12_std IS NOT NULL").dropna().orderBy("Date").limit(40).toPandas()
+    sent, want = [], {}
+    for i, (_, row) in enumerate(full.iterrows()):
+        model = saved[row["Region"]]
+        record = {f.name: {"boolean": bool, "integer": int, "long": int}.get(f.type, float)(row[f.name]) for f in model.signature}
+        x = np.array([[float(v) for v in record.values()]])
+        want[i] = BoostedTrees.from_json(model.payload).predict(x)[0]
+        loose = dict(reversed(record.items())) | {"Year": str(record["Year"]), "extra": "x"}
+        sent.append((i, row["Region"], json.dumps([record, loose]), None, None))
+    sent.append((99, "National", "[]", None, None))
+    requests = spark.createDataFrame(sent, SCORE_REQUESTS_SCHEMA)
+    got = {r.request_id: r.prediction for r in answered(req.checked_requests(requests, models), requests, models).collect()}
+    assert want and got.pop(99) == []
+    assert got == {i: [v, v] for i, v in want.items()}
+
+
 def test_refresh_leaves_untouched_buckets_alone(spark, sf001, scratch):
     import glob
     import os
