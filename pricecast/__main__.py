@@ -25,7 +25,8 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "data_dir"):
+                needed = code.co_varnames[: code.co_argcount - len(fn.__defaults__ or ())] if code else ()
+                if needed == ("spark", "data_dir"):
                     out[name] = fn
     return out
 

@@ -87,9 +87,11 @@ def write_feature_table(
     With ``buckets`` (a frame of bucket numbers), only those buckets are
     recomputed and rewritten.
     """
-    feats = build_features(panel, config, with_origin=True).withColumn("bucket", region_bucket())
+    own = panel
     if buckets is not None:
-        feats = feats.join(F.broadcast(buckets), "bucket", "left_semi")
+        # Before the feature windows, so that other regions' rows never enter them.
+        own = panel.withColumn("bucket", region_bucket()).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
+    feats = build_features(own, config, with_origin=True, lending=panel).withColumn("bucket", region_bucket())
     cols = [DATE, REGION, TYPE, "AveragePrice", *feature_names(config)]
     overwrite_partitions(feats.select(*cols, "bucket"), f"{out}/features", "bucket", spread_by=REGION)
     origins = feats.groupBy(REGION, "bucket").agg(F.min("origin_date").alias("origin_date"))

@@ -76,9 +76,9 @@ def exclusions(config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, str]:
 
 
 def fit_results(spark: SparkSession, data_dir: str, *fits: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The named fits of every region; see :func:`grouped.fit_evaluate_refit`."""
+    """The named fits of every region, by default both; see :func:`grouped.fit_evaluate_refit`."""
     rows = training_rows(spark, data_dir, config)
-    return grouped.fit_regions(rows, fitted_names(config), exclusions(config), fits=fits, by_region=True)
+    return grouped.fit_regions(rows, fitted_names(config), exclusions(config), fits=fits or (grouped.HOLDOUT, grouped.REFIT), by_region=True)
 
 
 def gbt_holdout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
