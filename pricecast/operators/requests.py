@@ -248,6 +248,45 @@ def accepted_tree_records(checked: DataFrame) -> DataFrame:
     return acc.select("request_id", *model, F.posexplode(values).alias("pos", "values"))
 
 
+def served_values(checked: DataFrame) -> DataFrame:
+    """(Region, field, value) of every numeric or boolean signature field of all accepted records."""
+    acc = checked.where(F.col("status") == "accepted")
+    records = acc.select("region", "signature", F.explode("records_parsed").alias("record"))
+    fields = records.select(
+        F.col("region").alias(REGION), F.explode(F.arrays_zip("signature", record_values(F.col("record"), F.col("signature")).alias("value"))).alias("f")
+    )
+    kinds = ("integer", "long", "float", "double", "boolean")
+    return fields.where(F.lower("f.signature.type").isin(*kinds)).select(REGION, F.col("f.signature.name").alias("field"), "f.value")
+
+
+def value_shift(served: DataFrame, trained: DataFrame, margin: float = 1e-5) -> DataFrame:
+    """How served values (Region, field, value) differ from the training values of the same field.
+
+    Values within ``margin`` of the training range count as inside it.
+    Equal served values are counted first, so a busy region joins its distinct values only.
+    """
+    key = [REGION, "field"]
+    known = trained.where("value is not null").groupBy(*key).agg(
+        F.min("value").alias("train_min"), F.max("value").alias("train_max"),
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("deviation"),
+    )
+    outside = (F.col("value") < F.col("train_min") - margin) | (F.col("value") > F.col("train_max") + margin)
+    counted = served.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n")).join(known, key, "left")
+    shifts = counted.groupBy(*key, "train_min", "train_max", "mean", "deviation").agg(
+        F.sum("n").alias("records"),
+        F.min("value").alias("served_min"),
+        F.max("value").alias("served_max"),
+        F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outside"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("served_mean"),
+    )
+    shift = (F.col("served_mean") - F.col("mean")) / F.col("deviation")
+    return shifts.select(
+        *key, "records", "served_min", "served_max", "train_min", "train_max",
+        F.when(F.col("train_min").isNotNull(), F.col("outside")).alias("outside_range"),
+        F.when(F.col("train_min") < F.col("train_max"), shift).alias("mean_shift"),
+    )
+
+
 def gathered_responses(rows: DataFrame) -> DataFrame:
     """Predictions by record put together to one row per request, in record order."""
     ordered = F.array_sort(F.collect_list(F.struct("pos", "prediction")))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricecast.operators import ingest, stage1 as stage_ops
 from pricecast.schema import REGION
+from pricecast.session import new_run_dir
 from pricecast.sources import read_weekly_reports
+from pricecast.sources.csv import read_report_csv
 from pricecast.sources.tables import table_path
 
 # A past load time for reproducing the panel as it then stood.
@@ -19,9 +21,25 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_panel(read_weekly_reports(spark, data_dir))
 
 
-def ingest_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean panel: good rows only, repeats and revisions resolved by latest load."""
-    return load_panel(spark, data_dir)
+def ingest_weekly_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Clean panel: good rows only, repeats and revisions resolved by latest load.
+
+    Writes the panel and the quarantine of bad rows below ``out``, by default a
+    new run folder, and returns the panel read back.
+    """
+    return ingest_reports(read_weekly_reports(spark, data_dir), out or new_run_dir(spark, "ingest_weekly_reports"))
+
+
+def ingest_csv_delivery(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The same panel and quarantine from delivered CSV files with their original headers."""
+    return ingest_reports(read_report_csv(spark, path), out or new_run_dir(spark, "ingest_csv_delivery"))
+
+
+def ingest_reports(reports: DataFrame, out: str) -> DataFrame:
+    from pricecast.plans import jobs
+
+    jobs.run_ingest(reports, out)
+    return jobs.read_panel(reports.sparkSession, out).drop("report_id")
 
 
 def report_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

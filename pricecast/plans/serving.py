@@ -141,6 +141,13 @@ def model_drift_report(spark: SparkSession, data_dir: str, recent_weeks: int = 4
     return errors.withColumn("needs_retraining", F.col("recent_mse") > factor * F.col("holdout_mse"))
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and model input, the values clients send beside those of the training features."""
+    values = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"`{n}`").cast("double").alias("value")) for n in feature_names()])
+    trained = build_feature_table(spark, data_dir).select(REGION, F.explode(values).alias("v")).select(REGION, "v.*")
+    return req.value_shift(req.served_values(checked_requests(spark, data_dir)), trained)
+
+
 def revisions_since_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per serving model, the panel rows corrected, late or new since its registration."""
     models = serving_models(spark, data_dir).select(REGION, "model_name", F.col("version").alias("model_version"), "registered_at")

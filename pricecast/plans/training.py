@@ -56,14 +56,22 @@ def resolved_params(spark: SparkSession, data_dir: str, panel: DataFrame) -> Dat
 
 
 def training_rows(
-    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, targets: tuple[str, ...] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: FeatureConfig = DEFAULT_CONFIG,
+    targets: tuple[str, ...] | None = None,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
-    """Feature rows with hold-out split and their region's parameters, partitioned on Region for fitting."""
+    """Feature rows with hold-out split and their region's parameters, partitioned on Region for fitting.
+
+    ``entries`` is the parameter file to use, by default the folder's own.
+    """
     panel = load_panel(spark, data_dir)
     wanted = panel if targets is None else panel.where(F.col(REGION).isin(*targets))
     features = build_features(wanted, config, with_origin=True, lending=panel, partitions=group_partitions(spark))
     rows = evaluate.with_holdout(features)
-    typed = param_ops.typed_params(param_ops.latest_param_entries(read_param_entries(spark, data_dir)))
+    entries = read_param_entries(spark, data_dir) if entries is None else entries
+    typed = param_ops.typed_params(param_ops.latest_param_entries(entries))
     # Both sides are keyed by Region and the rows are already partitioned on it,
     # so this join moves only the small parameter side.
     joined = rows.join(param_ops.params_by_region(typed), REGION, "left")
@@ -110,24 +118,31 @@ def training_summary(
 
 
 def publish_models(
-    spark: SparkSession, data_dir: str, root: str, run_tag: str | None = None, targets: tuple[str, ...] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    run_tag: str | None = None,
+    targets: tuple[str, ...] | None = None,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
     """Run the training job below ``root``: run tables in ``tables``, the extended registry in ``registry``.
 
     The folder's own registry stays as it is; a copy of it is extended.
+    ``entries`` is the parameter file to use, by default the folder's own.
     """
     from pricecast.plans import jobs
 
+    entries = read_param_entries(spark, data_dir) if entries is None else entries
     registry = f"{root}/registry"
     read_model_registry(spark, data_dir).write.mode("ignore").parquet(registry)
     return jobs.run_training(
         spark,
-        training_rows(spark, data_dir, targets=targets),
+        training_rows(spark, data_dir, targets=targets, entries=entries),
         registry,
         f"{root}/tables",
         DEFAULT_EXPERIMENT,
         run_tag or new_run_tag(),
-        param_entries=param_ops.latest_param_entries(read_param_entries(spark, data_dir)),
+        param_entries=param_ops.latest_param_entries(entries),
     )
 
 

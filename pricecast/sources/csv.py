@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.functions.parsing import strict_iso_date
-from pricecast.schema import DATE, MEASURES, TYPE
+from pricecast.schema import DATE, MEASURES, REPORT_COLUMN_NAMES, TYPE, WEEKLY_REPORTS_SCHEMA
 
 DROPPED_RAW = ("", "_c0", "Unnamed: 0", "year")
 
@@ -71,6 +71,27 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return frame.withColumns(casts)
 
 
+def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered report files in the layout of the weekly reports, ready for the ingest rules.
+
+    All files of a delivery share one header line. Texts stay as they are:
+    spaces, quotes and line breaks included, and no word stands for a missing
+    value. As a value may hold line breaks, a file is read by one task; large
+    deliveries come in many files.
+    """
+    headers = next_csv_fields(spark.read.text(path).first()[0])
+    schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(len(headers))])
+    raw = spark.read.schema(schema).csv(path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"')
+    place = {clean: f"_h{i}" for i, (_, clean) in enumerate(clean_header_names(headers)) if clean is not None}
+    # The two delivery columns have no clean name of their own.
+    names = {**REPORT_COLUMN_NAMES, "report_id": "Report_id", "loaded_at": "Loaded_at"}
+    columns = []
+    for field in WEEKLY_REPORTS_SCHEMA.fields:
+        text = F.col(place[names[field.name]]) if field.name in names else F.lit(None)
+        columns.append((text if field.dataType == T.StringType() else text.try_cast(field.dataType)).alias(field.name))
+    return raw.select(*columns)
+
+
 def next_csv_fields(line: str) -> list[str]:
     """Split one CSV header line (quotes allowed) into its fields."""
     import csv

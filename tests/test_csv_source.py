@@ -6,10 +6,10 @@ from pricecast.sources.csv import clean_header_names, normalize_header, numeric_
 
 # made up for the test: a small delivered sales file in the original layout, odd rows included
 CSV = """,Date,AveragePrice,Total Volume,4046,4225,4770,Total Bags,Small Bags,Large Bags,XLarge Bags,type,year,region
-0,2015-12-27,1.33,64236.62,1036.74,54454.85,48.16,8696.87,8603.62,93.25,0.0,conventional,2015,Albany
-1,2015-12-20,1.35,54876.98,674.28,44638.81,58.33,9505.56,9408.07,97.49,0.0, Organic ,2015,Albany
-2,2015-13-20,1.93,1000.0,1.0,2.0,3.0,4.0,1.0,2.0,1.0,organic,2015,Albany
-3,2015-12-13,n/a,1.0,1.0,1.0,1.0,1.0,1.0,0.0,0.0,conventional,2015,Boise
+0,2031-02-02,2.5,1000.0,100.0,200.0,300.0,400.0,250.0,100.0,50.0,conventional,2031,Harbour
+1,2031-02-09,3.5,900.0,90.0,180.0,270.0,360.0,225.0,90.0,45.0, Organic ,2031,Harbour
+2,2031-13-09,4.5,1000.0,1.0,2.0,3.0,4.0,1.0,2.0,1.0,organic,2031,Harbour
+3,2031-02-16,n/a,1.0,1.0,1.0,1.0,1.0,1.0,0.0,0.0,conventional,2031,Quarry
 """
 
 
@@ -31,8 +31,8 @@ def test_read_sales_csv(spark, scratch):
     assert df.columns == ["Date", "AveragePrice", "TotalVolume", "4046", "4225", "4770", "TotalBags", "SmallBags",
                           "LargeBags", "XLargeBags", "Type", "Region"]
     rows = {(r.Region, r.Type, r.Date): r for r in df.collect()}
-    assert rows[("Albany", "organic", dt.date(2015, 12, 20))].AveragePrice == 1.35
-    assert rows[("Albany", "organic", None)]["4770"] == 3.0  # month 13 is not a date
-    assert rows[("Boise", "conventional", dt.date(2015, 12, 13))].AveragePrice is None
+    assert rows[("Harbour", "organic", dt.date(2031, 2, 9))].AveragePrice == 3.5
+    assert rows[("Harbour", "organic", None)]["4770"] == 3.0  # month 13 is not a date
+    assert rows[("Quarry", "conventional", dt.date(2031, 2, 16))].AveragePrice is None
     assert numeric_columns(df, exclude=("AveragePrice",)) == ["TotalVolume", "4046", "4225", "4770", "TotalBags",
                                                               "SmallBags", "LargeBags", "XLargeBags"]
