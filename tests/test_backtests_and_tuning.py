@@ -33,7 +33,7 @@ def folder(spark, tmp_path_factory):
     weak = json.dumps({"n_estimators": "1", "max_depth": "1", "learning_rate": "0.001"})
     spark.createDataFrame([(1, "Harbour", weak)], PARAM_ENTRIES_SCHEMA).write.parquet(f"{path}/param_entries.parquet")
     spark.createDataFrame([], MODEL_REGISTRY_SCHEMA).write.parquet(f"{path}/model_registry.parquet")
-    configs = [(1, "lags", [4], [], [], [], [], "basic", True), (2, "calendar only", [], [], [], [], [], "basic", False)]
+    configs = [(1, "type only", [], [], [], [], [], "none", False), (2, "lags", [4], [], [], [], [], "none", False)]
     spark.createDataFrame(configs, FEATURE_CONFIGS_SCHEMA).write.parquet(f"{path}/feature_configs.parquet")
     return path
 
@@ -59,10 +59,10 @@ def test_search_writes_a_file_that_resolves_to_the_winners(spark, folder, scratc
         assert {k: float(v) for k, v in values.items()} == {k: float(used[region][k]) for k in values}
 
 
-def test_lags_beat_the_calendar_alone(spark, folder):
+def test_lags_beat_the_type_alone(spark, folder):
     got = {(r.Region, r.name): r for r in tuning.feature_set_ranking(spark, folder).collect()}
     assert {k[0] for k in got} == {"National", "Harbour"}  # Newtown has no fold to compare on
-    assert got["Harbour", "lags"].rank == 1 and got["Harbour", "calendar only"].rank == 2
+    assert got["Harbour", "lags"].rank == 1 and got["Harbour", "type only"].rank == 2
 
 
 def test_errors_by_step_end_with_the_usual_backtest(spark, folder):

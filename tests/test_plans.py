@@ -21,7 +21,7 @@ def test_feature_plan_has_no_python_and_partitioned_windows(spark, sf001):
 
 
 def test_region_filter_reaches_the_scan(spark, sf001):
-    df = panel.ingest_weekly_reports(spark, sf001).where("Region = 'National'")
+    df = panel.load_panel(spark, sf001).where("Region = 'National'")
     text = plan(df)
     assert "PushedFilters: [IsNotNull(region), EqualTo(region,National)" in text
 
