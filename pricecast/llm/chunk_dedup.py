@@ -90,16 +90,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``doc_id, start, stop`` give it in bytes; ``first_doc_id`` is the smallest id
     that holds part of it. ``repeats`` is true if smaller ids hold all of its
     chunks, so deleting the passages that repeat leaves a copy of everything.
+    Where smaller ids hold only parts of a passage, as in an edited copy that was
+    copied in turn, these parts follow as passages of their own that repeat.
     """
     cut = chunks(docs, id_col, text_col)
     shared = cut.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     hits = cut.join(stored(shared.select("digest", "first"), "shared-chunks"), "digest").select("doc", "number", "start", "stop", "first").distinct()
     # Within a document, chunk numbers minus their rank are equal exactly in an unbroken run.
-    order = Window.partitionBy("doc").orderBy("number", "start")
-    runs = hits.withColumn("run", F.col("number") - F.dense_rank().over(order))
-    passages = runs.groupBy("doc", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first").alias("first_doc_id"), (F.max("first") < F.col("doc")).alias("repeats")
-    )
-    return passages.where(F.col("stop") - F.col("start") >= LEAST_BYTES).select(
-        F.col("doc").alias("doc_id"), "start", "stop", "first_doc_id", "repeats"
-    )
+    order = Window.partitionBy("doc").orderBy("number")
+    held_order = Window.partitionBy("doc", "held").orderBy("number")
+    runs = hits.withColumn("held", F.col("first") < F.col("doc")).withColumn("run", F.col("number") - F.dense_rank().over(order))
+    extent = F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first").alias("first_doc_id")
+    parts = runs.withColumn("part", F.col("number") - F.dense_rank().over(held_order)).groupBy("doc", "run", "held", "part").agg(*extent)
+    parts = parts.withColumnRenamed("first_doc_id", "first")
+    held = F.collect_list(F.when(F.col("held"), F.struct("start", "stop", F.col("first").alias("first_doc_id"), F.lit(True).alias("repeats"))))
+    stretches = parts.groupBy("doc", "run").agg(*extent, F.every("held").alias("repeats"), held.alias("parts"))
+    whole = F.array(F.struct("start", "stop", "first_doc_id", "repeats"))
+    passages = stretches.select("doc", F.explode(F.when(F.col("repeats"), whole).otherwise(F.concat(whole, "parts"))).alias("p"))
+    return passages.where(F.col("p.stop") - F.col("p.start") >= LEAST_BYTES).select(F.col("doc").alias("doc_id"), "p.*")

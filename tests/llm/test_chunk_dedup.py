@@ -41,5 +41,18 @@ def test_shared_passages_are_found(documents):
     assert not any(r.repeats for r in rows if r.doc_id % 3 == 0) and sum(r.repeats for r in rows) > 50
 
 
+def test_copies_of_an_edited_copy(documents):
+    draw = random.Random(4)
+    before, old, new, after = (words(draw, n) for n in (150, 40, 40, 150))
+    edited = f"{before} {new} {after}"
+    rows = repeated_passages(documents(f"{before} {old} {after}", edited, edited)).collect()
+    assert [(r.start, r.stop, r.first_doc_id) for r in rows if r.doc_id == 2 and r.repeats] == [(0, len(edited), 0)]
+    assert [(r.start, r.stop, r.first_doc_id) for r in rows if r.doc_id == 1 and not r.repeats] == [(0, len(edited), 0)]
+    head, tail = sorted((r.start, r.stop) for r in rows if r.doc_id == 1 and r.repeats)
+    # All of the unedited text repeats, but for the chunks around the edit.
+    assert head[0] == 0 and len(before) - 150 < head[1] <= len(before) + 1
+    assert len(edited) - len(after) - 1 <= tail[0] < len(edited) - len(after) + 150 and tail[1] == len(edited)
+
+
 def test_empty_table(documents):
     assert repeated_passages(documents("a").limit(0)).count() == 0
