@@ -44,6 +44,17 @@ _ADDED = (
      re.compile(r"phone|mobile|call|tel\b|telefon|tel[eé]fono|t[eé]l[eé]phone", re.I)),
 )
 _CHECKSUM_GAIN, _CONTEXT_GAIN = 0.5, 0.4
+#: Characters of a bank account number by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 class Span(NamedTuple):
@@ -101,20 +112,31 @@ def _phones(text: str) -> Iterator[Span]:
             yield Span("phone", m.start(), m.end(), 1.0)
 
 
+def _ibans(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Start and end of each valid bank account number, without words or numbers in capitals that follow it."""
+    m = pattern.search(text)
+    while m:
+        found = m.group()
+        borders = [i for i, c in enumerate(found) if c == " "]
+        length = _IBAN_LENGTHS.get(found[:2])
+        fitting = [i for i in [*borders, len(found)] if len(found[:i].replace(" ", "")) == length]
+        ends = [*fitting, len(found), *([] if length else reversed(borders))]
+        end = next((i for i in ends if iban_valid(found[:i])), None)
+        if end:
+            yield m.start(), m.start() + end
+        m = pattern.search(text, m.start() + (end or 1))
+
+
 def _added(text: str, taken: list[Span]) -> Iterator[Span]:
     for kind, pattern, score, context in _ADDED:
-        for m in pattern.finditer(text):
-            if any(s.start < m.end() and m.start() < s.end for s in taken):
+        for start, end in _ibans(text, pattern) if kind == "iban" else map(re.Match.span, pattern.finditer(text)):
+            if any(s.start < end and start < s.end for s in taken):
                 continue
-            total = score
-            if kind == "iban":
-                if not iban_valid(m.group()):
-                    continue
-                total += _CHECKSUM_GAIN
-            if context.search(text, max(0, m.start() - CONTEXT_CHARS), m.start()):
+            total = score + (_CHECKSUM_GAIN if kind == "iban" else 0)
+            if context.search(text, max(0, start - CONTEXT_CHARS), start):
                 total += _CONTEXT_GAIN
             if total >= MIN_SCORE:
-                yield Span(kind, m.start(), m.end(), min(1.0, total))
+                yield Span(kind, start, end, min(1.0, total))
 
 
 def find_spans(text: str | None) -> list[Span]:

@@ -43,6 +43,14 @@ def test_context_decides_on_weak_patterns():
     assert kinds("to GB82 WEST 1234 5698 7654 32.") == ["iban"]
 
 
+def test_account_numbers_before_capitals_and_numbers():
+    assert mask_text("BE68 5390 0754 7034 EUR 250") == "<IBAN> EUR 250"
+    assert mask_text("BE68 5390 0754 7034 BANK 2024 EUR") == "<IBAN> BANK 2024 EUR"
+    assert mask_text("BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32 OK") == "<IBAN> <IBAN> OK"
+    assert mask_text("REF AB12 3456 BE68 5390 0754 7034") == "REF AB12 3456 <IBAN>"
+    assert mask_text("BE68539007547034 EUR, BE69 5390 0754 7034 EUR") == "<IBAN> EUR, BE69 5390 0754 7034 EUR"
+
+
 def test_table_of_odd_rows(documents):
     rows = {r.doc_id: r for r in personal_data(documents(None, "", "mail a@b.io", "x" * 300_000 + "@")).collect()}
     assert [rows[i].n_email for i in range(4)] == [0, 0, 1, 0]
