@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import byte_bpe, chunk_dedup, decontam, near_dups, pii, quality, toxicity, vector_search, warc
+from pricecast.llm import byte_bpe, chunk_dedup, collocations, decontam, near_dups, pii, quality, simhash, toxicity, vector_clusters, vector_search, warc
 from pricecast.llm.tables import read_table
 from pricecast.session import new_run_dir
 
@@ -67,3 +67,18 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products for every hundredth embedding."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, each vector with its distance to its centroid."""
+    return vector_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that stand out most in each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def group_similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group it is linked to."""
+    return simhash.similar_fingerprints(read_table(spark, data_dir, "documents"))

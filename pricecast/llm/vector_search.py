@@ -33,11 +33,12 @@ BLOCK_ROWS = 2_000
 _SLACK = 1e-6
 
 
-def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    """(id, v): usable vectors with whole components."""
+def whole_vectors(vectors: DataFrame, scale: int, id_col: str, vector_col: str, keep_unnamed: bool = False) -> DataFrame:
+    """(id, v): usable vectors with whole components; those without an id only on demand."""
     x = F.col(vector_col).cast("array<double>")
     usable = (F.size(x) > 0) & ~F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    return vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & F.coalesce(usable, F.lit(False))).select(
+    named = F.lit(keep_unnamed) | F.col(id_col).isNotNull()
+    return vectors.where(named & F.col(vector_col).isNotNull() & F.coalesce(usable, F.lit(False))).select(
         F.col(id_col).cast("long").alias("id"), F.transform(x, lambda c: F.floor(c * scale).cast("long")).alias("v")
     )
 
