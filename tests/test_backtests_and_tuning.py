@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import report, reports_frame
+from report_rows import report, reports_frame
 from pricecast.operators import requests as req
 from pricecast.plans import backtests, evaluation, panel, tuning
 from pricecast.plans.training import training_rows

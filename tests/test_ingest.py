@@ -4,7 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import LOAD, report, reports_frame
+from report_rows import LOAD, report, reports_frame
 from pricecast.operators import ingest
 
 

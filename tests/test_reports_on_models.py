@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import report, reports_frame
+from report_rows import report, reports_frame
 from pricecast.operators import ingest, requests as req
 from pricecast.plans import features, params, serving, training
 from pricecast.schema import SCORE_REQUESTS_SCHEMA
