@@ -38,8 +38,11 @@ LONGEST = 4
 TRIE_PHRASES = 1 << 20
 #: Buckets of the hashed counts: a broadcast filter of 8 MB per length, whatever the corpus.
 BUCKETS = 1 << 26
-_SLICE_BYTES = 16 << 20
 _WORD_GROUPS = 256
+#: What a task holds at a time: slices of texts, word numbers in a stored row, and those worked on together.
+_TASK_SLICES = 4
+_ROW_WORDS = 1 << 11
+_STEP_BYTES = 1 << 22
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -68,11 +71,10 @@ def _numbered_slices(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, 1, _SLICE_BYTES):
-                langs = part.column(0).dictionary_encode()
-                for i, lang in enumerate(langs.dictionary.to_pylist()):
-                    texts = part.column(1).filter(pa.array(langs.indices.to_numpy() == i)).cast(pa.binary()).to_pylist()
-                    numbers, words, counts = numbered_words([t or b"" for t in texts])
+            langs = batch.column(0).dictionary_encode()
+            for i, lang in enumerate(langs.dictionary.to_pylist()):
+                for part in slices(batch.filter(pa.array(langs.indices.to_numpy() == i)), 1):
+                    numbers, words, counts = numbered_words([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
                     entries = pa.StructArray.from_arrays([words, pa.array(counts.astype(np.int64))], ["word", "n"])
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -96,9 +98,14 @@ def _vocabulary(counts: DataFrame, least: int) -> DataFrame:
 
 
 def _renumbered(cut: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(ids): each slice in the numbers of the vocabulary; rare words become zeros, which break phrases."""
+    """(ids): the texts in the numbers of the vocabulary; rare words become zeros, which break phrases.
+
+    Every row ends with a break, so rows can be worked on in any grouping.
+    """
     words = cut.select("slice", "lang", F.posexplode("words").alias("at", "w")).select("slice", "lang", "at", "w.word")
-    known = words.join(vocabulary, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("at", "id")).alias("known"))
+    tasks = -(-cut.count() // _TASK_SLICES) or 1
+    known = words.join(vocabulary, ["lang", "word"]).select("slice", "at", "id").repartition(tasks, "slice")
+    known = known.groupBy("slice").agg(F.collect_list(F.struct("at", "id")).alias("known"))  # the distinct words of one slice
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,17 +113,23 @@ def _renumbered(cut: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 own = np.frombuffer(numbers.as_buffer(), dtype=np.int32)
                 ids = np.zeros(int(own.max(initial=0)) + 1, dtype=np.int32)
                 ids[row.values.field(0).to_numpy() + 1] = row.values.field(1).to_numpy()
-                ids = ids[own]
+                ids = np.append(ids[own], np.int32(0))
                 ids = ids[(ids > 0) | np.concatenate(([False], ids[:-1] > 0))]
-                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], names=["ids"])
+                breaks = np.flatnonzero(ids == 0) + 1
+                ends = np.unique(breaks[np.searchsorted(breaks, np.arange(_ROW_WORDS, len(ids), _ROW_WORDS))])
+                ends = np.concatenate(([0], ends, [len(ids)] if not len(ends) or ends[-1] < len(ids) else [])).astype(np.int32)
+                rows = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([rows], names=["ids"])
 
-    return cut.select("slice", "numbers").join(known, "slice").select("numbers", "known").mapInArrow(translate, "ids binary")
+    numbers = cut.select("slice", "numbers").repartition(tasks, "slice")
+    return numbers.join(known, "slice").select("numbers", "known").mapInArrow(translate, "ids binary")
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The stored word numbers, about a million at a time."""
     for batch in batches:
-        for ids in batch.column(0):
-            yield np.frombuffer(ids.as_buffer(), dtype=np.int32)
+        for part in slices(batch, 0, _STEP_BYTES):
+            yield np.frombuffer(b"".join(part.column(0).to_pylist()), dtype=np.int32)
 
 
 def _hashed(ids: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
