@@ -43,6 +43,8 @@ _WORD_GROUPS = 256
 _TASK_SLICES = 4
 _ROW_WORDS = 1 << 11
 _STEP_BYTES = 1 << 22
+#: Phrases whose counts travel together.
+_COUNT_GROUP = 1 << 12
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -200,14 +202,29 @@ def _counted(numbered: DataFrame, candidates: DataFrame) -> DataFrame:
         )
 
         def count(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
-            walker, a, b = trie.value
-            total = np.zeros(len(a), dtype=np.int64)
+            walker = trie.value[0]
+            total = np.zeros(walker.phrases, dtype=np.int64)
             for ids in _sequences(batches):
                 total += walker.count(ids)
+            for group in range(0, len(total), _COUNT_GROUP):
+                seen = np.flatnonzero(total[group:group + _COUNT_GROUP]) + group
+                if len(seen):
+                    packed = np.stack([seen, total[seen]]).tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([group], pa.int64()), pa.array([packed], pa.binary())], names=["part", "counts"])
+
+        def add_up(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
+            _, a, b = trie.value
+            total = np.zeros(len(a), dtype=np.int64)
+            for batch in batches:
+                for packed in batch.column(1):
+                    seen, n = np.frombuffer(packed.as_buffer(), dtype=np.int64).reshape(2, -1)
+                    total[seen] += n
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(a[seen]), pa.array(b[seen]), pa.array(total[seen])], names=["a", "b", "f"])
 
-        found = stored(numbered.mapInArrow(count, "a long, b long, f long").groupBy("a", "b").agg(F.sum("f").alias("f")), "phrase-counts")
+        # All counts of one group of phrases meet in one task, packed into one row per task that counted them.
+        counted = numbered.mapInArrow(count, "part long, counts binary").repartition("part")
+        found = stored(counted.mapInArrow(add_up, "a long, b long, f long"), "phrase-counts")
         trie.unpersist()
         counts = found if counts is None else counts.union(found)
     return counts
