@@ -9,8 +9,8 @@ lagged combined price, and one boolean column per product-type level.
 Plan shape: the panel is hash-partitioned on Region once. Every window is
 keyed by Region first ((Region, Date), (Region, Type), Region), so that one
 exchange serves them all, and no group is larger than a region's history.
-The auxiliary lender table has one row per (Date, Type); it is broadcast
-after its size is checked.
+The auxiliary lender table has one row per (Date, Type), which the calendar
+bounds, so it is broadcast.
 
 Lags and rolling frames count rows, not weeks: a missing week is not filled.
 """
@@ -187,13 +187,15 @@ def build_features(
     with_origin: bool = False,
     lending: DataFrame | None = None,
     partitions: int | None = None,
+    first_date: str = DATE,
 ) -> DataFrame:
     """The feature table: keys, target and features, one row per panel row.
 
     ``carry`` names extra panel columns passed through unchanged. Warm-up
     rows keep null features; no row is dropped and no value filled.
     ``lending`` is the panel that auxiliary regions lend from, where ``panel``
-    holds only some regions. ``partitions`` sets the number of region
+    holds only some rows; ``first_date`` then names a carried column with each
+    region's first date. ``partitions`` sets the number of region
     partitions for a job that goes on to fit models on them.
     """
     stage = stage1(by_region(panel, partitions=partitions), carry)
@@ -203,7 +205,7 @@ def build_features(
     if config.rolling_window_sizes:
         extra.update(rolling_sql(config.rolling_column, config))
     extra.update(calendar_sql(quoted(DATE), config.calendar))
-    extra["origin_date"] = f"min({DATE}) OVER ({REGION_WINDOW})"
+    extra["origin_date"] = f"min({first_date}) OVER ({REGION_WINDOW})"
     extra.update(indicator_sql(levels))
     enriched = lagged.selectExpr("*", *[f"{sql} AS {quoted(n)}" for n, sql in extra.items()])
     if config.trend_index:

@@ -2,11 +2,11 @@
 with its level list and trend origins, incremental feature refresh, and the
 training job with its run logs, traces, saved models and registry rows.
 
-Every write overwrites exactly the partitions the job owns (a run id, a week
-or a region bucket), so a rerun after a stop leaves the same tables and
-never doubles rows. Intermediate results are written and read back rather
-than cached, which also cuts lineage: a lost executor recomputes from the
-written table, not from the raw input.
+The panel and the feature table grow by versions: a refresh adds only the rows that
+changed, and a stop at any point leaves the last complete version. Run tables have
+a folder per run, so a rerun never doubles rows. Intermediate results are written
+and read back rather than cached, which also cuts lineage: a lost executor
+recomputes from the written table, not from the raw input.
 """
 
 from __future__ import annotations
@@ -19,116 +19,115 @@ from pyspark.sql import types as T
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.models import grouped
 from pricecast.models.saved import saved_trees
-from pricecast.operators import evaluate, ingest
+from pricecast.operators import evaluate, ingest, reach
 from pricecast.operators.features import aux_specs, build_features, feature_names, feature_type
 from pricecast.operators.registry import TREE_BACKEND, serving_models
 from pricecast.schema import DATE, LEVELS, MEASURES, MODEL_REGISTRY_SCHEMA, PANEL_KEYS, REGION, TARGET, TYPE
-from pricecast.sources.tables import overwrite_partitions
-
-FEATURE_BUCKETS = 64
-
-
-def region_bucket(buckets: int = FEATURE_BUCKETS):
-    """Stable bucket of a region; feature tables are partitioned by it."""
-    return F.pmod(F.xxhash64(F.col(REGION)), F.lit(buckets)).cast("int")
-
+from pricecast.sources import versions
 
 # ---------------------------------------------------------------- ingest
 
 PANEL_TABLE_SCHEMA = T.StructType(
     [
+        T.StructField(DATE, T.DateType()),
         T.StructField(REGION, T.StringType()),
         T.StructField(TYPE, T.StringType()),
         *[T.StructField(m, T.DoubleType()) for m in MEASURES],
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("report_id", T.LongType()),
-        T.StructField(DATE, T.DateType()),
     ]
 )
 
 
 def run_ingest(reports: DataFrame, out: str) -> None:
-    """Write the clean panel (by week) and the quarantine of bad rows."""
+    """Write the clean panel and the quarantine of bad rows as new whole versions."""
     panel = ingest.resolve_panel(ingest.good_reports(reports), keep_report_id=True)
-    overwrite_partitions(panel.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE, spread_by=REGION)
-    ingest.quarantine(reports).write.mode("overwrite").parquet(f"{out}/quarantine")
+    versions.publish(ingest.quarantine(reports), f"{out}/quarantine", whole=True)
+    versions.publish(panel.select(*PANEL_TABLE_SCHEMA.names), f"{out}/panel", whole=True)
 
 
-def read_panel(spark: SparkSession, out: str) -> DataFrame:
-    table = spark.read.schema(PANEL_TABLE_SCHEMA).parquet(f"{out}/panel")
-    return table.select(*PANEL_KEYS, *MEASURES, "loaded_at", "report_id")
+def read_panel(spark: SparkSession, out: str, until: int | None = None) -> DataFrame:
+    return versions.read_version(spark, f"{out}/panel", PANEL_TABLE_SCHEMA, PANEL_KEYS, until)
 
 
-def merge_late_reports(spark: SparkSession, late: DataFrame, out: str) -> DataFrame:
-    """Merge raw rows into the stored panel; returns the keys they touched.
+def merge_late_reports(spark: SparkSession, late: DataFrame, out: str) -> None:
+    """Add the panel rows that raw rows change, and nothing else, as a new version.
 
-    Only the weeks holding late rows are read and rewritten. Merging is
-    idempotent, so rerunning it after a stop changes nothing.
+    Merging the same rows again finds nothing to add.
     """
+    stored_panel = read_panel(spark, out)
     good = ingest.candidate_rows(ingest.good_reports(late))
-    touched_weeks = good.select(DATE).distinct()
-    current = read_panel(spark, out).join(F.broadcast(touched_weeks), DATE, "left_semi")
-    merged = ingest.resolve_candidates(
-        current.select(*PANEL_KEYS, "report_id", "loaded_at", *[F.col(f"`{m}`") for m in MEASURES]).unionByName(good),
-        keep_report_id=True,
-    )
-    overwrite_partitions(merged.select(*[f.name for f in PANEL_TABLE_SCHEMA.fields]), f"{out}/panel", DATE, spread_by=REGION)
-    return good.select(*PANEL_KEYS)
+    current = stored_panel.join(good.select(*PANEL_KEYS).distinct(), list(PANEL_KEYS), "left_semi")
+    merged = ingest.resolve_candidates(current.unionByName(good), keep_report_id=True)
+    known = current.select(*PANEL_KEYS, "loaded_at", "report_id")
+    won = merged.join(known, [*PANEL_KEYS, "loaded_at", "report_id"], "left_anti")
+    versions.upsert(won.select(*PANEL_TABLE_SCHEMA.names), f"{out}/panel", PANEL_TABLE_SCHEMA, PANEL_KEYS)
 
 
 # ---------------------------------------------------------------- features
 
 
-def write_feature_table(
-    panel: DataFrame, out: str, config: FeatureConfig = DEFAULT_CONFIG, buckets: DataFrame | None = None
-) -> None:
-    """Write the feature table by region bucket, with levels and origins beside it.
+def feature_table_schema(config: FeatureConfig = DEFAULT_CONFIG) -> T.StructType:
+    types = {"integer": T.IntegerType(), "long": T.LongType(), "boolean": T.BooleanType(), "double": T.DoubleType()}
+    keys = [T.StructField(DATE, T.DateType()), T.StructField(REGION, T.StringType()), T.StructField(TYPE, T.StringType())]
+    return T.StructType([*keys, T.StructField(TARGET, T.DoubleType()), *[T.StructField(n, types[feature_type(n)]) for n in feature_names(config)]])
 
-    With ``buckets`` (a frame of bucket numbers), only those buckets are
-    recomputed and rewritten.
-    """
-    own = panel
-    if buckets is not None:
-        # Before the feature windows, so that other regions' rows never enter them.
-        own = panel.withColumn("bucket", region_bucket()).join(F.broadcast(buckets), "bucket", "left_semi").drop("bucket")
-    feats = build_features(own, config, with_origin=True, lending=panel).withColumn("bucket", region_bucket())
-    cols = [DATE, REGION, TYPE, "AveragePrice", *feature_names(config)]
-    overwrite_partitions(feats.select(*cols, "bucket"), f"{out}/features", "bucket", spread_by=REGION)
-    origins = feats.groupBy(REGION, "bucket").agg(F.min("origin_date").alias("origin_date"))
-    overwrite_partitions(origins, f"{out}/trend_origins", "bucket")
-    levels = panel.agg(F.array_sort(F.collect_set(TYPE)).alias("levels"))
-    levels.select(F.posexplode("levels").alias("position", "level")).write.mode("overwrite").parquet(
-        f"{out}/type_levels"
-    )
+
+def write_feature_table(spark: SparkSession, out: str, config: FeatureConfig = DEFAULT_CONFIG) -> None:
+    """Build the feature table of the stored panel anew, with the level list and the trend origins beside it."""
+    covered = versions.commits(spark, f"{out}/panel")[-1].number
+    panel = read_panel(spark, out, covered)
+    _write_beside(panel, out)
+    versions.publish(build_features(panel, config), f"{out}/features", whole=True, covers=covered)
+
+
+def _write_beside(panel: DataFrame, out: str) -> None:
+    versions.publish(panel.groupBy(REGION).agg(F.min(DATE).alias("origin_date")), f"{out}/trend_origins", whole=True)
+    versions.publish(ingest.panel_type_levels(panel), f"{out}/type_levels", whole=True)
 
 
 def read_feature_table(spark: SparkSession, out: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    cols = [DATE, REGION, TYPE, "AveragePrice", *feature_names(config)]
-    return spark.read.parquet(f"{out}/features").select(*[F.col(f"`{c}`") for c in cols])
+    return versions.read_version(spark, f"{out}/features", feature_table_schema(config), PANEL_KEYS)
+
+
+def update_feature_table(spark: SparkSession, out: str, config: FeatureConfig = DEFAULT_CONFIG) -> None:
+    """Bring the feature table up to the stored panel, writing only rows that the panel's changes reach.
+
+    The table remembers which version of the panel it covers, so an update that
+    was stopped, or left out after a merge, is made good by the next one.
+    """
+    covered = versions.commits(spark, f"{out}/features")[-1].covers
+    latest = versions.commits(spark, f"{out}/panel")[-1].number
+    if covered == latest:
+        return
+    changed = versions.changed_rows(spark, f"{out}/panel", PANEL_TABLE_SCHEMA, PANEL_KEYS, covered)
+    if changed is None:
+        write_feature_table(spark, out, config)
+        return
+    panel, before = read_panel(spark, out, latest), read_panel(spark, out, covered)
+    known = before.select(*PANEL_KEYS, F.lit(False).alias("added"))
+    changed = changed.select(*PANEL_KEYS).join(known, list(PANEL_KEYS), "left").select(*PANEL_KEYS, F.coalesce("added", F.lit(True)).alias("added"))
+    rows = reach.with_context(reach.reached_rows(panel, changed, config), config)
+    needed = panel.join(rows, list(PANEL_KEYS))
+    features = build_features(needed, config, carry=("reached", "first_date"), lending=panel, first_date="first_date").where("reached")
+    _write_beside(panel, out)
+    schema = feature_table_schema(config)
+    columns = [F.col(f"`{name}`") for name in schema.names]
+    versions.upsert(features.select(*columns), f"{out}/features", schema, PANEL_KEYS, covers=latest)
 
 
 def refresh_features(
     spark: SparkSession, reports: DataFrame, out: str, cutoff, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Build features as of ``cutoff``, merge later rows, recompute only what changed.
+    """Build features as of ``cutoff``, merge later rows, and update the rows that they reach.
 
-    A series' features depend on its own region's rows (both types feed the
-    pivoted and combined columns) and on the lending regions. So the buckets
-    of regions with late rows are recomputed, and all buckets when a lender
-    changed. The stored table then equals a full rebuild on all rows.
+    The stored table then equals a full rebuild on all rows.
     """
     ts = F.lit(cutoff).cast("timestamp")
     run_ingest(reports.where(F.col("loaded_at") <= ts), out)
-    write_feature_table(read_panel(spark, out).drop("report_id"), out, config)
-    touched = merge_late_reports(spark, reports.where(F.col("loaded_at") > ts), out)
-    lenders = list(config.aux_regions)
-    lender_changed = touched.where(F.col(REGION).isin(*lenders)).limit(1).count() > 0 if lenders else False
-    panel = read_panel(spark, out).drop("report_id")
-    if lender_changed:
-        write_feature_table(panel, out, config)
-    else:
-        buckets = touched.select(region_bucket().alias("bucket")).distinct()
-        write_feature_table(panel, out, config, buckets)
+    write_feature_table(spark, out, config)
+    merge_late_reports(spark, reports.where(F.col("loaded_at") > ts), out)
+    update_feature_table(spark, out, config)
     return read_feature_table(spark, out, config)
 
 

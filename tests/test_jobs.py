@@ -25,12 +25,6 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001, scratch):
     assert sorted(again.collect()) == sorted(want.collect())
 
 
-def test_refresh_without_lender_change_rewrites_only_touched_buckets(spark, sf001, scratch):
-    reports = read_weekly_reports(spark, sf001).where(F.col("region") != "National")
-    got = jobs.refresh_features(spark, reports, scratch, "2020-06-30 00:00:00")
-    assert sorted(got.collect()) == sorted(build_features(clean_panel(reports)).collect())
-
-
 def test_training_job_registers_each_run_once(spark, sf001, scratch):
     rows = training_rows(spark, sf001).where(F.col("Region").isin("Barbarbar", "National"))
     rows = rows.withColumn("n_estimators", F.lit(15)).withColumn("max_depth", F.lit(3))
@@ -104,23 +98,3 @@ def test_requests_get_the_stored_trees_values(spark, sf001, scratch):
     got = {r.request_id: r.prediction for r in answered(req.checked_requests(requests, models), requests, models).collect()}
     assert want and got.pop(99) == []
     assert got == {i: [v, v] for i, v in want.items()}
-
-
-def test_refresh_leaves_untouched_buckets_alone(spark, sf001, scratch):
-    import glob
-    import os
-
-    reports = read_weekly_reports(spark, sf001).where(F.col("region") != "National")
-    late = (F.col("loaded_at") > F.lit("2020-06-30 00:00:00").cast("timestamp")) & (F.col("region") == "Barbarbar")
-    jobs.run_ingest(reports.where(~late | late.isNull()), scratch)
-    jobs.write_feature_table(jobs.read_panel(spark, scratch).drop("report_id"), scratch)
-    files_before = {os.path.dirname(p): sorted(os.listdir(os.path.dirname(p))) for p in glob.glob(f"{scratch}/features/bucket=*/*.parquet")}
-    touched = jobs.merge_late_reports(spark, reports.where(late), scratch)
-    buckets = touched.select(jobs.region_bucket().alias("bucket")).distinct()
-    hit = {r.bucket for r in buckets.collect()}
-    jobs.write_feature_table(jobs.read_panel(spark, scratch).drop("report_id"), scratch, buckets=buckets)
-    untouched = [f for f in files_before if int(f.rsplit("=", 1)[1]) not in hit]
-    assert untouched and len(hit) == 1
-    for folder in untouched:
-        assert sorted(os.listdir(folder)) == files_before[folder]
-    assert sorted(jobs.read_feature_table(spark, scratch).collect()) == sorted(build_features(clean_panel(reports)).collect())
