@@ -140,26 +140,34 @@ def fit_regions(
     make_model: Callable[[dict, int], object] = make_boosted_trees,
     fits: tuple[str, ...] = (HOLDOUT, REFIT),
     by_region: bool = False,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """One fit result row per region of ``rows`` (keys, split, target, features, params).
 
     ``by_region`` says that the rows are partitioned on Region already, as
     the feature windows leave them, so that no second exchange is needed.
+    ``scope`` names columns that tell apart several panels in one frame; each
+    has models of its own.
     """
     param_cols = [c for c in PARAM_ORDER if c in rows.columns]
     slim = rows.select(
-        DATE, REGION, TYPE, "split", TARGET, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols], *param_cols
-    )
-    placed = slim if by_region else spread_groups(slim, REGION)
-    return placed.groupBy(REGION).applyInPandas(
-        fit_evaluate_refit(feature_cols, excluded, make_model, fits), FIT_RESULT_SCHEMA
+        *scope, DATE, REGION, TYPE, "split", TARGET, *[F.col(f"`{c}`").cast("double").alias(c) for c in feature_cols], *param_cols
     )
+    placed = slim if by_region else spread_groups(slim, *scope, REGION)
+    fit = fit_evaluate_refit(feature_cols, excluded, make_model, fits)
+
+    def fit_scoped(pdf: pd.DataFrame) -> pd.DataFrame:
+        return fit(pdf).assign(**{c: pdf[c].iloc[0] for c in scope})
+
+    kinds = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in scope)
+    return placed.groupBy(*scope, REGION).applyInPandas(fit_scoped, kinds + FIT_RESULT_SCHEMA)
 
 
-def test_predictions(results: DataFrame) -> DataFrame:
+def test_predictions(results: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """(Date, Region, Type, actual, prediction) of every hold-out row."""
     z = F.arrays_zip("test_dates", "test_types", "test_actual", "test_pred")
-    return results.select(REGION, F.explode(z).alias("t")).select(
+    return results.select(*scope, REGION, F.explode(z).alias("t")).select(
+        *scope,
         F.col("t.test_dates").cast("date").alias(DATE),
         REGION,
         F.col("t.test_types").alias(TYPE),

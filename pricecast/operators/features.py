@@ -26,7 +26,7 @@ from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.functions.calendar import calendar_columns, calendar_sql, weeks_between
 from pricecast.functions.calendar import calendar_names as calendar_mode_names
 from pricecast.operators.joins import by_region
-from pricecast.operators.stage1 import quoted, stage1
+from pricecast.operators.stage1 import quoted, scoped, stage1
 from pricecast.schema import COMBINED, DATE, LEVELS, MEASURES, REGION, TARGET, TYPE, level_column
 
 INT_FEATURES = ("Year", "Day", "Month", "DayofWeek", "WeekofYear", "Quarter")
@@ -103,9 +103,9 @@ SERIES_WINDOW = f"PARTITION BY {REGION}, {TYPE} ORDER BY {DATE} ASC NULLS LAST"
 REGION_WINDOW = f"PARTITION BY {REGION}"
 
 
-def lag_sql(source: str, k: int) -> str:
+def lag_sql(source: str, k: int, scope: tuple[str, ...] = ()) -> str:
     """The column ``k`` rows earlier in the row's (Region, Type) series."""
-    return f"lag({quoted(source)}, {k}) OVER ({SERIES_WINDOW})"
+    return f"lag({quoted(source)}, {k}) OVER ({scoped(SERIES_WINDOW, scope)})"
 
 
 def lag_matrix(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -115,7 +115,7 @@ def lag_matrix(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> Data
     )
 
 
-def aux_lender(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def aux_lender(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per (Date, Type) holding each lending region's lagged columns.
 
     The value at a date is the lender's column k rows earlier in its own
@@ -123,31 +123,33 @@ def aux_lender(stage: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> Data
     """
     specs = aux_specs(config)
     lenders = stage.where(F.col(REGION).isin(*config.aux_regions))
-    lagged = lenders.selectExpr(DATE, REGION, TYPE, *[f"{lag_sql(f, k)} AS {quoted(name)}" for name, _, f, k in specs])
-    return lagged.groupBy(DATE, TYPE).agg(
+    lagged = lenders.selectExpr(*scope, DATE, REGION, TYPE, *[f"{lag_sql(f, k, scope)} AS {quoted(name)}" for name, _, f, k in specs])
+    return lagged.groupBy(*scope, DATE, TYPE).agg(
         *[F.expr(f"max(CASE WHEN {REGION} = '{a}' THEN {quoted(name)} END)").alias(name) for name, a, _, _ in specs]
     )
 
 
-def attach_aux(frame: DataFrame, lender: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def attach_aux(
+    frame: DataFrame, lender: DataFrame, config: FeatureConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Left-join lent columns on (Date, Type); a lender's own rows get null.
 
     The lender table has one row per week and type level, so the calendar
     bounds it whatever the number of regions, and it is always broadcast.
     """
     specs = aux_specs(config)
-    joined = frame.join(F.broadcast(lender), [DATE, TYPE], "left")
+    joined = frame.join(F.broadcast(lender), [*scope, DATE, TYPE], "left")
     return joined.withColumns(
         {name: F.when(F.col(REGION) != F.lit(a), F.col(quoted(name))) for name, a, _, _ in specs}
     )
 
 
-def rolling_sql(source: str, config: FeatureConfig = DEFAULT_CONFIG) -> dict[str, str]:
+def rolling_sql(source: str, config: FeatureConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> dict[str, str]:
     """Trailing n-row statistics, null unless all n frame values are present."""
     out: dict[str, str] = {}
     src = quoted(source)
     for n in config.rolling_window_sizes:
-        frame = f"{SERIES_WINDOW} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+        frame = f"{scoped(SERIES_WINDOW, scope)} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
         full = f"count({src}) OVER ({frame}) = {n}"
         stat = lambda fn: f"CASE WHEN {full} THEN {fn}({src}) OVER ({frame}) END"
         if config.legacy_rolling:
@@ -188,6 +190,7 @@ def build_features(
     lending: DataFrame | None = None,
     partitions: int | None = None,
     first_date: str = DATE,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """The feature table: keys, target and features, one row per panel row.
 
@@ -196,23 +199,25 @@ def build_features(
     ``lending`` is the panel that auxiliary regions lend from, where ``panel``
     holds only some rows; ``first_date`` then names a carried column with each
     region's first date. ``partitions`` sets the number of region
-    partitions for a job that goes on to fit models on them.
+    partitions for a job that goes on to fit models on them. ``scope`` names
+    carried columns that tell apart several panels in one frame, each of which
+    gets its features as if it were alone.
     """
-    stage = stage1(by_region(panel, partitions=partitions), carry)
+    stage = stage1(by_region(panel, partitions=partitions), carry, scope)
     kept = [DATE, REGION, TYPE, quoted(TARGET), *[quoted(c) for c in carry]]
-    lagged = stage.selectExpr(*kept, *[f"{lag_sql(src, k)} AS {quoted(name)}" for name, src, k in lag_specs(config)])
+    lagged = stage.selectExpr(*kept, *[f"{lag_sql(src, k, scope)} AS {quoted(name)}" for name, src, k in lag_specs(config)])
     extra = {}
     if config.rolling_window_sizes:
-        extra.update(rolling_sql(config.rolling_column, config))
+        extra.update(rolling_sql(config.rolling_column, config, scope))
     extra.update(calendar_sql(quoted(DATE), config.calendar))
-    extra["origin_date"] = f"min({first_date}) OVER ({REGION_WINDOW})"
+    extra["origin_date"] = f"min({first_date}) OVER ({scoped(REGION_WINDOW, scope)})"
     extra.update(indicator_sql(levels))
     enriched = lagged.selectExpr("*", *[f"{sql} AS {quoted(n)}" for n, sql in extra.items()])
     if config.trend_index:
         enriched = enriched.selectExpr("*", f"CAST(floor(datediff({DATE}, origin_date) / 7) AS BIGINT) AS TimeIndex")
     if aux_specs(config):
         lenders = (panel if lending is None else lending).where(F.col(REGION).isin(*config.aux_regions))
-        enriched = attach_aux(enriched, aux_lender(stage1(lenders.repartition(REGION)), config), config)
+        enriched = attach_aux(enriched, aux_lender(stage1(lenders.repartition(REGION), scope, scope), config, scope), config, scope)
     keep_origin = ["origin_date"] if with_origin else []
     names = [quoted(n) for n in feature_names(config, levels)]
     return enriched.selectExpr(DATE, REGION, TYPE, *[quoted(c) for c in carry], quoted(TARGET), *names, *keep_origin)
@@ -256,11 +261,12 @@ def region_input_example(features: DataFrame, config: FeatureConfig = DEFAULT_CO
     return first.select(F.col(f"r.{DATE}").alias(DATE), REGION, F.col(f"r.{TYPE}").alias(TYPE), *[F.col(f"r.`{n}`").alias(n) for n in names])
 
 
-def future_panel_rows(panel: DataFrame, steps: int = 4) -> DataFrame:
+def future_panel_rows(panel: DataFrame, steps: int = 4, scope: tuple[str, ...] = ()) -> DataFrame:
     """Rows dated 1..steps weeks after each series' last date, measures null."""
-    last = panel.groupBy(REGION, TYPE).agg(F.max(DATE).alias("_last"))
-    fut = last.select(REGION, TYPE, "_last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    last = panel.groupBy(*scope, REGION, TYPE).agg(F.max(DATE).alias("_last"))
+    fut = last.select(*scope, REGION, TYPE, "_last", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
     return fut.select(
+        *scope,
         F.date_add(F.col("_last"), F.col("step") * 7).alias(DATE),
         REGION,
         TYPE,

@@ -118,6 +118,32 @@ def panel_as_of(reports: DataFrame, as_of) -> DataFrame:
     return clean_panel(reports.where(F.col("loaded_at") <= ts))
 
 
+def panel_history(reports: DataFrame) -> DataFrame:
+    """Every state a panel key was ever in, with the load times between which it held.
+
+    ``valid_to`` is the next state's ``valid_from``, null for the last. Of reports
+    loaded at the same time only the one with the largest id ever showed.
+    """
+    states = candidate_rows(good_reports(reports)).groupBy(*PANEL_KEYS, "loaded_at").agg(
+        F.max(F.struct("report_id", *[F.col(f"`{m}`") for m in MEASURES])).alias("w")
+    )
+    following = F.lead("loaded_at").over(Window.partitionBy(*PANEL_KEYS).orderBy("loaded_at"))
+    return states.select(
+        *PANEL_KEYS,
+        *[nan_to_null(F.col(f"w.`{m}`")).alias(m) for m in MEASURES],
+        "w.report_id",
+        F.col("loaded_at").alias("valid_from"),
+        following.alias("valid_to"),
+    )
+
+
+def panels_as_of(history: DataFrame, times: list) -> DataFrame:
+    """The panel at each of some load times, told apart by ``as_of``, from one read of its history."""
+    held = lambda t: (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
+    moments = F.filter(F.array(*[F.lit(t).cast("timestamp") for t in times]), held)
+    return history.select(F.explode(moments).alias("as_of"), *PANEL_KEYS, *[F.col(f"`{m}`") for m in MEASURES])
+
+
 def quarantine(reports: DataFrame) -> DataFrame:
     """Distinct bad rows with the first reason each fails."""
     bad = tag_reports(reports).where(F.col("reason").isNotNull())

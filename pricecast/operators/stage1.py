@@ -40,6 +40,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def scoped(window: str, scope: tuple[str, ...]) -> str:
+    """The window kept within one panel, where a frame holds several."""
+    return window.replace("PARTITION BY ", "PARTITION BY " + "".join(f"{quoted(c)}, " for c in scope), 1)
+
+
 def _agg(call: str, window: str | None) -> str:
     return call if window is None else f"{call} OVER ({window})"
 
@@ -96,15 +101,16 @@ def type_pivot(panel: DataFrame) -> DataFrame:
     return agg.selectExpr(DATE, REGION, f"{guarded_sql('_dup', quoted(cols[0]))} AS {quoted(cols[0])}", *[quoted(c) for c in cols[1:]])
 
 
-def stage1(panel: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def stage1(panel: DataFrame, carry: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
     """The 31-column stage-one table: one row per panel row.
 
     Computed with aggregate windows over (Region, Date), which hold at most
     one row per level, so no join back to the panel is needed. The caller
     decides the partitioning; a hash partitioning on Region satisfies it.
-    ``carry`` names extra panel columns passed through unchanged.
+    ``carry`` names extra panel columns passed through unchanged; ``scope`` names
+    those of them that tell apart several panels in one frame.
     """
-    w = WEEK_WINDOW
+    w = scoped(WEEK_WINDOW, scope)
     return panel.selectExpr(
         DATE,
         REGION,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.operators import ingest, stage1 as stage_ops
 from pricecast.schema import REGION
 from pricecast.session import new_run_dir
-from pricecast.sources import read_weekly_reports
+from pricecast.sources import read_weekly_reports, versions
 from pricecast.sources.csv import read_report_csv
 from pricecast.sources.tables import table_path
 
@@ -78,6 +78,15 @@ def panel_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return ingest.panel_as_of(read_weekly_reports(spark, data_dir), as_of)
 
 
+def panel_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every state the clean panel ever had, with the load times between which it held.
+
+    The history is written below ``out``, by default a new run folder.
+    """
+    history = ingest.panel_history(read_weekly_reports(spark, data_dir))
+    return versions.written(history, f"{out or new_run_dir(spark, 'panel_history')}/panel_history")
+
+
 def combined_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both product types of a region-week rolled into combined measures."""
     return stage_ops.combined_rollup(load_panel(spark, data_dir))

@@ -45,6 +45,13 @@ def publish(df: DataFrame, table: str, whole: bool, covers: int | None = None) -
     return number
 
 
+def written(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the table's next whole version and return it read back."""
+    publish(df, table, whole=True)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(f"{table}/data/{commits(spark, table)[-1].folder}")
+
+
 def _parts(spark: SparkSession, table: str, until: int | None) -> list:
     """The last whole version up to ``until`` and the partial ones after it."""
     seen = [c for c in commits(spark, table) if until is None or c.number <= until]
