@@ -37,6 +37,13 @@ PANEL_TABLE_SCHEMA = T.StructType(
         T.StructField("report_id", T.LongType()),
     ]
 )
+QUARANTINE_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        *[T.StructField(name, T.StringType()) for name in ("reason", "date_text", "region", "type")],
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
 
 
 def run_ingest(reports: DataFrame, out: str) -> None:
@@ -50,6 +57,10 @@ def read_panel(spark: SparkSession, out: str, until: int | None = None) -> DataF
     return versions.read_version(spark, f"{out}/panel", PANEL_TABLE_SCHEMA, PANEL_KEYS, until)
 
 
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return versions.read_version(spark, f"{out}/quarantine", QUARANTINE_TABLE_SCHEMA, ("report_id",))
+
+
 def merge_late_reports(spark: SparkSession, late: DataFrame, out: str) -> None:
     """Add the panel rows that raw rows change, and nothing else, as a new version.
 

@@ -13,12 +13,16 @@ to the panel types, so no inference pass runs over the data.
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.functions.parsing import strict_iso_date
 from pricecast.schema import DATE, MEASURES, REPORT_COLUMN_NAMES, TYPE, WEEKLY_REPORTS_SCHEMA
+from pricecast.session import shared_dir
 
 DROPPED_RAW = ("", "_c0", "Unnamed: 0", "year")
 
@@ -71,33 +75,52 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return frame.withColumns(casts)
 
 
+def header_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header): the first line of every delivered file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"), "value"
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    shared_dir(spark)  # names the checkpoint folder
+    return first.checkpoint()  # one short row per file
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Delivered report files in the layout of the weekly reports, ready for the ingest rules.
 
-    All files of a delivery share one header line. Texts stay as they are:
-    spaces, quotes and line breaks included, and no word stands for a missing
-    value. As a value may hold line breaks, a file is read by one task; large
-    deliveries come in many files.
+    Each file's own header line says where its columns are: files may differ in
+    order, lack columns, which are then null, or have further ones, which are
+    ignored. Two headers of a file that clean to the same name fail the read. A
+    delivery without any line gives no rows.
+
+    Texts stay as they are: spaces, quotes and line breaks included, and no word
+    stands for a missing value. As a value may hold line breaks, a file is read by
+    one task; large deliveries come in many files.
     """
-    headers = next_csv_fields(spark.read.text(path).first()[0])
-    schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(len(headers))])
-    raw = spark.read.schema(schema).csv(path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"')
-    place = {clean: f"_h{i}" for i, (_, clean) in enumerate(clean_header_names(headers)) if clean is not None}
+    headers = header_lines(spark, path)
     # The two delivery columns have no clean name of their own.
     names = {**REPORT_COLUMN_NAMES, "report_id": "Report_id", "loaded_at": "Loaded_at"}
+    layouts, widest = [], 1
+    for (line,) in headers.select("header").distinct().toLocalIterator():  # layouts, not files
+        fields = next_csv_fields(line)
+        place = {clean: i for i, (_, clean) in enumerate(clean_header_names(fields)) if clean is not None}
+        layouts.append((line, [place.get(names.get(f.name)) for f in WEEKLY_REPORTS_SCHEMA.fields]))
+        widest = max(widest, len(fields))
+    placed = headers.join(spark.createDataFrame(layouts, "header string, places array<int>"), "header").select("file", "places")
+
+    schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(widest)])
+    raw = spark.read.schema(schema).csv(path, header=True, multiLine=True, lineSep="\n", quote='"', escape='"')
+    cells = raw.select(F.col("_metadata.file_path").alias("file"), F.array(*schema.names).alias("cells")).join(placed, "file")
     columns = []
-    for field in WEEKLY_REPORTS_SCHEMA.fields:
-        text = F.col(place[names[field.name]]) if field.name in names else F.lit(None)
+    for i, field in enumerate(WEEKLY_REPORTS_SCHEMA.fields):
+        text = F.get("cells", F.col("places")[i])
         columns.append((text if field.dataType == T.StringType() else text.try_cast(field.dataType)).alias(field.name))
-    return raw.select(*columns)
+    return cells.select(*columns)
 
 
 def next_csv_fields(line: str) -> list[str]:
     """Split one CSV header line (quotes allowed) into its fields."""
-    import csv
-    import io
-
-    return next(csv.reader(io.StringIO(line)))
+    return next(csv.reader(io.StringIO(line)), [""])
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 
 from report_rows import report, reports_frame
 from pricecast.operators import requests as req
-from pricecast.plans import backtests, evaluation, panel, tuning
+from pricecast.plans import backtests, evaluation, jobs, panel, tuning
 from pricecast.plans.training import training_rows
 from pricecast.schema import FEATURE_CONFIGS_SCHEMA, MODEL_REGISTRY_SCHEMA, PARAM_ENTRIES_SCHEMA
 
@@ -116,4 +116,4 @@ def test_delivered_files_keep_every_text(spark, scratch):
     assert set(got) == set(names)
     one = got["NA"]
     assert (one.Type, one.AveragePrice, one.XLargeBags, one.loaded_at.microsecond) == ("organic", 0.1, None, 4)
-    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["missing_region"]
+    assert [r.reason for r in jobs.read_quarantine(spark, f"{scratch}/out").collect()] == ["missing_region"]
