@@ -109,3 +109,25 @@ def test_tables_stored_as_folders_stream_too(spark, sf001, scratch):
     read_score_requests(spark, sf001).repartition(3).write.parquet(f"{folder}/score_requests.parquet")
     read_model_registry(spark, sf001).write.parquet(f"{folder}/model_registry.parquet")
     assert stream_score_requests(spark, folder).count() == stream_score_requests(spark, sf001).count() > 0
+
+
+def test_late_retries_are_neither_lost_nor_scored_twice_while_the_state_stays_small(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    reqs = read_score_requests(spark, sf001).dropDuplicates(["request_id"]).where("region = 'National'").orderBy("request_id").limit(120)
+    rows = reqs.collect()
+    parts = [rows[i:i + 10] for i in range(0, 100, 10)]
+    parts += [rows[:20] + rows[100:110], rows[5:8] + rows[110:]]  # retries long after their first copies, with new ones among them
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, reqs.schema).coalesce(1).write.parquet(f"{scratch}/src/part={i}")
+    brief = 1 / 3600
+    root, registry_table = f"{scratch}/out", read_model_registry(spark, sf001)
+    stream = stream_scoring.request_stream(spark, f"{scratch}/src/*", files_per_batch=1, remember_hours=brief)
+    query = stream_scoring.run_request_scoring(stream, lambda: registry_table, root, f"{scratch}/ck", remember_hours=brief)
+    query.awaitTermination()
+    expected = requests.prediction_rows(requests.accepted_predictions(requests.checked_requests(reqs, registry.serving_models(registry_table))))
+    assert sorted(stream_scoring.read_predictions(spark, root).collect()) == sorted(expected.collect())
+    remembered = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert len(remembered) >= len(parts) and max(remembered) <= 50
+    days = spark.read.parquet(f"{root}/answered").select("day").distinct().count()
+    assert days == reqs.select(F.to_date("sent_at")).distinct().count()
