@@ -38,6 +38,7 @@ SPARK_TYPE_OF_SIGNATURE = {
 
 _MODEL_FIELDS = (
     "model_name", "version", "region", "run_id", "registered_at", "backend", "uri", "signature", "intercept", "coefficients",
+    "feature_state",
 )
 
 

@@ -11,7 +11,6 @@ recomputes from the written table, not from the raw input.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from pricecast.models.saved import saved_trees
 from pricecast.operators import evaluate, ingest, reach
 from pricecast.operators.features import aux_specs, build_features, feature_names, feature_type
 from pricecast.operators.registry import TREE_BACKEND, serving_models
+from pricecast.plans import registration
 from pricecast.schema import DATE, LEVELS, MEASURES, MODEL_REGISTRY_SCHEMA, PANEL_KEYS, REGION, TARGET, TYPE
 from pricecast.sources import versions
 
@@ -170,8 +170,9 @@ def run_training(
     and every step reads them back. ``param_entries`` (region, key, value_text)
     gives the text of parameters that the models don't know. All tables have one
     folder per job run, which a rerun overwrites. Models are saved before
-    their registry rows are appended, and a run that is registered already
-    keeps its version and gets no second row. Returns the summary of the runs.
+    their registry rows are appended; their versions are their own even if other
+    jobs register at the same time. A run that is registered already keeps its
+    version and gets no second row. Returns the summary of the runs.
     """
     from pricecast.operators import params as param_ops
     from pricecast.plans.training import fitted_names, metric_rows, run_id, training_summary
@@ -186,14 +187,10 @@ def run_training(
     rows = stored(rows, "training_rows")
     results = stored(grouped.fit_regions(rows, names, excluded), "fit_results")
 
-    if _exists(spark, registry_path):
-        registry = spark.read.schema(MODEL_REGISTRY_SCHEMA).parquet(registry_path)
-    else:
-        registry = spark.createDataFrame([], MODEL_REGISTRY_SCHEMA)
-    registered = registry.select("run_id", F.col("version").alias("_registered"))
-    summary = training_summary(results, registry, experiment, run_tag).join(registered, "run_id", "left")
-    version = F.coalesce("_registered", "model_version").alias("model_version")
-    summary = stored(summary.select(*[c for c in summary.columns if c not in ("model_version", "_registered")], version), "runs")
+    registry = registration.read_registry(spark, registry_path)
+    summary = stored(training_summary(results, experiment, run_tag), "trained")
+    claimed = registration.claim_versions(spark, registry_path, summary).withColumnRenamed("version", "model_version")
+    summary = stored(summary.join(claimed, ["model_name", "run_id"]).select(*summary.columns, "model_version"), "runs")
 
     run_ids = summary.select(REGION, "run_id")
     resolved = rows.select(REGION, *param_ops.PARAM_ORDER, "ignored_keys").dropDuplicates([REGION])
@@ -237,15 +234,6 @@ def run_training(
     return summary
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table is readable at ``path`` (a first run has none yet)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def score_feature_rows_with_trees(
     spark: SparkSession, features: DataFrame, registry_path: str, config: FeatureConfig = DEFAULT_CONFIG
 ) -> DataFrame:

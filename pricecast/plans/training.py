@@ -101,11 +101,9 @@ def gbt_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select(REGION, "n_fit", "n_features", "in_sample_mse")
 
 
-def training_summary(
-    results: DataFrame, registry: DataFrame, experiment: str, run_tag: str
-) -> DataFrame:
-    """One row per trained region: run id, sizes, hold-out metrics, model name and version."""
-    trained = results.where(F.col("n_train") > 0).select(
+def training_summary(results: DataFrame, experiment: str, run_tag: str) -> DataFrame:
+    """One row per trained region: run id, sizes, hold-out metrics and model name."""
+    return results.where(F.col("n_train") > 0).select(
         REGION,
         run_id(experiment, run_tag, F.col(REGION)).alias("run_id"),
         "n_train",
@@ -114,7 +112,6 @@ def training_summary(
         array_mape(F.col("test_actual"), F.col("test_pred")).alias("test_mape"),
         model_name(F.col(REGION)).alias("model_name"),
     )
-    return reg.next_versions(registry, trained)
 
 
 def publish_models(
@@ -182,7 +179,7 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's hold-out test_mse and test_mape as metric rows."""
     tag = new_run_tag()
     results = fit_results(spark, data_dir, grouped.HOLDOUT)
-    return metric_rows(training_summary(results, read_model_registry(spark, data_dir), DEFAULT_EXPERIMENT, tag))
+    return metric_rows(training_summary(results, DEFAULT_EXPERIMENT, tag))
 
 
 def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:

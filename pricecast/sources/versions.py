@@ -2,15 +2,19 @@
 
 Every version is a folder of its own: either the whole table, or only the rows
 that are new or changed since the one before. A version counts from the moment its
-line is in the table's commit list, which is written last. A job that stops
-earlier leaves a folder that nobody reads, and a frame read before a commit keeps
-showing the same rows after it.
+numbered file is in the table's commit folder, which is written last. A job that
+stops earlier leaves a folder that nobody reads, and a frame read before a commit
+keeps showing the same rows after it.
 
-A table has one writer at a time; readers need no lock. Keys are never null.
+Several jobs may write at once: the file of a number is made by renaming, which file
+systems like HDFS refuse when the name is taken, so each number goes to one job and
+the others move on to the next. Keys are never null.
 """
 
 from __future__ import annotations
 
+import json
+import threading
 import uuid
 from functools import reduce
 
@@ -25,31 +29,62 @@ COMMIT_SCHEMA = "number long, folder string, whole boolean, covers long"
 MOST_PARTS = 30
 
 
+#: Local file systems replace the target of a renaming, so jobs of one process take turns.
+_RENAMING = threading.Lock()
+
+
+class NumberTaken(Exception):
+    """Another job has published the version number that this one wanted."""
+
+
 def commits(spark: SparkSession, table: str) -> list:
     """The table's versions in order; none for a table that doesn't exist yet."""
     try:
-        found = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/commits")
+        found = spark.read.schema(COMMIT_SCHEMA).json(f"{table}/commits")
     except AnalysisException:
         return []
     return sorted(found.collect())  # one short line per version
 
 
-def publish(df: DataFrame, table: str, whole: bool, covers: int | None = None) -> int:
-    """Write ``df`` as the table's next version and return its number."""
+def _commit(spark: SparkSession, table: str, line: dict) -> bool:
+    """Make the file of a version number, unless there is one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(f"{table}/commits/{line['number']:09d}.json")
+    draft = hadoop.Path(f"{table}/commits/.{uuid.uuid4().hex}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = files.create(draft, False)
+    out.write(bytearray(json.dumps(line).encode()))
+    out.close()
+    with _RENAMING:
+        if not files.exists(target) and files.rename(draft, target):
+            return True
+    files.delete(draft, False)
+    return False
+
+
+def publish(df: DataFrame, table: str, whole: bool, covers: int | None = None, number: int | None = None) -> int:
+    """Write ``df`` as the table's next version and return its number.
+
+    With ``number``, it becomes that version or raises :class:`NumberTaken`: for
+    rows that are only right as long as nobody else has added any.
+    """
     spark = df.sparkSession
-    number = max((c.number for c in commits(spark, table)), default=0) + 1
     folder = uuid.uuid4().hex
     df.write.parquet(f"{table}/data/{folder}")
-    line = spark.createDataFrame([(number, folder, whole, covers)], COMMIT_SCHEMA)
-    line.coalesce(1).write.mode("append").parquet(f"{table}/commits")
-    return number
+    while True:
+        wanted = number or max((c.number for c in commits(spark, table)), default=0) + 1
+        if _commit(spark, table, {"number": wanted, "folder": folder, "whole": whole, "covers": covers}):
+            return wanted
+        if number:
+            raise NumberTaken(f"{table}: {number}")
 
 
 def written(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the table's next whole version and return it read back."""
-    publish(df, table, whole=True)
+    number = publish(df, table, whole=True)
     spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(f"{table}/data/{commits(spark, table)[-1].folder}")
+    folder = next(c.folder for c in commits(spark, table) if c.number == number)
+    return spark.read.schema(df.schema).parquet(f"{table}/data/{folder}")
 
 
 def _parts(spark: SparkSession, table: str, until: int | None) -> list:
