@@ -216,6 +216,17 @@ def validation_summary(checked: DataFrame) -> DataFrame:
     )
 
 
+def rejected_requests(checked: DataFrame) -> DataFrame:
+    """Rejected requests with their reason and the errors of their records as ``field:problem``."""
+    errors = F.flatten(
+        F.transform(
+            F.coalesce(F.col("problems"), F.array()),
+            lambda rec: F.transform(rec, lambda p: F.concat_ws(":", p["field"], p["problem"])),
+        )
+    )
+    return checked.where(F.col("status") == "rejected").select("request_id", "region", "reason", errors.alias("errors"))
+
+
 def rejected_details(checked: DataFrame) -> DataFrame:
     """(request_id, pos, field, problem) for every failing field of checked requests."""
     rows = checked.where(F.col("problems").isNotNull()).select(

@@ -13,8 +13,10 @@ from pricecast.operators import evaluate
 from pricecast.operators.features import lag_sql
 from pricecast.operators.joins import by_region
 from pricecast.operators.stage1 import quoted, stage1
+from pricecast.plans.jobs import write_run
 from pricecast.plans.panel import load_panel
 from pricecast.schema import DATE, LEVELS, PANEL_KEYS, PRICE, REGION, TARGET, TYPE, level_column
+from pricecast.session import new_run_dir
 
 LAG = 4
 
@@ -48,9 +50,10 @@ def rolling_origin_naive_backtest(spark: SparkSession, data_dir: str) -> DataFra
     return evaluate.rolling_origin_naive_backtest(price_lags(spark, data_dir))
 
 
-def forecast_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training history, hold-out actuals and naive forecasts as one long table."""
-    return evaluate.naive_forecast_trace(price_lags(spark, data_dir))
+def forecast_trace(spark: SparkSession, data_dir: str, out: str | None = None, run_tag: str = "naive") -> DataFrame:
+    """Training history, hold-out actuals and naive forecasts as one long table, with a partition per run below ``out``."""
+    trace = evaluate.naive_forecast_trace(price_lags(spark, data_dir))
+    return write_run(trace, f"{out or new_run_dir(spark, 'forecast_trace')}/forecast_trace", run_tag)
 
 
 def linear_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,41 @@ from pyspark.sql import functions as F
 
 from pricecast.config import DEFAULT_CONFIG, FeatureConfig
 from pricecast.operators import features as feat
+from pricecast.operators.calendar_lags import build_calendar_features
 from pricecast.operators.stage1 import stage1
+from pricecast.plans.jobs import write_panel_facts
 from pricecast.plans.panel import load_panel
 from pricecast.schema import PANEL_KEYS, REGION
-from pricecast.sources import read_param_entries
+from pricecast.session import new_run_dir
+from pricecast.sources import read_param_entries, versions
 
 
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage1(load_panel(spark, data_dir).repartition(REGION))
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys, price target and every feature, for all regions at once."""
     return feat.build_features(load_panel(spark, data_dir), config)
 
 
+def build_feature_table(
+    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, out: str | None = None
+) -> DataFrame:
+    """The feature rows, written below ``out`` with the level list and each region's trend origin beside them."""
+    out = out or new_run_dir(spark, "build_feature_table")
+    write_panel_facts(load_panel(spark, data_dir), out)
+    return versions.written(feature_rows(spark, data_dir, config), f"{out}/features")
+
+
+def calendar_feature_table(
+    spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG, out: str | None = None
+) -> DataFrame:
+    """The same table with lags and rolling statistics counted in calendar weeks, so that missing weeks don't shift them."""
+    rows = build_calendar_features(load_panel(spark, data_dir), config)
+    return versions.written(rows, f"{out or new_run_dir(spark, 'calendar_feature_table')}/features")
+
+
 def lag_matrix(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every non-target stage-one measure lagged by rows within its series."""
     return feat.lag_matrix(_stage(spark, data_dir), config)
@@ -94,7 +114,7 @@ def target_region_features(
 
 def region_input_example(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each region's first feature row, stored with its model as an example."""
-    return feat.region_input_example(build_feature_table(spark, data_dir, config), config)
+    return feat.region_input_example(feature_rows(spark, data_dir, config), config)
 
 
 def future_feature_rows(spark: SparkSession, data_dir: str, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:

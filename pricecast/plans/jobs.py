@@ -88,11 +88,12 @@ def write_feature_table(spark: SparkSession, out: str, config: FeatureConfig = D
     """Build the feature table of the stored panel anew, with the level list and the trend origins beside it."""
     covered = versions.commits(spark, f"{out}/panel")[-1].number
     panel = read_panel(spark, out, covered)
-    _write_beside(panel, out)
+    write_panel_facts(panel, out)
     versions.publish(build_features(panel, config), f"{out}/features", whole=True, covers=covered)
 
 
-def _write_beside(panel: DataFrame, out: str) -> None:
+def write_panel_facts(panel: DataFrame, out: str) -> None:
+    """The trend origin of each region and the list of product types, which belong to a feature table."""
     versions.publish(panel.groupBy(REGION).agg(F.min(DATE).alias("origin_date")), f"{out}/trend_origins", whole=True)
     versions.publish(ingest.panel_type_levels(panel), f"{out}/type_levels", whole=True)
 
@@ -121,7 +122,7 @@ def update_feature_table(spark: SparkSession, out: str, config: FeatureConfig =
     rows = reach.with_context(reach.reached_rows(panel, changed, config), config)
     needed = panel.join(rows, list(PANEL_KEYS))
     features = build_features(needed, config, carry=("reached", "first_date"), lending=panel, first_date="first_date").where("reached")
-    _write_beside(panel, out)
+    write_panel_facts(panel, out)
     schema = feature_table_schema(config)
     columns = [F.col(f"`{name}`") for name in schema.names]
     versions.upsert(features.select(*columns), f"{out}/features", schema, PANEL_KEYS, covers=latest)
@@ -153,6 +154,13 @@ def signature_column(names_col: str = "feature_names", config: FeatureConfig = D
     return F.transform(F.col(names_col), lambda n: F.struct(n.alias("name"), types[n].alias("type")))
 
 
+def write_run(df: DataFrame, table: str, run_tag: str) -> DataFrame:
+    """Write a run's rows of a table and return them read back; repeating the run replaces them."""
+    path = f"{table}/run_tag={run_tag}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_training(
     spark: SparkSession,
     rows: DataFrame,
@@ -178,9 +186,7 @@ def run_training(
     from pricecast.plans.training import fitted_names, metric_rows, run_id, training_summary
 
     def stored(df: DataFrame, table: str) -> DataFrame:
-        path = f"{out}/{table}/run_tag={run_tag}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return write_run(df, f"{out}/{table}", run_tag)
 
     names = fitted_names(config)
     excluded = {name: lender for name, lender, _, _ in aux_specs(config)}

@@ -97,10 +97,10 @@ def type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_ops.type_pivot(load_panel(spark, data_dir))
 
 
-def build_stage1_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each panel row with both types' measures, combined measures and target."""
-    panel = load_panel(spark, data_dir)
-    return stage_ops.stage1(panel.repartition(REGION))
+def build_stage1_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each panel row with both types' measures, combined measures and target, written below ``out``."""
+    stage = stage_ops.stage1(load_panel(spark, data_dir).repartition(REGION))
+    return versions.written(stage, f"{out or new_run_dir(spark, 'build_stage1_table')}/stage1")
 
 
 def panel_type_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricecast.functions.calendar import weeks_between
+from pricecast.functions.parsing import strict_iso_date
 from pricecast.operators import evaluate, ingest, registry as reg, requests as req
-from pricecast.operators.features import feature_names, future_feature_rows as future_rows
-from pricecast.plans.features import build_feature_table
+from pricecast.operators.features import build_features, feature_names, future_feature_rows as future_rows, future_panel_rows
+from pricecast.plans.features import feature_rows
 from pricecast.plans.panel import load_panel
-from pricecast.schema import DATE, REGION, TARGET, TYPE
-from pricecast.sources import read_model_registry, read_score_requests, read_weekly_reports
+from pricecast.schema import DATE, MEASURES, PANEL_KEYS, REGION, TARGET, TYPE
+from pricecast.session import new_run_dir
+from pricecast.sources import read_model_registry, read_score_requests, read_weekly_reports, versions
+from pricecast.streaming import scoring
 
 
 def serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +56,12 @@ def request_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.record_fields(request_records(spark, data_dir))
 
 
-def validate_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted or rejected, with the first failing reason, per request."""
-    return req.validation_summary(checked_requests(spark, data_dir))
+def validate_request_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Accepted or rejected, with the first failing reason, per request; rejected ones are written with their errors."""
+    out = out or new_run_dir(spark, "validate_request_records")
+    checked = checked_requests(spark, data_dir)
+    versions.publish(req.rejected_requests(checked), f"{out}/rejected", whole=True)
+    return req.validation_summary(checked)
 
 
 def rejected_record_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,40 +74,72 @@ def reject_unknown_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.unknown_region_requests(read_score_requests(spark, data_dir), serving_models(spark, data_dir))
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return req.accepted_predictions(checked_requests(spark, data_dir))
+def score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every record of accepted requests scored by its region's serving model.
 
-
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of accepted requests scored by its region's serving model."""
-    return req.prediction_rows(_responses(spark, data_dir))
+    Predictions, responses and rejected requests are written below ``out``.
+    """
+    out = out or new_run_dir(spark, "score_requests")
+    scoring.score_batch(read_score_requests(spark, data_dir), 0, serving_models(spark, data_dir), out)
+    return scoring.read_predictions(spark, out)
 
 
-def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One response per accepted request: its predictions in record order."""
-    return _responses(spark, data_dir).select("request_id", "region", "prediction")
+def prediction_responses(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One response per accepted request: its predictions in record order, written with its JSON text."""
+    responses = req.accepted_predictions(checked_requests(spark, data_dir))
+    text = F.to_json(F.struct("region", "prediction")).alias("response")
+    responses = versions.written(
+        responses.select("request_id", "region", "prediction", text), f"{out or new_run_dir(spark, 'prediction_responses')}/responses"
+    )
+    return responses.drop("response")
 
 
 def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical feature rows scored by their region's serving model."""
     scored = req.score_feature_table(
-        build_feature_table(spark, data_dir), serving_models(spark, data_dir), feature_names()
+        feature_rows(spark, data_dir), serving_models(spark, data_dir), feature_names()
     )
     return scored.select(
         DATE, REGION, TYPE, F.col(TARGET).alias("actual"), "model_name", F.col("model_version").cast("int"), "prediction"
     )
 
 
-def forecast_four_weeks_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts for the four weeks after each series' last observed week."""
+def forecast_four_weeks_ahead(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Forecasts for the four weeks after each series' last observed week, written below ``out``."""
     future = future_rows(load_panel(spark, data_dir))
     scored = req.score_feature_table(future, serving_models(spark, data_dir), feature_names())
-    return scored.select(DATE, REGION, TYPE, "step", "model_name", F.col("model_version").cast("int"), "prediction")
+    forecasts = scored.select(DATE, REGION, TYPE, "step", "model_name", F.col("model_version").cast("int"), "prediction")
+    return versions.written(forecasts, f"{out or new_run_dir(spark, 'forecast_four_weeks_ahead')}/forecasts")
+
+
+def forecast_with_ranges(spark: SparkSession, data_dir: str, low: float = 0.1, high: float = 0.9, out: str | None = None) -> DataFrame:
+    """Four-week forecasts, each with the range that its region's hold-out errors support, written below ``out``.
+
+    The trend index counts from the origin that the serving model was trained with,
+    so that reports delivered later for earlier weeks don't move it; only models
+    that came without one use the panel's.
+    """
+    panel = load_panel(spark, data_dir)
+    observed = panel.select(*PANEL_KEYS, *[F.col(f"`{m}`") for m in MEASURES], F.lit(None).cast("int").alias("step"))
+    features = build_features(observed.unionByName(future_panel_rows(panel)), carry=("step",), with_origin=True)
+    models = serving_models(spark, data_dir)
+    stored = strict_iso_date(F.get_json_object("feature_state", "$.time_origin"))
+    trained = features.join(models.select(REGION, stored.alias("trained_from")), REGION)
+    trained = trained.withColumn("TimeIndex", weeks_between(F.col(DATE), F.coalesce("trained_from", "origin_date")))
+    past = req.score_feature_table(evaluate.with_holdout(trained.where("step IS NULL")), models, feature_names())
+    errors = past.where("split = 'test'").select(REGION, (F.col(TARGET) - F.col("prediction")).alias("error")).where("error IS NOT NULL")
+    spread = errors.groupBy(REGION).agg(F.percentile("error", F.array(F.lit(low), F.lit(high))).alias("q"))
+    scored = req.score_feature_table(trained.where("step IS NOT NULL"), models, feature_names()).join(spread, REGION, "left")
+    forecasts = scored.select(
+        DATE, REGION, TYPE, "model_name", F.col("model_version").cast("int"), "TimeIndex", "prediction",
+        (F.col("prediction") + F.col("q")[0]).alias("lower"), (F.col("prediction") + F.col("q")[1]).alias("upper"),
+    )
+    return versions.written(forecasts, f"{out or new_run_dir(spark, 'forecast_with_ranges')}/forecasts")
 
 
 def compare_models_to_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving model versus naive forecast on the same hold-out rows, per region."""
-    features = evaluate.with_holdout(build_feature_table(spark, data_dir))
+    features = evaluate.with_holdout(feature_rows(spark, data_dir))
     scored = req.score_feature_table(features, serving_models(spark, data_dir), feature_names())
     test = scored.where(F.col("split") == "test").withColumn("naive", evaluate.naive_forecast())
     usable = F.col(TARGET).isNotNull() & F.col("prediction").isNotNull() & F.col("naive").isNotNull()
@@ -125,7 +164,7 @@ def model_drift_report(spark: SparkSession, data_dir: str, recent_weeks: int = 4
     A model needs retraining when the recent mean squared error exceeds
     ``factor`` times the hold-out's. The recent weeks don't count as hold-out.
     """
-    features = evaluate.with_holdout(build_feature_table(spark, data_dir))
+    features = evaluate.with_holdout(feature_rows(spark, data_dir))
     scored = req.score_feature_table(features, serving_models(spark, data_dir), feature_names())
     week = F.dense_rank().over(Window.partitionBy(REGION).orderBy(F.col(DATE).desc()))
     parts = scored.withColumn("part", F.when(week <= recent_weeks, F.lit("recent")).when(F.col("split") == "test", F.lit("holdout")))
@@ -144,7 +183,7 @@ def model_drift_report(spark: SparkSession, data_dir: str, recent_weeks: int = 4
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and model input, the values clients send beside those of the training features."""
     values = F.array(*[F.struct(F.lit(n).alias("field"), F.col(f"`{n}`").cast("double").alias("value")) for n in feature_names()])
-    trained = build_feature_table(spark, data_dir).select(REGION, F.explode(values).alias("v")).select(REGION, "v.*")
+    trained = feature_rows(spark, data_dir).select(REGION, F.explode(values).alias("v")).select(REGION, "v.*")
     return req.value_shift(req.served_values(checked_requests(spark, data_dir)), trained)
 
 

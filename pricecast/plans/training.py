@@ -19,8 +19,9 @@ from pricecast.operators import evaluate, params as param_ops, registry as reg
 from pricecast.operators.features import aux_specs, build_features, feature_names
 from pricecast.operators.joins import group_partitions
 from pricecast.operators.params import PARAM_ORDER
+from pricecast.plans.jobs import write_run
 from pricecast.plans.panel import load_panel
-from pricecast.schema import DATE, MODEL_REGISTRY_SCHEMA, REGION, TYPE
+from pricecast.schema import DATE, LEVELS, MODEL_REGISTRY_SCHEMA, REGION, TYPE
 from pricecast.session import new_run_dir
 from pricecast.sources import read_model_registry, read_param_entries, read_score_requests
 
@@ -95,9 +96,18 @@ def gbt_holdout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.test_predictions(results)
 
 
-def gbt_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree model refitted on all rows of each region."""
-    results = fit_results(spark, data_dir, grouped.REFIT).where(F.col("n_fit") > 0)
+def gbt_refit(spark: SparkSession, data_dir: str, out: str | None = None, run_tag: str | None = None) -> DataFrame:
+    """Boosted-tree model refitted on all rows of each region.
+
+    Each model is saved below ``out`` with its feature order and, in
+    ``feature_state``, its type levels, trend origin and way with missing values.
+    """
+    origins = load_panel(spark, data_dir).groupBy(REGION).agg(F.min(DATE).alias("origin_date"))
+    results = fit_results(spark, data_dir, grouped.REFIT).where(F.col("n_fit") > 0).join(origins, REGION)
+    saved = results.select(
+        REGION, "n_fit", "n_features", "in_sample_mse", "feature_names", "model", grouped.feature_state(F.col("origin_date"), LEVELS).alias("feature_state")
+    )
+    results = write_run(saved, f"{out or new_run_dir(spark, 'gbt_refit')}/models", run_tag or new_run_tag())
     return results.select(REGION, "n_fit", "n_features", "in_sample_mse")
 
 
@@ -150,15 +160,16 @@ def train_region_models(spark: SparkSession, data_dir: str, targets: tuple[str,
 
 
 def run_params_log(
-    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, run_tag: str | None = None
+    spark: SparkSession, data_dir: str, experiment: str = DEFAULT_EXPERIMENT, run_tag: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Every parameter handed to each region's model, and whether it applied."""
+    """Every parameter handed to each region's model, and whether it applied; added to the run table below ``out``."""
     run_tag = run_tag or new_run_tag()
     panel = load_panel(spark, data_dir)
     resolved = resolved_params(spark, data_dir, panel)
     raw = param_ops.latest_param_entries(read_param_entries(spark, data_dir))
     runs = resolved.select(REGION, run_id(experiment, run_tag, F.col(REGION)).alias("run_id"))
-    return param_ops.param_log_rows(resolved, raw, runs, experiment, APPLIED_PARAMS)
+    rows = param_ops.param_log_rows(resolved, raw, runs, experiment, APPLIED_PARAMS)
+    return write_run(rows, f"{out or new_run_dir(spark, 'run_params_log')}/run_params", run_tag)
 
 
 def metric_rows(summary: DataFrame) -> DataFrame:
@@ -175,11 +186,12 @@ def metric_rows(summary: DataFrame) -> DataFrame:
     ).select("run_id", REGION, "m.metric", "m.value")
 
 
-def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's hold-out test_mse and test_mape as metric rows."""
-    tag = new_run_tag()
+def run_metrics_log(spark: SparkSession, data_dir: str, run_tag: str | None = None, out: str | None = None) -> DataFrame:
+    """Each run's hold-out test_mse and test_mape as metric rows, added to the run table below ``out``."""
+    tag = run_tag or new_run_tag()
     results = fit_results(spark, data_dir, grouped.HOLDOUT)
-    return metric_rows(training_summary(results, DEFAULT_EXPERIMENT, tag))
+    rows = metric_rows(training_summary(results, DEFAULT_EXPERIMENT, tag))
+    return write_run(rows, f"{out or new_run_dir(spark, 'run_metrics_log')}/run_metrics", tag)
 
 
 def grouped_fit(spark: SparkSession, data_dir: str) -> DataFrame:

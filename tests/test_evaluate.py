@@ -73,9 +73,9 @@ def test_linear_baseline_matches_closed_form(spark):
 
 def test_lean_inputs_equal_the_feature_table(spark, sf001):
     from pricecast.plans import evaluation
-    from pricecast.plans.features import build_feature_table
+    from pricecast.plans.features import feature_rows
 
-    full = build_feature_table(spark, sf001)
+    full = feature_rows(spark, sf001)
     assert sorted(evaluation.forecast_trace(spark, sf001).collect()) == sorted(evaluate.naive_forecast_trace(full).collect())
     assert sorted(evaluation.rolling_origin_naive_backtest(spark, sf001).collect()) == sorted(
         evaluate.rolling_origin_naive_backtest(full).collect()

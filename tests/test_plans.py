@@ -14,7 +14,7 @@ def plan(df) -> str:
 
 
 def test_feature_plan_has_no_python_and_partitioned_windows(spark, sf001):
-    text = plan(features.build_feature_table(spark, sf001))
+    text = plan(features.feature_rows(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "Window [" in text
     assert "SinglePartition" not in text
