@@ -122,6 +122,13 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, id_col: st
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no item window; rows without an id stay."""
-    found = contamination(docs, items, width, id_col, text_col).where("contaminated").select(id_col).distinct()
+    """The rows of ``docs`` that hold no window of an item; rows without an id stay.
+
+    An item of fewer than ``width`` words may be a usual phrase, so it only counts
+    where such items make up half of a document's words.
+    """
+    whole, short = F.filter("hits", lambda h: h["length"] >= width), F.filter("hits", lambda h: h["length"] < width)
+    mostly = 2 * covered_words(short) >= F.col("n_words")
+    leaks = scan(docs, items, width, id_col, text_col).where((F.size(whole) > 0) | ((F.size(short) > 0) & mostly))
+    found = leaks.select(F.col("doc").alias(id_col)).distinct()
     return docs.join(found, id_col, "left_anti").select(docs.columns)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -127,10 +128,24 @@ def _ibans(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
         m = pattern.search(text, m.start() + (end or 1))
 
 
+def _merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order and apart from each other."""
+    starts, ends = [], []
+    for s in sorted(spans, key=lambda s: s.start):
+        if ends and s.start < ends[-1]:
+            ends[-1] = max(ends[-1], s.end)
+        else:
+            starts.append(s.start)
+            ends.append(s.end)
+    return starts, ends
+
+
 def _added(text: str, taken: list[Span]) -> Iterator[Span]:
+    starts, ends = _merged(taken)
     for kind, pattern, score, context in _ADDED:
         for start, end in _ibans(text, pattern) if kind == "iban" else map(re.Match.span, pattern.finditer(text)):
-            if any(s.start < end and start < s.end for s in taken):
+            before = bisect_left(starts, end)
+            if before and ends[before - 1] > start:
                 continue
             total = score + (_CHECKSUM_GAIN if kind == "iban" else 0)
             if context.search(text, max(0, start - CONTEXT_CHARS), start):

@@ -58,8 +58,10 @@ def _terms(words: F.Column) -> F.Column:
 def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     """Terms of toxic texts with their log odds, from rows of ``text`` and ``label``.
 
-    A term counts once per text. It must occur in at least three toxic texts and
-    one in fifty of them, and be twenty times as frequent there as elsewhere.
+    A term counts once per text. It must be twenty times as frequent in toxic texts
+    as elsewhere, and occur in at least three of them and one in fifty, or so often
+    that chance doesn't explain it even for one of all terms. So the few toxic texts
+    of a rare language bring in its terms, too.
     """
     totals = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     bad, fine = totals.get(1.0, 0), totals.get(0.0, 0)
@@ -67,8 +69,15 @@ def learn_lexicon(texts: DataFrame) -> dict[str, float]:
     counted = texts.select("label", F.explode(_terms(words)).alias("term")).groupBy("term").agg(
         F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("fine")
     )
+    counted = stored(counted, "toxicity-terms")
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("fine") + 0.5) / (fine + 1))
-    strong = counted.where((F.col("bad") >= max(3, bad / 50)) & (odds > np.log(20.0)))
+    texts_with, usual = F.col("bad") + F.col("fine"), bad / max(1, bad + fine)
+    share = F.col("bad") / texts_with
+    other = F.when(share < 1, (1 - share) * F.log((1 - share) / max(1e-9, 1 - usual))).otherwise(0.0)
+    # The Chernoff bound on so many toxic texts among those that hold the term.
+    surprise = texts_with * (share * F.log(share / max(1e-9, usual)) + other)
+    sure = surprise > F.lit(np.log(100.0)) + F.log(F.lit(float(max(1, counted.count()))))
+    strong = counted.where(((F.col("bad") >= max(3, bad / 50)) | ((F.col("bad") > 0) & sure)) & (odds > np.log(20.0)))
     return {r["term"]: r["odds"] for r in strong.select("term", odds.alias("odds")).orderBy(F.desc("odds"), "term").limit(LEXICON_TERMS).collect()}
 
 

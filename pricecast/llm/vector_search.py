@@ -72,12 +72,16 @@ def build_index(whole: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
 
 def choose_pivots(whole: DataFrame) -> dict[int, np.ndarray]:
     """At most ``PIVOTS`` vectors per vector length, chosen by a hash of their ids."""
-    lengths = [r[0] for r in whole.select(F.size("v")).distinct().limit(1000).collect()]
-    picked = {}
-    for dim in lengths:
-        rows = whole.where(F.size("v") == dim).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-        picked[dim] = np.unique(np.array([r["v"] for r in rows], dtype=np.int64), axis=0)
-    return picked
+    keys = whole.select(F.size("v").alias("dim"), "id", F.xxhash64("id").alias("order")).distinct()
+    # The first of each part, then of all, so that no task sorts a whole table of equal lengths.
+    for part in (["dim", F.pmod("order", F.lit(256))], ["dim"]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("order", "id"))
+        keys = keys.withColumn("place", place).where(F.col("place") <= PIVOTS).drop("place")
+    chosen = whole.withColumn("dim", F.size("v")).join(F.broadcast(keys), ["dim", "id"]).groupBy("dim", "id").agg(F.min("v").alias("v"))
+    picked: dict[int, list] = {}
+    for row in chosen.collect():
+        picked.setdefault(row["dim"], []).append(row["v"])
+    return {dim: np.unique(np.array(rows, dtype=np.int64), axis=0) for dim, rows in picked.items()}
 
 
 def _blocks(index: DataFrame) -> DataFrame:

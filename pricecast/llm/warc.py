@@ -8,15 +8,18 @@ of raw bytes per member, so they may go to any store that Spark writes and a
 lost executor leaves no half file behind.
 
 The reader checks every member's gzip checksum, record frame, length and payload
-digest. After a failed check it searches for the next gzip member or version
-line from which a whole record can be read, and reports the bytes in between as
-a gap. It reads compressed and plain archives, also mixed in one file.
+digest (SHA-256, SHA-1 or MD5). After a failed check it searches for the next gzip
+member or version line from which a whole record can be read, and reports the bytes
+in between as a gap. It reads compressed and plain archives, also mixed in one file,
+and members that hold several records; what is damaged inside a member is a gap with
+the member's place.
 
 Null payloads are empty. Rows without an id are written and come back without one.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import zlib
@@ -29,11 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REVISIT_BYTES = 100
-#: Records per archive file at most, since a file is read as a whole.
+#: Records and bytes per archive file at most, since a file is read as a whole. A single larger page has its own file.
 FILE_RECORDS = 5_000
+FILE_BYTES = 512 << 20
 #: What the sink puts after each member: a gzip member without content.
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _MEMBER, _VERSION, _BREAK = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
+#: Longest record header.
+_HEADER_BYTES = 1 << 20
 _SAFE = "%/:=&?~#+!$,;'@()*[]"
 
 
@@ -71,7 +77,7 @@ def encode_record(page: int | None, url: str | None, payload: bytes, digest: str
 
 def _parse(raw: bytes, at: int = 0) -> tuple[int, dict[str, str], bytes, int]:
     """End, fields, payload and full payload length of the record at ``at``; raises ValueError if it isn't whole."""
-    head_end = raw.find(_BREAK, at)
+    head_end = raw.find(_BREAK, at, at + _HEADER_BYTES)
     if not raw.startswith(_VERSION, at) or head_end < 0:
         raise ValueError("no record header")
     lines = raw[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -81,22 +87,43 @@ def _parse(raw: bytes, at: int = 0) -> tuple[int, dict[str, str], bytes, int]:
     stop = start + int(size) if size.isdecimal() and len(size) < 19 else -1
     if stop < 0 or raw[stop:stop + len(_BREAK)] != _BREAK:
         raise ValueError("wrong record length")
-    http, found, payload = raw[start:stop].partition(_BREAK)
-    if not found:
-        http, payload = b"", raw[start:stop]
+    http, payload = b"", raw[start:stop]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(_BREAK)
     full = len(payload)
     if fields.get("warc-type") == "revisit":
         lengths = [v for k, _, v in (x.partition(b":") for x in http.split(b"\r\n")) if k.lower() == b"content-length"]
         full = int(lengths[0]) if lengths and lengths[0].strip().isdigit() else 0
-    elif (digest := fields.get("warc-payload-digest", "")).startswith("sha256:") and digest[7:] != hashlib.sha256(payload).hexdigest():
+    elif not _digest_holds(fields.get("warc-payload-digest", ""), payload):
         raise ValueError("wrong payload digest")
     return stop + len(_BREAK), fields, payload, full
 
 
-def _record_at(raw: bytes, at: int) -> Record | None:
-    """The record that starts at ``at``; None for a member without content."""
-    if not raw.startswith(_MEMBER, at):
-        return Record(at, *_parse(raw, at))
+def _digest_holds(stated: str, payload: bytes) -> bool:
+    """Whether a payload has the digest stated for it, in hex or base 32; unknown kinds of digest pass."""
+    kind, _, value = stated.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("sha256", "sha1", "md5"):
+        return True
+    digest = hashlib.new(kind, payload, usedforsecurity=False)
+    return value.lower() in (digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower())
+
+
+class _Search:
+    """The next place of a marker, remembered until the reading passes it."""
+
+    def __init__(self, raw: bytes, marker: bytes):
+        self.raw, self.marker, self.found = raw, marker, -1
+
+    def after(self, at: int) -> int:
+        if self.found <= at:
+            place = self.raw.find(self.marker, at + 1)
+            self.found = place if place >= 0 else len(self.raw)
+        return self.found
+
+
+def _member_at(raw: bytes, at: int) -> tuple[int, bytes]:
+    """End and content of the gzip member at ``at``."""
     member, parts, used = zlib.decompressobj(31), [], at
     view = memoryview(raw)
     while not member.eof and used < len(raw):  # in pieces: the end of the member isn't known before
@@ -104,35 +131,33 @@ def _record_at(raw: bytes, at: int) -> Record | None:
         used = min(len(raw), used + 65536)
     if not member.eof:
         raise ValueError("cut gzip member")
-    stop, content = used - len(member.unused_data), b"".join(parts)
-    if not content:
-        return None
-    end, fields, payload, full = _parse(content)
-    if end != len(content):
-        raise ValueError("more than one record in a gzip member")
-    return Record(at, stop, fields, payload, full)
+    return used - len(member.unused_data), b"".join(parts)
 
 
 def salvage(raw: bytes) -> Iterator[Record]:
     """All records of an archive in order, and the gaps between them."""
     at, lost, why = 0, None, ""
+    marks = [_Search(raw, _MEMBER), _Search(raw, _VERSION)]
     while at < len(raw):
         try:
-            record = _record_at(raw, at)
+            if raw.startswith(_MEMBER, at):
+                stop, content = _member_at(raw, at)
+                records = [r._replace(start=at, stop=stop) for r in salvage(content)]
+                if records and all(r.gap for r in records):
+                    raise ValueError(records[0].gap)
+            else:
+                records = [Record(at, *_parse(raw, at))]
+                stop = records[0].stop
         except (ValueError, zlib.error) as error:
             if lost is None:
                 lost, why = at, str(error)
-            starts = [i for i in (raw.find(_MEMBER, at + 1), raw.find(_VERSION, at + 1)) if i >= 0]
-            at = min(starts, default=len(raw))
+            at = min(mark.after(at) for mark in marks)
             continue
         if lost is not None:
             yield Record(lost, at, {}, b"", 0, why)
             lost = None
-        if record is None:
-            at += len(_EMPTY_MEMBER)
-        else:
-            yield record
-            at = record.stop
+        yield from records
+        at = stop
     if lost is not None:
         yield Record(lost, len(raw), {}, b"", 0, why)
 
@@ -155,7 +180,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
                 yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
 
     members = rows.mapInArrow(encode, "member binary").select(F.col("member").cast("string").alias("value"))
-    sink = members.write.option("maxRecordsPerFile", FILE_RECORDS)
+    largest = rows.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    sink = members.write.option("maxRecordsPerFile", max(1, min(FILE_RECORDS, FILE_BYTES // (largest + 1))))
     sink.option("encoding", "ISO-8859-1").option("lineSep", _EMPTY_MEMBER.decode("latin-1")).text(path)
 
 
@@ -173,7 +199,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             for name, content in zip(batch.column(0), batch.column(1)):
                 group = []
                 for record in salvage(content.as_py()):
-                    digest = record.fields.get("warc-payload-digest", "").removeprefix("sha256:") or hashlib.sha256(record.payload).hexdigest()
+                    digest = record.fields.get("warc-payload-digest", "").removeprefix("sha256:")
+                    if ":" in digest or not digest:  # another kind: the payload's own, if it is here
+                        digest = digest if record.fields.get("warc-type") == "revisit" else hashlib.sha256(record.payload).hexdigest()
                     kept = payloads and record.gap is None and record.fields.get("warc-type") != "revisit"
                     group.append({
                         "file": name.as_py(), "start": record.start, "stop": record.stop, "gap": record.gap,

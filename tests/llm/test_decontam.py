@@ -38,9 +38,11 @@ def test_equals_plain_loops(spark, documents, monkeypatch):
 
 def test_clean_documents_stay(spark, documents):
     table = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
-    docs = documents("see one two three here", "one two", None, (None, "nothing"))
-    assert {r.text for r in decontam.drop_contaminated(docs, table).collect()} == {"one two", None, "nothing"}
-    assert decontam.drop_contaminated(docs, table.limit(0)).count() == 4
+    docs = documents("see one two three here", "one two", None, (None, "nothing"), "a long text that has one two three in it among other words")
+    assert {r.text for r in decontam.drop_contaminated(docs, table, width=3).collect()} == {"one two", None, "nothing"}
+    # An item shorter than a window is a usual phrase in longer texts.
+    assert {r.doc_id for r in decontam.drop_contaminated(docs, table).collect()} == {1, 2, None, 4}
+    assert decontam.drop_contaminated(docs, table.limit(0)).count() == 5
 
 
 def test_no_python_in_the_plan(spark, documents):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pricecast.llm.pii import BASE_KINDS, find_spans, iban_valid, luhn_valid, mask_personal_data, mask_text, personal_data
 
@@ -64,3 +65,14 @@ def test_masking_keeps_other_columns(documents):
     assert [r.text for r in out] == [None, "", "mail <EMAIL> or <PHONE>!"]
     assert [r[2:] for r in out] == [r[2:] for r in sorted(docs.collect())]
     assert mask_text("nothing here") == "nothing here"
+
+
+def test_time_grows_with_the_length_of_the_text():
+    def seconds(n):
+        text = "call +49 301 234 567 or 555-123-4567, mail a@b.io " * n
+        start = time.process_time()
+        assert len(find_spans(text)) == 3 * n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(40_000) < 16 * seconds(5_000) + 0.5

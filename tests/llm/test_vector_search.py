@@ -33,3 +33,10 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_search.top_k(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 2 * 1024 * 1024)]
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_any_number_of_vector_lengths(spark):
+    rows = [(2 * n + i, [0.5 + i] * n) for n in range(1, 1102) for i in (0, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {r.query_id: r.vec_id for r in vector_search.top_k(table, F.col("vec_id") % 2 == 0).collect()}
+    assert found == {2 * n: 2 * n + 1 for n in range(1, 1102)}

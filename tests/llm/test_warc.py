@@ -1,7 +1,9 @@
 """Archives: exact round trips, equal payloads stored once, and recovery from damage. Pages and damage are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
+import time
 
 from pricecast.llm.warc import encode_record, page_records, read_archives, salvage, write_archives
 
@@ -51,3 +53,35 @@ def test_pages_come_back(spark, scratch):
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch + "/archive")
     assert page_records(spark, scratch + "/archive").count() == 0
+
+
+def plain_record(kind, block, *fields):
+    head = [f"WARC-Type: {kind}", f"Content-Length: {len(block)}", *fields]
+    return ("WARC/1.0\r\n" + "".join(f"{f}\r\n" for f in head) + "\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_other_kinds_of_records_and_digests():
+    block = b"first part\r\n\r\nsecond part"
+    sha1 = base64.b32encode(hashlib.sha1(block).digest()).decode()
+    whole = plain_record("resource", block, f"WARC-Payload-Digest: sha1:{sha1}", "Content-Type: text/plain")
+    assert outline(whole) == [block.decode()]
+    assert outline(whole.replace(b"second", b"sec0nd")) == [False]
+
+
+def test_several_records_in_one_member():
+    records = [gzip.decompress(member(i, f"page {i}")) for i in range(3)]
+    assert outline(gzip.compress(b"".join(records)) + member(3, "page 3")) == [f"page {i}" for i in range(4)]
+    records[1] = records[1].replace(b"page 1", b"page x")
+    assert outline(gzip.compress(b"".join(records))) == ["page 0", False, "page 2"]
+
+
+def test_time_grows_with_the_size_of_a_damaged_archive():
+    bad = gzip.decompress(member(1, "text")).replace(b"Content-Length: ", b"Content-Length: 7", 1)
+
+    def seconds(n):
+        start = time.process_time()
+        assert outline(bad * n) == [False]
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 16 * seconds(2_000) + 0.5
