@@ -2,8 +2,8 @@
 
 Spark's JSON readers turn numbers into values and print those, so ``1.50``
 becomes ``1.5``. Putting every number between quotes behind a marker before the
-read keeps its text; the marker is a private-use character that JSON texts don't
-hold otherwise.
+read keeps its text. The marker is a private-use character; where a text holds it
+already, as itself or by its escape, it is doubled until the marks are taken off.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ _NUMBER = rf'(?s)\G([^"0-9-]*+(?:{_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 def with_marked_numbers(text: Column) -> Column:
     """JSON text whose numbers are marked strings."""
+    text = F.regexp_replace(text, rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[eE]000", "$0$0")
     return F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
 
 
 def unmarked(text: Column) -> Column:
     """Text read from marked JSON, with numbers as they were written."""
-    return F.regexp_replace(text, f'"{_MARK}([^"]*)"|{_MARK}', "$1")
+    return F.regexp_replace(text, f'"{_MARK}(-?[0-9][^"]*)"|{_MARK}({_MARK})|{_MARK}', "$1$2")
 
 
 def is_strict_array(text: Column) -> Column:

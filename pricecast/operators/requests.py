@@ -389,7 +389,8 @@ def record_fields(records: DataFrame) -> DataFrame:
     other value in its JSON spelling, null for JSON null); the number from a
     variant parse, which keeps the JSON kind of the value.
     """
-    as_text = F.transform_values(F.from_json(with_marked_numbers(F.col("record_json")), "map<string,string>"), lambda _, t: unmarked(t))
+    as_text = F.from_json(with_marked_numbers(F.col("record_json")), "map<string,string>")
+    as_text = F.transform_keys(F.transform_values(as_text, lambda _, t: unmarked(t)), lambda name, _: unmarked(name))
     as_variant = F.from_json(F.col("record_json"), RECORD_SCHEMA)
     both = F.map_zip_with(
         as_text, as_variant, lambda _, t, v: F.struct(t.alias("text"), variant_value(v).alias("number"))

@@ -115,3 +115,14 @@ def test_large_integers_are_exact(spark):
     checked = requests.checked_requests(reqs(spark, rows), models(spark))
     found = {r.request_id: r.problem for r in requests.rejected_details(checked).collect()}
     assert found == {2: "out_of_range", 3: "not_whole", 6: "out_of_range"}
+
+
+def test_private_use_characters_stay_in_texts(spark):
+    from pricecast.functions.json_text import unmarked, with_marked_numbers
+    from pyspark.sql import functions as F
+
+    mark, slash = "\ue000", "\\"
+    body = f'{{"a": "{mark}5", "b": "x{slash}ue000y", "c": 1.50, "d": "{slash}{slash}ue000", "{mark}": "{mark}{mark}"}}'
+    row = spark.createDataFrame([(body,)], "body string").select(F.from_json(with_marked_numbers(F.col("body")), "map<string,string>").alias("m"))
+    got = row.select(F.transform_keys(F.transform_values("m", lambda _, t: unmarked(t)), lambda k, _: unmarked(k)).alias("m")).first().m
+    assert got == {"a": f"{mark}5", "b": f"x{mark}y", "c": "1.50", "d": f"{slash}ue000", mark: mark * 2}
