@@ -41,8 +41,8 @@ BUCKETS = 1 << 26
 _WORD_GROUPS = 256
 #: What a task holds at a time: slices of texts, word numbers in a stored row, and those worked on together.
 _TASK_SLICES = 4
-_ROW_WORDS = 1 << 11
-_STEP_BYTES = 1 << 22
+_ROW_WORDS = 1 << 9
+_STEP_BYTES = 1 << 21
 #: Phrases whose counts travel together.
 _COUNT_GROUP = 1 << 12
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -128,7 +128,7 @@ def _renumbered(cut: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The stored word numbers, about a million at a time."""
+    """The stored word numbers, about half a million at a time."""
     for batch in batches:
         for part in slices(batch, 0, _STEP_BYTES):
             yield np.frombuffer(b"".join(part.column(0).to_pylist()), dtype=np.int32)
