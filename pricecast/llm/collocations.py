@@ -39,8 +39,9 @@ TRIE_PHRASES = 1 << 20
 #: Buckets of the hashed counts: a broadcast filter of 8 MB per length, whatever the corpus.
 BUCKETS = 1 << 26
 _WORD_GROUPS = 256
-#: What a task holds at a time: slices of texts, word numbers in a stored row, and those worked on together.
-_TASK_SLICES = 4
+#: What a task holds at a time: text in a slice, slices, word numbers in a stored row, and those worked on together.
+_SLICE_BYTES = 1 << 22
+_TASK_SLICES = 6
 _ROW_WORDS = 1 << 9
 _STEP_BYTES = 1 << 21
 #: Phrases whose counts travel together.
@@ -75,7 +76,7 @@ def _numbered_slices(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame
         for batch in batches:
             langs = batch.column(0).dictionary_encode()
             for i, lang in enumerate(langs.dictionary.to_pylist()):
-                for part in slices(batch.filter(pa.array(langs.indices.to_numpy() == i)), 1):
+                for part in slices(batch.filter(pa.array(langs.indices.to_numpy() == i)), 1, _SLICE_BYTES):
                     numbers, words, counts = numbered_words([t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()])
                     entries = pa.StructArray.from_arrays([words, pa.array(counts.astype(np.int64))], ["word", "n"])
                     yield pa.RecordBatch.from_arrays(
