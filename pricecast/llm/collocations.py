@@ -38,6 +38,7 @@ LONGEST = 4
 TRIE_PHRASES = 1 << 20
 #: Buckets of the hashed counts: a broadcast filter of 8 MB per length, whatever the corpus.
 BUCKETS = 1 << 26
+_BUCKET_RANGE = 1 << 16
 _WORD_GROUPS = 256
 #: What a task holds at a time: text in a slice, slices, word numbers in a stored row, and those worked on together.
 _SLICE_BYTES = 1 << 22
@@ -61,7 +62,7 @@ def numbered_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray
     breaks = letters == 10
     blank = breaks | (letters == 32)
     starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1]))) if len(letters) else np.empty(0, dtype=np.int64)
-    piece = np.cumsum(breaks, dtype=np.int64)[starts]
+    piece = np.cumsum(breaks, dtype=np.int32)[starts]
     places = np.arange(len(numbers)) + np.concatenate(([0], np.cumsum(piece[1:] != piece[:-1])))[:len(numbers)]
     out = np.zeros(places[-1] + 1 if len(places) else 0, dtype=np.int32)
     out[places] = numbers
@@ -153,20 +154,37 @@ def _hashed(ids: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.nda
 
 
 def _bucket_filter(numbered: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
-    """One bit per bucket: whether phrases of the next length in it occur often enough together."""
+    """One bit per bucket: whether phrases of the next length in it occur often enough together.
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Counts travel packed by ranges of buckets, each of which one task adds up.
+    """
+    borders = np.arange(0, BUCKETS + 1, _BUCKET_RANGE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in _sequences(batches):
             *_, (_, buckets) = _hashed(ids, filters)
-            bucket, n = np.unique(buckets, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.array(n)], names=["bucket", "n"])
-
-    often = numbered.mapInArrow(add_up, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.expr("shiftleft(1L, bucket % 64)")
-    words = often.groupBy(F.expr("bucket div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()  # BUCKETS / 64 rows at most
-    passed = np.zeros(BUCKETS // 64, dtype=np.int64)
-    passed[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return passed
+            bucket, n = np.unique(buckets.astype(np.int32), return_counts=True)
+            counts = np.stack([bucket, n.astype(np.int32)], axis=1)
+            cuts = np.searchsorted(bucket, borders)
+            filled = np.flatnonzero(np.diff(cuts))
+            packed = [counts[cuts[i]:cuts[i + 1]].tobytes() for i in filled.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(packed, pa.binary())], names=["part", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = totals.setdefault(part, np.zeros(_BUCKET_RANGE, dtype=np.int64))
+                bucket, n = np.frombuffer(packed.as_buffer(), dtype=np.int32).reshape(-1, 2).T
+                total[bucket - part * _BUCKET_RANGE] += n
+        bits = [np.packbits(total >= least, bitorder="little").tobytes() for total in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(bits, pa.binary())], names=["part", "bits"])
+
+    found = numbered.mapInArrow(count, "part long, counts binary").repartition("part").mapInArrow(add_up, "part long, bits binary")
+    passed = np.zeros((BUCKETS // _BUCKET_RANGE, _BUCKET_RANGE // 64), dtype=np.int64)
+    for row in found.collect():  # BUCKETS bits at most
+        passed[row["part"]] = np.frombuffer(row["bits"], dtype=np.int64)
+    return passed.ravel()
 
 
 def _packed(ids: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
