@@ -177,3 +177,22 @@ def linear_baseline_fit(features: DataFrame, ridge: float = 1.0, lag: int = 4) -
         F.max("slope").alias("slope"),
         *error_summary(F.when(is_test, F.col("y")), F.when(is_test, pred)),
     )
+
+
+def drift_report(scored: DataFrame, recent_weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each model's error on its region's latest weeks beside its earlier hold-out error.
+
+    ``scored`` are predictions for feature rows with their hold-out split.
+    """
+    week = F.dense_rank().over(Window.partitionBy(REGION).orderBy(F.col(DATE).desc()))
+    parts = scored.withColumn("part", F.when(week <= recent_weeks, F.lit("recent")).when(F.col("split") == "test", F.lit("holdout")))
+    residual = F.col(TARGET) - F.col("prediction")
+    recent, holdout = (F.when(F.col("part") == part, residual) for part in ("recent", "holdout"))
+    errors = parts.groupBy(REGION, "model_name", F.col("model_version").cast("int").alias("model_version")).agg(
+        F.count(recent).alias("recent_rows"),
+        F.avg(recent * recent).alias("recent_mse"),
+        F.avg(recent).alias("recent_bias"),
+        F.count(holdout).alias("holdout_rows"),
+        F.avg(holdout * holdout).alias("holdout_mse"),
+    )
+    return errors.withColumn("needs_retraining", F.col("recent_mse") > factor * F.col("holdout_mse"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricecast.schema import REGION
 
@@ -98,6 +99,25 @@ def serving_models(registry: DataFrame) -> DataFrame:
     return won.select(REGION, "m.*").withColumn("n_features", F.size("signature").cast("int"))
 
 
+def models_in_service(registry: DataFrame, moments: DataFrame) -> DataFrame:
+    """The model that served each region at each of ``moments`` (Region, due, further columns).
+
+    A version stands for its name from its registration until a higher one is
+    registered. Of the names that stand for a region at a moment, the latest
+    registered serves, as in :func:`serving_models`; a moment without one gives no row.
+    """
+    rows = registry.select(*_MODEL_FIELDS).where("registered_at IS NOT NULL").dropDuplicates(["model_name", "version"])
+    so_far = Window.partitionBy("model_name").orderBy("registered_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    highest = rows.withColumn("highest", F.max("version").over(so_far)).where("version = highest").drop("highest")
+    until = F.lead("registered_at").over(Window.partitionBy("model_name").orderBy("registered_at"))
+    standing = highest.withColumn("until", until).where(skip_reason().isNull()).withColumnRenamed("region", REGION)
+    due = moments["due"]
+    met = moments.join(standing, REGION).where((F.col("registered_at") <= due) & (F.col("until").isNull() | (due < F.col("until"))))
+    fields = F.struct(*[c for c in _MODEL_FIELDS if c != "region"])
+    won = met.groupBy(*moments.columns).agg(F.max_by(fields, F.struct("registered_at", "model_name")).alias("m"))
+    return won.select(*moments.columns, "m.*")
+
+
 def latest_usable_models(registry: DataFrame) -> DataFrame:
     return serving_models(registry).select(
         REGION, "model_name", "version", "registered_at", "run_id", "uri", "n_features"

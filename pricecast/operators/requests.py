@@ -259,6 +259,16 @@ def accepted_tree_records(checked: DataFrame) -> DataFrame:
     return acc.select("request_id", *model, F.posexplode(values).alias("pos", "values"))
 
 
+def accepted_fields(checked: DataFrame, names: list[str]) -> DataFrame:
+    """(request_id, region, pos) of every accepted record with a column per name; null where its signature lacks the name."""
+    acc = checked.where(F.col("status") == "accepted")
+    fields = F.transform(
+        "records_parsed", lambda r: F.map_from_arrays(F.col("signature.name"), record_values(r, F.col("signature")))
+    )
+    rows = acc.select("request_id", "region", F.posexplode(fields).alias("pos", "fields"))
+    return rows.select("request_id", "region", "pos", *[F.try_element_at("fields", F.lit(n)).alias(n) for n in names])
+
+
 def served_values(checked: DataFrame) -> DataFrame:
     """(Region, field, value) of every numeric or boolean signature field of all accepted records."""
     acc = checked.where(F.col("status") == "accepted")
@@ -412,14 +422,17 @@ def feature_map(feature_cols: list[str]) -> Column:
     return F.create_map(*[x for n in feature_cols for x in (F.lit(n), F.col(f"`{n}`").cast("double"))])
 
 
-def score_feature_table(features: DataFrame, models: DataFrame, feature_cols: list[str]) -> DataFrame:
+def score_feature_table(
+    features: DataFrame, models: DataFrame, feature_cols: list[str], on: tuple[str, ...] = (REGION,)
+) -> DataFrame:
     """Feature rows of served regions scored by their region's model.
 
-    The prediction is null when any weighted feature is null or absent.
+    ``on`` names the columns that tell which model is a row's. The prediction is
+    null when any weighted feature is null or absent.
     """
-    m = models.select(REGION, "model_name", F.col("version").alias("model_version"), "intercept", "coefficients")
+    m = models.select(*on, "model_name", F.col("version").alias("model_version"), "intercept", "coefficients")
     # Feature rows are partitioned on Region already; only the model side moves.
-    joined = features.join(m, REGION, "inner")
+    joined = features.join(m, list(on), "inner")
     fmap = feature_map(feature_cols)
     pred = F.aggregate(
         "coefficients", F.col("intercept"), lambda acc, c: acc + c["weight"] * F.try_element_at(fmap, c["name"])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pricecast.functions.calendar import weeks_between
 from pricecast.functions.parsing import strict_iso_date
@@ -166,18 +165,7 @@ def model_drift_report(spark: SparkSession, data_dir: str, recent_weeks: int = 4
     """
     features = evaluate.with_holdout(feature_rows(spark, data_dir))
     scored = req.score_feature_table(features, serving_models(spark, data_dir), feature_names())
-    week = F.dense_rank().over(Window.partitionBy(REGION).orderBy(F.col(DATE).desc()))
-    parts = scored.withColumn("part", F.when(week <= recent_weeks, F.lit("recent")).when(F.col("split") == "test", F.lit("holdout")))
-    residual = F.col(TARGET) - F.col("prediction")
-    recent, holdout = (F.when(F.col("part") == part, residual) for part in ("recent", "holdout"))
-    errors = parts.groupBy(REGION, "model_name", F.col("model_version").cast("int").alias("model_version")).agg(
-        F.count(recent).alias("recent_rows"),
-        F.avg(recent * recent).alias("recent_mse"),
-        F.avg(recent).alias("recent_bias"),
-        F.count(holdout).alias("holdout_rows"),
-        F.avg(holdout * holdout).alias("holdout_mse"),
-    )
-    return errors.withColumn("needs_retraining", F.col("recent_mse") > factor * F.col("holdout_mse"))
+    return evaluate.drift_report(scored, recent_weeks, factor)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,15 +60,18 @@ def training_rows(
     spark: SparkSession,
     data_dir: str,
     config: FeatureConfig = DEFAULT_CONFIG,
-    targets: tuple[str, ...] | None = None,
+    targets: tuple[str, ...] | DataFrame | None = None,
     entries: DataFrame | None = None,
 ) -> DataFrame:
     """Feature rows with hold-out split and their region's parameters, partitioned on Region for fitting.
 
-    ``entries`` is the parameter file to use, by default the folder's own.
+    ``targets`` are the regions wanted, by name or as a frame with a Region column. ``entries`` is the parameter file to use, by default the folder's own.
     """
     panel = load_panel(spark, data_dir)
-    wanted = panel if targets is None else panel.where(F.col(REGION).isin(*targets))
+    if isinstance(targets, DataFrame):
+        wanted = panel.join(targets, REGION, "left_semi")
+    else:
+        wanted = panel if targets is None else panel.where(F.col(REGION).isin(*targets))
     features = build_features(wanted, config, with_origin=True, lending=panel, partitions=group_partitions(spark))
     rows = evaluate.with_holdout(features)
     entries = read_param_entries(spark, data_dir) if entries is None else entries
@@ -129,7 +132,7 @@ def publish_models(
     data_dir: str,
     root: str,
     run_tag: str | None = None,
-    targets: tuple[str, ...] | None = None,
+    targets: tuple[str, ...] | DataFrame | None = None,
     entries: DataFrame | None = None,
 ) -> DataFrame:
     """Run the training job below ``root``: run tables in ``tables``, the extended registry in ``registry``.
