@@ -79,4 +79,5 @@ def fit_common_model(rows: DataFrame, names: list[str], target: str, params: dic
         minInfoGain=float(params["gamma"]),
         seed=seed,
     )
-    return CommonModel(learner.fit(known.select(_vector(inputs).alias(_INPUTS), _number(target).alias("label"))), inputs)
+    examples = known.select(_vector(inputs).alias(_INPUTS), _number(target).alias("label"))
+    return CommonModel(learner.fit(examples), inputs)

@@ -134,6 +134,7 @@ def publish_models(
     run_tag: str | None = None,
     targets: tuple[str, ...] | DataFrame | None = None,
     entries: DataFrame | None = None,
+    config: FeatureConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Run the training job below ``root``: run tables in ``tables``, the extended registry in ``registry``.
 
@@ -147,11 +148,12 @@ def publish_models(
     read_model_registry(spark, data_dir).write.mode("ignore").parquet(registry)
     return jobs.run_training(
         spark,
-        training_rows(spark, data_dir, targets=targets, entries=entries),
+        training_rows(spark, data_dir, config, targets, entries),
         registry,
         f"{root}/tables",
         DEFAULT_EXPERIMENT,
         run_tag or new_run_tag(),
+        config,
         param_entries=param_ops.latest_param_entries(entries),
     )
 

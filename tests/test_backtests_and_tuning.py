@@ -8,8 +8,9 @@ import pytest
 
 from report_rows import report, reports_frame
 from pricecast.operators import requests as req
+from pricecast.operators.features import feature_names
 from pricecast.plans import backtests, evaluation, jobs, panel, tuning
-from pricecast.plans.training import training_rows
+from pricecast.plans.training import exclusions, training_rows
 from pricecast.schema import FEATURE_CONFIGS_SCHEMA, MODEL_REGISTRY_SCHEMA, PARAM_ENTRIES_SCHEMA
 
 START = dt.date(2019, 1, 6)
@@ -65,6 +66,25 @@ def test_lags_beat_the_type_alone(spark, folder):
     assert got["Harbour", "lags"].rank == 1 and got["Harbour", "type only"].rank == 2
 
 
+def test_each_region_is_trained_with_its_best_features(spark, folder, scratch):
+    got = {r.Region: r for r in tuning.train_with_best_features(spark, folder, scratch, "run").collect()}
+    assert set(got) == {"National", "Harbour", "Newtown"}
+    assert (got["Newtown"].config_id, got["Newtown"].default_error, got["Newtown"].best_error) == (None, None, None)
+    written = spark.read.parquet(f"{scratch}/set_errors/data/*").collect()
+    errors = {(r.Region, r.config_id): r.error for r in written}
+    for region in ("National", "Harbour"):
+        best = min(errors[region, i] for i in (None, 1, 2))
+        assert (got[region].default_error, got[region].best_error) == (errors[region, None], best)
+        assert errors[region, got[region].config_id] == best
+    sets = dict(tuning.competing_sets(spark, folder))
+    registry = spark.read.parquet(f"{scratch}/registry").collect()
+    assert len(registry) == 3
+    for model in registry:
+        lenders = exclusions(sets[got[model.region].config_id])
+        names = [n for n in feature_names(sets[got[model.region].config_id]) if lenders.get(n) != model.region]
+        assert sorted(f.name for f in model.signature) == sorted(names)
+
+
 def test_errors_by_step_end_with_the_usual_backtest(spark, folder):
     got = {(r.Region, r.step): r for r in backtests.forecast_error_by_step(spark, folder).collect()}
     assert len(got) == 12
