@@ -75,11 +75,11 @@ class PerfectHash:
     def _slot(self, value: int, shift: int) -> int:
         return (((value ^ (shift * _SHIFT_STEP)) * 0xD6E8FEB86659FD93 & _MASK) >> 20) % self.slots
 
-    def find(self, key: bytes) -> int:
-        """The position of the only key that ``key`` can equal; the caller compares them."""
+    def slot(self, key: bytes) -> int:
+        """The slot of the only key that ``key`` can equal; the caller compares them."""
         value = xxhash.xxh3_64_intdigest(key)
         shift = self.displace[value % self.buckets]
-        return self.key_at[self._slot(value, shift) if shift >= 0 else -1 - shift]
+        return self._slot(value, shift) if shift >= 0 else -1 - shift
 
 
 class ByteBpe:
@@ -87,10 +87,12 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = list(ranks)
         self.bytes_of = {i: t for t, i in ranks.items()}
         self.text_of = {i: str(i) for i in self.bytes_of}
-        self.whole = PerfectHash(self.tokens)
+        self.whole = PerfectHash(list(ranks))
+        entries = list(ranks.items())
+        #: The vocabulary entry in each slot: its bytes and its id.
+        self.entry_in = [entries[i] if i >= 0 else (None, -1) for i in self.whole.key_at]
         self._prepare()
 
     def _prepare(self) -> None:
@@ -106,10 +108,8 @@ class ByteBpe:
 
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """The ids of one pre-token."""
-        at = self.whole.find(piece)
-        if at >= 0 and self.tokens[at] == piece:
-            return (self.ranks[piece],)
-        return self._merge(piece)
+        token, rank = self.entry_in[self.whole.slot(piece)]
+        return (rank,) if token == piece else self._merge(piece)
 
     def _merge(self, piece: bytes) -> tuple[int, ...]:
         """Merge pairs of neighbouring parts, lowest rank first, until none is in the vocabulary."""

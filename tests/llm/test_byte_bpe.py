@@ -25,10 +25,17 @@ def test_same_ids_as_the_library(spark):
 def test_perfect_hash_fills_every_slot():
     keys = [f"key {i}".encode() for i in range(5_000)]
     table = PerfectHash(keys)
-    assert [table.find(k) for k in keys] == list(range(5_000))
+    assert [table.key_at[table.slot(k)] for k in keys] == list(range(5_000))
     assert sorted(table.key_at) == list(range(5_000))
 
 
+def test_ids_come_from_the_slots():
+    bpe = ByteBpe({b"a": 7, b"b": 3, b"ab": 9})
+    assert bpe.encode_piece(b"ab") == (9,) and bpe.encode_piece(b"abb") == (9, 3)
+    assert {rank: token for token, rank in bpe.entry_in} == {7: b"a", 3: b"b", 9: b"ab"}
+    assert ByteBpe({}).encode("") == []
+
+
 def test_documents_keep_their_columns(documents):
     docs = documents(None, "", "two words")
     out = {r.doc_id: r for r in encode_documents(docs, rank_file()).collect()}
