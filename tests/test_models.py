@@ -85,3 +85,18 @@ def test_empty_lag_list_stays_empty():
     from pricecast.config import config_from_row
 
     assert config_from_row({"lags": [], "calendar": "basic"}).lags == ()
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(5)
+    X, y = np.round(rng.normal(size=(40, 5)), 1), rng.normal(size=40)
+    X[:6, 1:3] = np.nan
+    tree = BoostedTrees(n_estimators=1, max_depth=1).fit(X, y).trees[0]
+    gradient = y.mean() - y
+
+    def gain(feature, threshold, missing_left):
+        left = np.where(np.isnan(X[:, feature]), missing_left, X[:, feature] < threshold)
+        return sum(gradient[side].sum() ** 2 / (side.sum() + 1) for side in (left, ~left))
+
+    best = max(gain(f, t, m) for f in range(5) for t in np.unique(X[:, f])[1:] for m in (False, True) if not np.isnan(t))
+    assert math.isclose(gain(tree["f"][0], tree["t"][0], tree["d"][0]), best, rel_tol=1e-9)
