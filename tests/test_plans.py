@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from pricecast.plans import evaluation, features, panel
+from pricecast.plans import evaluation, features, panel, serving
 
 
 def plan(df) -> str:
@@ -34,3 +34,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_naive_backtest_shuffles_once_on_region(spark, sf001):
     text = plan(evaluation.naive_backtest(spark, sf001))
     assert text.count("Exchange hashpartitioning(Region") == 1
+
+
+def test_rejected_records_are_checked_once(spark, sf001):
+    text = serving.rejected_record_details(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("SchemaOfVariant") == 1
