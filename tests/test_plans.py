@@ -3,7 +3,8 @@
 import contextlib
 import io
 
-from pricecast.plans import evaluation, features, panel, serving
+from pricecast.config import DEFAULT_CONFIG
+from pricecast.plans import evaluation, features, panel, serving, tuning
 
 
 def plan(df) -> str:
@@ -39,3 +40,8 @@ def test_naive_backtest_shuffles_once_on_region(spark, sf001):
 def test_rejected_records_are_checked_once(spark, sf001):
     text = serving.rejected_record_details(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("SchemaOfVariant") == 1
+
+
+def test_a_row_moves_once_whatever_the_number_of_folds(spark, sf001):
+    rows = tuning.fold_rows(panel.load_panel(spark, sf001), [DEFAULT_CONFIG])
+    assert rows.count() == rows.select("Date", "Region", "Type").distinct().count() > 0
