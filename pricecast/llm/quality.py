@@ -2,8 +2,8 @@
 
 A Bradley-Terry model gives every document a worth, linear in dense statistics
 of its whole text, such that the better document of a pair wins with the
-logistic probability of the difference. It is learnt from preference pairs, a
-labelled good document against a labelled poor one, by logistic loss on the
+logistic probability of the difference. It is learnt from all pairs of a
+labelled good document and a labelled poor one, by logistic loss on the
 differences of their features. The threshold is the quantile of the labelled
 documents' worth at the share of poor ones among them.
 
@@ -26,9 +26,11 @@ from pricecast.llm.tables import stored
 from pricecast.llm.text_stats import character_rates, word_rates
 
 ACCEPT = 0.7
-#: Labelled documents to learn from at most, and preference pairs drawn from them.
-SAMPLE_ROWS = 20_000
-PAIRS = 200_000
+#: Bins of worth in which labelled documents are counted, and their width; the outermost hold all beyond.
+BINS = 400
+BIN_WIDTH = 0.1
+#: Ranges counted at a time in the search for the threshold.
+RANGES = 10_000
 _RIDGE = 1e-3
 
 
@@ -58,6 +60,10 @@ def with_features(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, text_col).mapInArrow(measure, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, {columns}")
 
 
+def worth_of(weights: dict[str, float]) -> Column:
+    return sum((F.col(f) * w for f, w in weights.items()), F.lit(0.0))
+
+
 class Worth(NamedTuple):
     """A fitted model: the weight of each feature and the worth at which documents are accepted."""
 
@@ -65,32 +71,77 @@ class Worth(NamedTuple):
     threshold: float
 
     def score(self) -> Column:
-        worth = sum((F.col(f) * w for f, w in self.weights.items()), F.lit(0.0))
         odds = ACCEPT / (1 - ACCEPT) * (1 + 1e-9)
-        return 1 / (1 + F.exp(F.lit(self.threshold) - worth) / odds)
+        return 1 / (1 + F.exp(F.lit(self.threshold) - worth_of(self.weights)) / odds)
+
 
+def _binned(rows: DataFrame, weights: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Per label and bin of worth: the number of documents, the sum of their features and of the features' products."""
+    d = len(weights)
 
-def fit_worth(features: np.ndarray, good: np.ndarray) -> Worth:
-    """Bradley-Terry weights by Newton steps on the pairs' feature differences."""
-    best, worst = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(best) or not len(worst):
+    def add_up(batches):
+        sums = np.zeros((2, BINS, 1 + d + d * d))
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            label, x = values[:, 0].astype(int), values[:, 1:] / scale
+            place = np.clip(np.floor(x @ weights / BIN_WIDTH) + BINS // 2, 0, BINS - 1).astype(int)
+            moments = np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)])
+            np.add.at(sums, (label, place), moments)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+
+    parts = rows.mapInArrow(add_up, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
+    return parts.treeReduce(np.add).reshape(2, BINS, -1)
+
+
+def _midpoint_after(values: DataFrame, rank: int) -> float:
+    """The middle between the ``rank``-th smallest ``worth`` and the next one, found by counting ever narrower ranges."""
+    found = []
+    for wanted in (rank, rank + 1):
+        part, left = values, wanted
+        while True:
+            low, high = part.agg(F.min("worth"), F.max("worth")).first()
+            if low == high:
+                break
+            place = F.floor((F.col("worth") - low) / (high - low) * RANGES)
+            for r in part.groupBy(place.alias("place")).count().orderBy("place").collect():  # at most one row per range
+                if left <= r["count"]:
+                    part = part.where(place == r["place"])
+                    break
+                left -= r["count"]
+        found.append(low)
+    return sum(found) / 2
+
+
+def fit_worth(rows: DataFrame) -> Worth:
+    """Bradley-Terry weights by Newton steps over all pairs of a good and a poor document.
+
+    ``rows`` has a label of 1 or 0 and the features. The documents are counted by bins
+    of their worth, so a step reads each document once and meets every pair; the
+    documents of a bin count with their mean worth.
+    """
+    spread = rows.agg(F.sum("label"), F.sum(1 - F.col("label")), *[F.stddev_pop(f) for f in FEATURES]).first()
+    if not spread[0] or not spread[1]:
         return Worth({}, 0.0)
-    scale = features.std(axis=0) + 1e-6
-    draw = np.random.default_rng(7)
-    gap = (features[draw.choice(best, PAIRS)] - features[draw.choice(worst, PAIRS)]) / scale
-    weights = np.zeros(features.shape[1])
+    good, poor = int(spread[0]), int(spread[1])
+    scale = np.array(spread[2:]) + 1e-6
+    d = len(scale)
+    weights = np.zeros(d)
     for _ in range(25):
-        lose = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ lose / PAIRS - _RIDGE * weights
-        bend = (gap * (lose * (1 - lose))[:, None]).T @ gap / PAIRS + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
+        (n_poor, x_poor, xx_poor), (n_good, x_good, xx_good) = (
+            (s[:, 0], s[:, 1:1 + d], s[:, 1 + d:].reshape(-1, d, d)) for s in _binned(rows, weights, scale)
+        )
+        worth_good, worth_poor = (x @ weights / np.maximum(n, 1) for x, n in ((x_good, n_good), (x_poor, n_poor)))
+        lose = 1 / (1 + np.exp(np.clip(worth_good[:, None] - worth_poor, -30, 30)))
+        open_pairs = lose * (1 - lose)
+        slope = ((lose @ n_poor) @ x_good - (n_good @ lose) @ x_poor) / (good * poor) - _RIDGE * weights
+        crossed = x_good.T @ open_pairs @ x_poor
+        bend = np.tensordot(open_pairs @ n_poor, xx_good, 1) + np.tensordot(n_good @ open_pairs, xx_poor, 1) - crossed - crossed.T
+        step = np.linalg.solve(bend / (good * poor) + _RIDGE * np.eye(d), slope)
         weights += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    weights /= scale
-    worth = np.sort(features @ weights)
-    threshold = worth[len(worst) - 1:len(worst) + 1].mean()
-    return Worth(dict(zip(FEATURES, weights.tolist())), float(threshold))
+    weights = dict(zip(FEATURES, (weights / scale).tolist()))
+    return Worth(weights, _midpoint_after(rows.select(worth_of(weights).alias("worth")), poor))
 
 
 def score_quality(
@@ -103,9 +154,8 @@ def score_quality(
     """
     measured = stored(with_features(docs, id_col, text_col), "quality-features")
     test = held_out(id_col, test_parts, test_part)
-    known = training_labels(labels, "quality", test, SAMPLE_ROWS, id_col)
-    sample = measured.join(F.broadcast(known), id_col).limit(2 * SAMPLE_ROWS).select("label", *FEATURES).toPandas().to_numpy(float)
-    model = fit_worth(sample[:, 1:], sample[:, 0] > 0)
+    known = training_labels(labels, "quality", test, id_col=id_col)
+    model = fit_worth(stored(measured.join(known, id_col).select("label", *FEATURES), "quality-labelled"))
     scored = measured.select(id_col, test.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
 

@@ -2,8 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from pricecast.llm.jobs import read_table
-from pricecast.llm.quality import keep_good, score_quality
+from pricecast.llm.quality import FEATURES, fit_worth, keep_good, score_quality, worth_of
 from pricecast.llm.toxicity import learn_lexicon, score_toxicity
 
 
@@ -35,6 +37,17 @@ def test_odd_rows_and_no_labels(spark, documents):
     assert score_quality(docs.limit(0), none).count() == 0
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up features: only the first one tells good from poor. The threshold lies between the two kinds only if all documents are ranked.
+    rows = spark.range(30_000).select(
+        (F.col("id") % 3 > 0).cast("double").alias("label"), *[(F.rand(i) if i else F.col("id") % 3 + F.rand(0) / 2).alias(f) for i, f in enumerate(FEATURES)]
+    )
+    model = fit_worth(rows)
+    worth = rows.select("label", worth_of(model.weights).alias("worth")).orderBy("worth").toPandas()
+    assert model.threshold == (worth["worth"][9_999] + worth["worth"][10_000]) / 2
+    assert worth["label"][:10_000].max() == 0
+
+
 def test_terms_of_a_rare_language_enter_the_lexicon(spark):
     # Made-up words: "grobmuk" stands for an insult in a language with few toxic texts.
     rows = [(f"common insult blargh{i % 7} and more", 1.0) for i in range(980)] + [(f"du grobmuk nummer{i}", 1.0) for i in range(12)]
