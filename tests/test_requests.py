@@ -126,3 +126,14 @@ def test_private_use_characters_stay_in_texts(spark):
     row = spark.createDataFrame([(body,)], "body string").select(F.from_json(with_marked_numbers(F.col("body")), "map<string,string>").alias("m"))
     got = row.select(F.transform_keys(F.transform_values("m", lambda _, t: unmarked(t)), lambda k, _: unmarked(k)).alias("m")).first().m
     assert got == {"a": f"{mark}5", "b": f"x{mark}y", "c": "1.50", "d": f"{slash}ue000", mark: mark * 2}
+
+
+def test_requests_are_checked_once(spark, sf001, monkeypatch):
+    from pricecast.plans import serving
+
+    sources = []
+    publish = serving.versions.publish
+    monkeypatch.setattr(serving.versions, "publish", lambda df, *a, **k: sources.append(df._jdf.queryExecution().optimizedPlan().toString()) or publish(df, *a, **k))
+    summary = serving.validate_request_records(spark, sf001)
+    plans = [*sources, summary._jdf.queryExecution().optimizedPlan().toString()]
+    assert sum("from_json" in p for p in plans) == 1
