@@ -128,6 +128,17 @@ def test_private_use_characters_stay_in_texts(spark):
     assert got == {"a": f"{mark}5", "b": f"x{mark}y", "c": "1.50", "d": f"{slash}ue000", mark: mark * 2}
 
 
+def test_marked_numbers_and_private_characters_in_fields(spark):
+    # Made-up values that look like marked numbers or hold the mark itself.
+    record = {"a": 1.5, "\ue000b": "\ue0001", "c": "x\ue000", "d": "2", "e": None, "f": True, "g": "\\ue000"}
+    body = json.dumps([record]).replace("1.5", "1.50")
+    fields = requests.record_fields(requests.request_records(reqs(spark, [(1, "R", body)])))
+    got = {r.field: (r.value_text, r.value_double) for r in fields.collect()}
+    assert got == {
+        "a": ("1.50", 1.5), "\ue000b": ("\ue0001", None), "c": ("x\ue000", None), "d": ("2", 2.0), "e": (None, None), "f": ("true", 1.0), "g": ("\\ue000", None)
+    }
+
+
 def test_requests_are_checked_once(spark, sf001, monkeypatch):
     from pricecast.plans import serving
 
