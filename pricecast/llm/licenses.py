@@ -160,10 +160,8 @@ def _tagged(files: DataFrame) -> DataFrame:
     return found.select("file", F.struct(F.lit(0).alias("rank"), F.lit(-1.0).alias("minus"), "license").alias("b"))
 
 
-def match_licenses(files: DataFrame, id_col: str, path_col: str, text_col: str) -> DataFrame:
-    """(id, license, similarity) of the best match for each file that declares a licence."""
-    telling = files.where(F.col(text_col).rlike(MENTION)).select(F.col(id_col).alias("file"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    telling = stored(telling, "licence-mentions")
+def match_licenses(telling: DataFrame) -> DataFrame:
+    """(file, license, similarity) of the best match for each of these files (file, path, text), all of which speak of licensing."""
     plain = telling.withColumn("text", F.regexp_replace(_without_marks(F.col("text")), _DENIED, ""))
     # Sentences run over line ends, but not over empty lines.
     sentences = F.flatten(F.transform(F.split("text", r"\R\s*\R"), lambda p: F.split(F.regexp_replace(p, r"\s+", " "), _SENTENCE_END)))
@@ -180,7 +178,7 @@ def match_licenses(files: DataFrame, id_col: str, path_col: str, text_col: str)
     several = F.struct(F.lit(0).alias("rank"), "minus", F.array_join("names", " OR ").alias("license"))
     found = found.union(offered.where(F.size("names") > 1).select("file.file", several.alias("b")))
     best = found.groupBy("file").agg(F.min("b").alias("b"))
-    return best.select(F.col("file").alias(id_col), "b.license", (-F.col("b.minus")).alias("similarity"))
+    return best.select("file", "b.license", (-F.col("b.minus")).alias("similarity"))
 
 
 def _ancestors(path: str) -> Column:
@@ -197,10 +195,12 @@ def file_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     there matches nothing, and ``none``. Ids should be unique;
     rows that repeat an id get the same licence.
     """
-    own = stored(match_licenses(files, id_col, path_col, text_col), "licence-matches")
     speaks = F.coalesce(F.col(text_col).rlike(r"\S"), F.lit(False)).alias("speaks")
-    named = files.select(id_col, F.col(path_col).alias("path"), speaks)
-    placed = named.join(own, id_col, "left")
+    telling = F.when(F.col(text_col).rlike(MENTION), F.col(text_col)).alias("text")
+    # Texts are read once, here; paths may be costly to find and are needed by every later step.
+    read = stored(files.select(F.col(id_col).alias("file"), F.col(path_col).alias("path"), speaks, telling), "licence-files")
+    own = stored(match_licenses(read.where("text is not null").select("file", "path", "text")), "licence-matches")
+    placed = read.drop("text").join(own, "file", "left")
     directories = (
         placed.where(F.col("speaks") & F.col("path").rlike(LICENCE_FILE))
         .groupBy(F.element_at(_ancestors("path"), 1).alias("directory"))
@@ -213,7 +213,7 @@ def file_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     home = F.when(F.col("license").isNull(), F.element_at(_ancestors("path"), 1))
     joined = placed.withColumn("home", home).join(nearest, "home", "left")
     return joined.select(
-        id_col, "path", F.coalesce("license", "near.of.license").alias("license"), 
+        F.col("file").alias(id_col), "path", F.coalesce("license", "near.of.license").alias("license"),
         F.coalesce("similarity", F.when(F.col("near.of.license").isNotNull(), -F.col("near.of.minus"))).alias("similarity"),
         F.when(F.col("license").isNotNull(), "text").when(F.col("near.of.license").isNotNull(), "directory")
         .when(F.col("near").isNotNull(), "unknown").otherwise("none").alias("basis"),

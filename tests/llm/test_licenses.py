@@ -1,5 +1,7 @@
 """Licence matches and inheritance on a small made-up file tree."""
 
+from pyspark.sql import functions as F
+
 from pricecast.llm.licenses import file_licenses, full_texts
 
 
@@ -70,3 +72,16 @@ def test_choices_and_denials(spark):
 
 def test_empty_table(spark):
     assert file_licenses(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
+
+
+def test_paths_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def path(number):
+        found.add(1)
+        return f"a/{number}.txt" if number else "LICENSE"
+
+    files = spark.range(5).select(F.col("id").alias("doc_id"), path("id").alias("path"), F.lit("Released under the MIT License.").alias("text"))
+    assert file_licenses(files).where("license = 'MIT'").count() == 5
+    assert found.value == 5
