@@ -42,6 +42,11 @@ def test_rejected_records_are_checked_once(spark, sf001):
     assert text.count("SchemaOfVariant") == 1
 
 
+def test_request_bodies_are_checked_without_rewriting_them(spark, sf001):
+    text = serving.rejected_record_details(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "regexp_replace" not in text and "regexpreplace" not in text
+
+
 def test_a_row_moves_once_whatever_the_number_of_folds(spark, sf001):
     rows = tuning.fold_rows(panel.load_panel(spark, sf001), [DEFAULT_CONFIG])
     assert rows.count() == rows.select("Date", "Region", "Type").distinct().count() > 0

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import math
 
+from pricecast.functions.json_text import is_strict_array
 from pricecast.operators import registry, requests
 from pricecast.schema import MODEL_REGISTRY_SCHEMA, SCORE_REQUESTS_SCHEMA
 
@@ -49,6 +50,22 @@ def test_validation_table(spark):
     assert details == {(i, "x" if p in ("missing", "null", "not_a_number") else "Year"): p for i, (_, p) in enumerate(CASES) if p}
 
 
+def test_order_of_a_records_fields_does_not_matter(spark):
+    # made up for the test: one record in the model's order, in another one and with more fields
+    records = ['{"Year": 2017, "x": 1.5}', '{"x": 1.5, "Year": 2017}', '{"id": 7, "Year": 2017, "x": 1.5}']
+    checked = requests.checked_requests(reqs(spark, [(i, "R", f"[{r}]") for i, r in enumerate(records)]), models(spark))
+    assert [r.prediction for r in requests.accepted_predictions(checked).collect()] == [[0.5 + 2017 * 0.001 + 2.0 * 1.5]] * 3
+
+
+def test_strict_arrays(spark):
+    # made up for the test: bodies that a lenient reader takes for arrays
+    strict = ['[]', ' [{"a": true}, {"b": null}] ', '["] x", "\\" NaN", 1e5, -2.5E-3]', "[\n]\n", '[{"é": [1]}]']
+    loose = ['{"a": 1}', "[NaN]", "[1] 2", '[1] [2]', '[{"a": 1} {"b": 2}]', "[truex]", "[Infinity]", "[1", '["a"] "b"', "[1] x"]
+    texts = spark.createDataFrame([(t,) for t in strict + loose], "text string")
+    got = {r[0] for r in texts.where(is_strict_array(texts["text"])).collect()}
+    assert got == set(strict)
+
+
 def test_order_of_checks_and_empty_bodies(spark):
     rows = [
         (1, "Nowhere", "not json"),  # unknown region first, before the body is read
